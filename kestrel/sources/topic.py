@@ -62,7 +62,10 @@ class Topic:
                     .select(*MESSAGE_SCHEMA.fieldNames()))
         reader = spark.readStream.schema(self.schema)
         if "*" in self._files():
-            reader = reader.option("basePath", os.path.dirname(self._files()))
+            base = os.path.dirname(self._files())
+            while "*" in base:
+                base = os.path.dirname(base)
+            reader = reader.option("basePath", base)
         return reader.parquet(self._files()).select(*MESSAGE_SCHEMA.fieldNames())
 
     def publish(self, messages: DataFrame) -> None:
