@@ -6,7 +6,8 @@ always the caller's; nothing is built in.
 
 The folder transport stands in for a broker where none is available: publishing appends parquet
 files, a file stream picks up every new file, partitions come from a hash of the key and offsets
-increase within each partition (with gaps, as on a compacted or transactional topic).
+increase within each partition (with gaps, as on a compacted or transactional topic); a later
+publish continues above the highest offset already stored.
 """
 
 from __future__ import annotations
@@ -80,9 +81,14 @@ class Topic:
             (out.write.format("kafka").options(**self.kafka_options).option("topic", self.name)
              .option("includeHeaders", "true").save())
             return
+        spark = messages.sparkSession
+        start = 0
+        if "://" in self._files() or os.path.isdir(self._files()):
+            top = self.read(spark).agg(F.max("offset")).first()[0]
+            start = 0 if top is None else top + 1
         stamped = (out.withColumn("topic", F.lit(self.name))
                    .withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(self.partitions)).cast("int"))
-                   .withColumn("offset", F.monotonically_increasing_id())
+                   .withColumn("offset", F.monotonically_increasing_id() + F.lit(start))
                    .withColumn("timestamp", F.localtimestamp()))
         if "headers" not in stamped.columns:
             stamped = stamped.withColumn("headers", F.lit(None).cast(HEADER_TYPE))
