@@ -48,8 +48,12 @@ def strict_int(c: str | Column, type_name: str = "int") -> Column:
 
 
 def tokens(c: str | Column) -> Column:
-    """Array of maximal runs of non-white-space characters; case and punctuation are kept."""
-    return F.regexp_extract_all(col(c), F.lit(TOKEN_PATTERN), 0)
+    """Array of maximal runs of non-white-space characters; case and punctuation are kept.
+
+    Splitting at white-space runs and dropping the empty pieces at the edges yields exactly the
+    maximal non-white-space runs, in order, and is markedly cheaper than extracting every match.
+    """
+    return F.filter(F.split(col(c), f"[{WHITE_SPACE_CLASS}]+", -1), lambda t: t != "")
 
 
 def strip_edges(c: str | Column) -> Column:

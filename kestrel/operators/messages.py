@@ -1,6 +1,6 @@
 """Order messages: encode, decode, validate, de-duplicate, find late arrivals, audit.
 
-Decoding parses each value once into a VARIANT and reads the six fields by exact name with
+Decoding parses each value once into VARIANTs and reads the six fields by exact name with
 their JSON types checked, all inside the JVM: a quoted number, a float where an integer is due,
 a JSON null or a missing field yields NULL, and a value that is not a JSON object yields six
 NULLs. Every transformation here works on batch and streaming frames alike, except
@@ -16,10 +16,11 @@ from kestrel.schemas import ORDER_NAMES, ORDER_SCHEMA
 
 # Expected JSON type of each order field.
 _KIND = {"bigint": "integer", "double": "number", "string": "string"}
+_FIELDS_AS_VARIANTS = "struct<" + ",".join(f"{f.name}:variant" for f in ORDER_SCHEMA.fields) + ">"
 
 
-def _json_field(doc: Column, name: str, type_name: str) -> Column:
-    value = F.try_variant_get(doc, f"$.{name}", "variant")
+def _typed(value: Column, type_name: str) -> Column:
+    """``value`` (a VARIANT) as ``type_name`` when its JSON type fits, else NULL."""
     kind = F.schema_of_variant(value)
     expected = _KIND[type_name]
     if expected == "integer":
@@ -31,13 +32,17 @@ def _json_field(doc: Column, name: str, type_name: str) -> Column:
     return F.when(ok, F.try_variant_get(value, "$", type_name))
 
 
-def decoded_fields(value: str | Column = "value") -> list[Column]:
-    """The six typed order fields of a message value (UTF-8 JSON bytes)."""
-    raw = F.col(value) if isinstance(value, str) else value
-    doc = F.try_parse_json(raw.cast("string"))
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
-    return [F.when(is_object, _json_field(doc, f.name, f.dataType.simpleString())).alias(f.name)
-            for f in ORDER_SCHEMA.fields]
+def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
+    """Adds the six typed order fields decoded from ``value`` (UTF-8 JSON bytes or text).
+
+    The value is parsed once, straight into a struct of six VARIANT fields (NULL unless the
+    value is a JSON object); the next projection checks each field's JSON type. Keeping the two
+    steps apart stops the parse from being repeated once per field.
+    """
+    doc = F.try_variant_get(F.try_parse_json(F.col(value).cast("string")), "$", _FIELDS_AS_VARIANTS)
+    parsed = df.withColumn("_fields", doc)
+    return parsed.select(*df.columns, *[_typed(F.col("_fields")[f.name], f.dataType.simpleString()).alias(f.name)
+                                        for f in ORDER_SCHEMA.fields])
 
 
 def present(messages: DataFrame) -> DataFrame:
@@ -47,13 +52,12 @@ def present(messages: DataFrame) -> DataFrame:
 
 def decode(messages: DataFrame) -> DataFrame:
     """``topic, partition, offset, key`` (text) and the six decoded fields per non-NULL message."""
-    return (present(messages)
-            .select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
-                    F.col("value"), F.col("timestamp"))
-            .select("topic", "partition", "offset", "key", "value", "timestamp", *decoded_fields("value")))
+    return with_decoded(present(messages)
+                        .select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
+                                F.col("value"), F.col("timestamp")))
 
 
-def is_valid(decoded: DataFrame | None = None) -> Column:
+def is_valid() -> Column:
     cond = F.lit(True)
     for name in ORDER_NAMES:
         cond = cond & F.col(name).isNotNull()

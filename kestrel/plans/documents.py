@@ -11,11 +11,11 @@ from kestrel.functions import TOKEN_PATTERN
 from kestrel.operators import text
 from kestrel.session import run_folder
 from kestrel.sources import exports
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_table, spread
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents")
+    return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

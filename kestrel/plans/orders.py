@@ -15,7 +15,7 @@ from kestrel.operators import messages as msg
 from kestrel.operators import orders as ops
 from kestrel.schemas import MESSAGE_SCHEMA, ORDER_NAMES
 from kestrel.session import run_folder
-from kestrel.sources.tables import read_table, table_path
+from kestrel.sources.tables import read_table, spread, table_path
 from kestrel.sources.topic import FILE_TOPIC_SCHEMA, Topic
 from kestrel.streaming import orders as consumers
 
@@ -84,14 +84,14 @@ def order_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- order topic ----------------------------------------------------------------------------
 
 def order_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return msg.decode(_messages(spark, data_dir)).select("topic", "partition", "offset", "key", *ORDER_NAMES)
+    return msg.decode(spread(_messages(spark, data_dir), "offset")).select("topic", "partition", "offset", "key", *ORDER_NAMES)
 
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid records go to a table, rejected messages with their raw value to a quarantine table;
     returns the status of every non-NULL message."""
     folder = run_folder(spark, "order-quarantine")
-    classified = msg.classify(_messages(spark, data_dir)).cache()
+    classified = msg.classify(spread(_messages(spark, data_dir), "offset")).cache()
     try:
         (classified.where(F.col("status") == "valid")
          .select("topic", "partition", "offset", "key", *ORDER_NAMES)

@@ -4,10 +4,9 @@ import os
 
 import pandas as pd
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from kestrel.operators import keyed
-from kestrel.operators.messages import decoded_fields
+from kestrel.operators.messages import with_decoded
 from kestrel.schemas import CELL_LOG_SCHEMA, MESSAGE_SCHEMA, TICKET_SCHEMA
 from kestrel.sources.topic import Topic
 from kestrel.streaming import orders as consumers
@@ -77,7 +76,7 @@ def test_publish_keys_are_distinct_and_values_decode_to_rows(spark, sf001, odd):
         assert published["key"].is_unique
         assert sorted(published["row_no"]) == sorted(rows["row_no"])
         sent = order_plans.order_publish(spark, data_dir)
-        decoded = sent.select("row_no", *decoded_fields(F.col("value").cast("binary")))
+        decoded = with_decoded(sent.select("row_no", "value")).drop("value")
         source = spark.read.parquet(os.path.join(data_dir, "order_csv_rows.parquet"))
         assert spark_rows(decoded) == spark_rows(source)
 
