@@ -64,3 +64,19 @@ def test_estimates_stay_within_their_bounds(spark, sf001):
         slack = max(1, math.ceil(0.01 * len(years)))
         ranks = [i + 1 for i, y in enumerate(years) if y == r["median_year"]]
         assert any(abs(rank - target) <= slack for rank in ranks)
+
+
+def test_adjacent_pairs_split_hot_groups_like_plain_windows(spark, sf001):
+    from kestrel.operators.relational import adjacent_pairs
+    lines = spark.read.parquet(os.path.join(sf001, "lineitem.parquet"))
+    chunk = F.struct(F.col("l_linenumber").isNull(), F.col("l_linenumber"))
+    args = (lines, "l_orderkey", ["l_linenumber", "l_partkey", "l_suppkey"], ["l_tax", "l_discount"], chunk)
+    plain = adjacent_pairs(*args)
+    split = adjacent_pairs(*args, hot_threshold=2)
+    orders = spark.read.parquet(os.path.join(sf001, "orders.parquet"))
+    day = F.struct(F.col("o_orderdate").isNull(), F.to_date("o_orderdate"))
+    by_customer = (orders, "o_custkey", ["o_orderdate", "o_orderkey"], ["o_totalprice", "o_orderkey"], day)
+    for a, b in ((plain, split), (adjacent_pairs(*by_customer), adjacent_pairs(*by_customer, hot_threshold=3))):
+        got_a = sorted(map(tuple, a.collect()), key=repr)
+        got_b = sorted(map(tuple, b.collect()), key=repr)
+        assert got_a == got_b
