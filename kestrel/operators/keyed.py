@@ -115,3 +115,14 @@ def rows_to_cells(rows: DataFrame, key: str, layout: list[tuple[str, str, str]],
     cells = F.array(*[F.struct(F.lit(fam).alias("family"), F.lit(q).alias("qualifier"),
                                F.col(c).cast("string").alias("value")) for fam, q, c in layout])
     return rows.select(*keep, F.col(key).alias("row_key"), F.inline(cells))
+
+
+def cell_versions(log: DataFrame) -> DataFrame:
+    """Per cell: how many puts it received, how many distinct values they wrote, and the first
+    and last put's ``seq`` and value, for auditing corrections. One aggregation, so a hot cell
+    merges per task like any other."""
+    puts = log.where(F.col("op") == "put")
+    return puts.groupBy(*CELL_KEY).agg(
+        F.count_distinct("seq").alias("puts"), F.count_distinct("value").alias("distinct_values"),
+        F.min("seq").alias("first_seq"), F.min_by("value", "seq").alias("first_value"),
+        F.max("seq").alias("last_seq"), F.max_by("value", "seq").alias("last_value"))

@@ -53,3 +53,12 @@ def basket_pairs(rows: DataFrame, k: int = 50) -> DataFrame:
         "y -> named_struct('item_a', basket[i], 'item_b', y))))")).alias("p"))
     counts = pairs.groupBy("p.item_a", "p.item_b").agg(F.sum("weight").alias("orders"))
     return counts.orderBy(F.desc("orders"), "item_a", "item_b").limit(k)
+
+
+def item_hour_profile(rows: DataFrame) -> DataFrame:
+    """Lines and quantity per item and hour of day (characters 12-13 of ``dd/MM/yyyy HH:mm``),
+    for rows whose hour is two digits 00-23."""
+    hour = F.substring("OrderDate", 12, 2)
+    valid = hour.rlike(r"^([01][0-9]|2[0-3])\z")
+    return (rows.where(valid).groupBy("ItemName", hour.cast("int").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("quantity")))

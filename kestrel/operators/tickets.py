@@ -171,3 +171,20 @@ def approx_vehicle_year_median_by_make(tickets: DataFrame, accuracy: int = 10000
     return kept.groupBy("VehicleMake").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("VehicleYear", 0.5, accuracy).cast("int").alias("median_year"))
+
+
+def state_month_counts(tickets: DataFrame) -> DataFrame:
+    """Tickets per registration state (exact text) and month: a long-form state-by-month matrix."""
+    return (with_month(tickets).groupBy("RegistrationState", "month")
+            .agg(F.count(F.lit(1)).alias("tickets")))
+
+
+def weekday_hour_counts(tickets: DataFrame) -> DataFrame:
+    """Tickets per weekday of the issue date and 24-hour clock hour of the violation time, for
+    rows whose date is exactly ``MM/dd/yyyy`` (two, two and four digits, a real calendar date)
+    and whose time has a valid hour and minute."""
+    date_text = F.col("IssueDate")
+    day = F.when(date_text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(date_text, "MM/dd/yyyy"))
+    rows = tickets.select(F.date_format(day, "EEEE").alias("weekday"), hour24("ViolationTime").alias("hour24"))
+    return (rows.where(F.col("weekday").isNotNull() & F.col("hour24").isNotNull())
+            .groupBy("weekday", "hour24").agg(F.count(F.lit(1)).alias("tickets")))

@@ -91,6 +91,10 @@ def key_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.key_range_profile(keyed.live_cells(_log(spark, data_dir)), KEY_SPLITS)
 
 
+def keyed_cell_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return keyed.cell_versions(_log(spark, data_dir))
+
+
 def cell_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = read_table_stream(spark, data_dir, "cell_mutations", CELL_LOG_SCHEMA)
     return run_cell_snapshot(stream, run_folder(spark, "cell-snapshot-stream"))
@@ -214,3 +218,9 @@ SELECT row_key, family, qualifier, count(DISTINCT value) AS versions,
   arg_min_null(value, line_no) AS first_value, arg_max_null(value, line_no) AS last_value
 FROM ({FLIGHT_ROWS_TO_CELLS_SQL}) GROUP BY 1, 2, 3 HAVING count(DISTINCT value) >= 2
 """
+KEYED_CELL_VERSIONS_SQL = """
+SELECT row_key, family, qualifier, count(DISTINCT seq) AS puts, count(DISTINCT value) AS distinct_values,
+  min(seq) AS first_seq, arg_min_null(value, seq) AS first_value, max(seq) AS last_seq,
+  arg_max_null(value, seq) AS last_value
+FROM cell_mutations WHERE op = 'put' GROUP BY 1, 2, 3
+"""

@@ -53,6 +53,10 @@ def order_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.basket_pairs(_rows(spark, data_dir))
 
 
+def order_item_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.item_hour_profile(_rows(spark, data_dir))
+
+
 def publish_orders(rows: DataFrame, topic: Topic) -> DataFrame:
     """Publish every order row as a keyed JSON message, the row number carried in a header."""
     messages = msg.encode(rows, keep=("row_no",)).select(
@@ -244,3 +248,7 @@ FROM b x JOIN b y ON x.OrderNumber = y.OrderNumber AND x.ItemName < y.ItemName
 GROUP BY 1, 2 ORDER BY orders DESC, item_a, item_b LIMIT 50
 """
 ORDER_END_TO_END_SQL = f"SELECT {', '.join(ORDER_NAMES)} FROM order_csv_rows WHERE {_ALL_SIX}"
+ORDER_ITEM_HOUR_PROFILE_SQL = """
+SELECT ItemName, CAST(substring(OrderDate, 12, 2) AS INTEGER) AS hour, count(*) AS lines, sum(Quantity) AS quantity
+FROM order_csv_rows WHERE regexp_full_match(substring(OrderDate, 12, 2), '([01][0-9]|2[0-3])') GROUP BY 1, 2
+"""

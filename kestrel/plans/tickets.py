@@ -149,6 +149,14 @@ def approx_vehicle_year_median_by_make(spark: SparkSession, data_dir: str) -> Da
     return ops.approx_vehicle_year_median_by_make(_tickets(spark, data_dir))
 
 
+def ticket_state_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.state_month_counts(_tickets(spark, data_dir))
+
+
+def ticket_weekday_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.weekday_hour_counts(_tickets(spark, data_dir))
+
+
 # --- storage and file jobs ------------------------------------------------------------------
 
 def ticket_orc_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,3 +391,17 @@ SELECT file_name, line_no, reason, line FROM (
   FROM (SELECT *, string_split(line, ',') AS f FROM ticket_csv_lines WHERE line_no <> 1 AND line <> ''))
 WHERE reason IS NOT NULL
 """
+
+TICKET_STATE_MONTH_MATRIX_SQL = (f"SELECT RegistrationState, {MONTH_SQL} AS month, count(*) AS tickets "
+                                 f"FROM ({YEAR_TICKETS_SQL}) GROUP BY 1, 2")
+TICKET_WEEKDAY_HOUR_COUNTS_SQL = f"""
+SELECT weekday, hour24, count(*) AS tickets FROM (
+  SELECT CASE WHEN regexp_full_match(IssueDate, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+              THEN dayname(try_strptime(IssueDate, '%m/%d/%Y')) END AS weekday,
+    CASE WHEN ok THEN CAST(try_cast(left(ViolationTime, 2) AS INTEGER) % 12
+                           + CASE WHEN upper(right(ViolationTime, 1)) = 'P' THEN 12 ELSE 0 END AS INTEGER) END AS hour24
+  FROM (SELECT *, ({TIME_BIN_SQL}) IS NOT NULL
+                  AND regexp_full_match(substring(ViolationTime, 3, 2), '[0-5][0-9]') AS ok
+        FROM ({YEAR_TICKETS_SQL})))
+WHERE weekday IS NOT NULL AND hour24 IS NOT NULL GROUP BY 1, 2
+"""

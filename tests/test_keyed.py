@@ -17,6 +17,7 @@ CASES = [
     ("keyed_get_rows", plans.keyed_get_rows, plans.KEYED_GET_ROWS_SQL),
     ("keyed_delete_rows", plans.keyed_delete_rows, plans.KEYED_DELETE_ROWS_SQL),
     ("keyed_snapshot_as_of", plans.keyed_snapshot_as_of, plans.KEYED_SNAPSHOT_AS_OF_SQL),
+    ("keyed_cell_versions", plans.keyed_cell_versions, plans.KEYED_CELL_VERSIONS_SQL),
     ("family_profile", plans.family_profile, plans.FAMILY_PROFILE_SQL),
     ("key_range_profile", plans.key_range_profile, plans.KEY_RANGE_PROFILE_SQL),
     ("cell_snapshot_stream", plans.cell_snapshot_stream, plans.CELL_SNAPSHOT_STREAM_SQL),

@@ -7,6 +7,7 @@ CASES = [
     ("order_daily_item_counts", plans.order_daily_item_counts, plans.ORDER_DAILY_ITEM_COUNTS_SQL),
     ("order_totals_check", plans.order_totals_check, plans.ORDER_TOTALS_CHECK_SQL),
     ("order_skip_rows", plans.order_skip_rows, plans.ORDER_SKIP_ROWS_SQL),
+    ("order_item_hour_profile", plans.order_item_hour_profile, plans.ORDER_ITEM_HOUR_PROFILE_SQL),
     ("order_basket_pairs", plans.order_basket_pairs, plans.ORDER_BASKET_PAIRS_SQL),
     ("order_topic_decode", plans.order_topic_decode, plans.ORDER_TOPIC_DECODE_SQL),
     ("order_quarantine", plans.order_quarantine, plans.ORDER_QUARANTINE_SQL),

@@ -32,6 +32,8 @@ CASES = [
     ("ticket_file_ingest", plans.ticket_file_ingest, plans.TICKET_FILE_INGEST_SQL),
     ("ticket_file_quarantine", plans.ticket_file_quarantine, plans.TICKET_FILE_QUARANTINE_SQL),
     ("ticket_flagship_report", plans.ticket_flagship_report, plans.TICKET_FLAGSHIP_REPORT_SQL),
+    ("ticket_state_month_matrix", plans.ticket_state_month_matrix, plans.TICKET_STATE_MONTH_MATRIX_SQL),
+    ("ticket_weekday_hour_counts", plans.ticket_weekday_hour_counts, plans.TICKET_WEEKDAY_HOUR_COUNTS_SQL),
     ("ticket_month_counts_stream", plans.ticket_month_counts_stream, plans.TICKET_MONTH_COUNTS_SQL),
 ]
 
