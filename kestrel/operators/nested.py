@@ -67,12 +67,13 @@ def count_map(counts: DataFrame, key: str, map_key: str, value: str, name: str)
     """Per ``key``, a map from ``map_key`` to ``value`` (rows with a NULL map key are left out;
     a key whose rows are all left out gets an empty map)."""
     entry = F.when(F.col(map_key).isNotNull(), F.struct(F.col(map_key).alias("k"), F.col(value).alias("v")))
-    return counts.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+    return counts.groupBy(key).agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias(name))
 
 
 def merge_right_wins(a: str, b: str) -> Column:
-    """All entries of both maps; on a shared key the right map's value."""
-    return F.map_concat(F.map_filter(a, lambda k, v: ~F.array_contains(F.map_keys(b), k)), F.col(b))
+    """All entries of both maps, in key order; on a shared key the right map's value."""
+    merged = F.map_concat(F.map_filter(a, lambda k, v: ~F.array_contains(F.map_keys(b), k)), F.col(b))
+    return F.map_from_entries(F.array_sort(F.map_entries(merged)))
 
 
 def invert(counts: DataFrame, key: str, map_key: str, value: str, name: str,
@@ -82,7 +83,7 @@ def invert(counts: DataFrame, key: str, map_key: str, value: str, name: str,
     cond = F.col(map_key).isNotNull() if keep is None else (F.col(map_key).isNotNull() & keep)
     winners = counts.groupBy(key, value).agg(F.max(F.when(cond, F.col(map_key))).alias("_k"))
     entry = F.when(F.col("_k").isNotNull(), F.struct(F.col(value).alias("k"), F.col("_k").alias("v")))
-    return winners.groupBy(key).agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+    return winners.groupBy(key).agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias(name))
 
 
 def flatten_sorted(maps: DataFrame, key: str, map_col: str) -> DataFrame:

@@ -86,8 +86,9 @@ def missing_in_range(df: DataFrame, key: str, value: str, lo: int, hi: int,
 
 
 def group_stats(df: DataFrame, key: str, value: str) -> DataFrame:
-    return df.groupBy(key).agg(F.sum(value).alias("sum_qty"), F.min(value).alias("min_qty"),
-                               F.max(value).alias("max_qty"))
+    """Sum (added as a decimal, so the order of rows does not matter), minimum and maximum."""
+    return df.groupBy(key).agg(F.sum(F.col(value).cast("decimal(38,6)")).cast("double").alias("sum_qty"),
+                               F.min(value).alias("min_qty"), F.max(value).alias("max_qty"))
 
 
 def group_product(df: DataFrame, key: str, value: str) -> DataFrame:

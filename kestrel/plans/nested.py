@@ -19,7 +19,8 @@ def sum_nested_field(spark: SparkSession, data_dir: str) -> DataFrame:
     merges partially per task, so a very large order is never gathered into one array.
     ``nested.sum_field`` serves inputs that already arrive nested."""
     lines = read_table(spark, data_dir, "lineitem")
-    return lines.groupBy("l_orderkey").agg(F.sum("l_extendedprice").alias("total"))
+    return lines.groupBy("l_orderkey").agg(
+        F.sum(F.col("l_extendedprice").cast("decimal(38,6)")).cast("double").alias("total"))
 
 
 def filter_array_elements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def _type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _entries(counts: DataFrame, value: str) -> F.Column:
     present = F.col("event_type").isNotNull() & (F.col(value) > 0)
-    return F.map_from_entries(F.collect_list(F.when(present, F.struct(F.col("event_type"), F.col(value)))))
+    return F.map_from_entries(F.array_sort(F.collect_list(F.when(present, F.struct(F.col("event_type"), F.col(value))))))
 
 
 def user_maps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def filter_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- DuckDB statements stating what the jobs return ---------------------------------------
 
-SUM_NESTED_FIELD_SQL = "SELECT l_orderkey, sum(l_extendedprice) AS total FROM lineitem GROUP BY 1"
+SUM_NESTED_FIELD_SQL = ("SELECT l_orderkey, CAST(sum(CAST(l_extendedprice AS DECIMAL(38, 6))) AS DOUBLE) AS total "
+                        "FROM lineitem GROUP BY 1")
 FILTER_ARRAY_ELEMENTS_SQL = """
 SELECT l_orderkey, coalesce(list(l_linenumber ORDER BY l_linenumber) FILTER (WHERE l_linenumber % 2 = 0), []::INTEGER[]) AS evens
 FROM lineitem GROUP BY 1
@@ -118,19 +120,19 @@ SELECT user_id, event_type, count(*) AS n, count(*) FILTER (WHERE day(ts) <= 15)
   count(*) FILTER (WHERE day(ts) > 15) AS nb FROM events GROUP BY ALL
 """
 BUILD_MAPS_SQL = f"""
-SELECT user_id, coalesce(map_from_entries(list(struct_pack(k := event_type, v := n)) FILTER (WHERE event_type IS NOT NULL)),
+SELECT user_id, coalesce(map_from_entries(list(struct_pack(k := event_type, v := n) ORDER BY event_type) FILTER (WHERE event_type IS NOT NULL)),
                          MAP {{}}) AS counts
 FROM ({_COUNTS}) GROUP BY 1
 """
 MERGE_MAPS_SQL = f"""
-SELECT user_id, coalesce(map_from_entries(list(struct_pack(k := event_type, v := CASE WHEN nb > 0 THEN nb ELSE na END))
+SELECT user_id, coalesce(map_from_entries(list(struct_pack(k := event_type, v := CASE WHEN nb > 0 THEN nb ELSE na END) ORDER BY event_type)
                          FILTER (WHERE event_type IS NOT NULL AND (na > 0 OR nb > 0))), MAP {{}}) AS merged
 FROM ({_COUNTS}) GROUP BY 1
 """
 INVERT_MAPS_SQL = f"""
 WITH c AS ({_COUNTS}),
 w AS (SELECT user_id, na, max(event_type) AS k FROM c WHERE event_type IS NOT NULL AND na > 0 GROUP BY 1, 2)
-SELECT u.user_id, coalesce((SELECT map_from_entries(list(struct_pack(k := w.na, v := w.k))) FROM w WHERE w.user_id IS NOT DISTINCT FROM u.user_id), MAP {{}}) AS inverted
+SELECT u.user_id, coalesce((SELECT map_from_entries(list(struct_pack(k := w.na, v := w.k) ORDER BY w.na)) FROM w WHERE w.user_id IS NOT DISTINCT FROM u.user_id), MAP {{}}) AS inverted
 FROM (SELECT DISTINCT user_id FROM c) u
 """
 FLATTEN_MAPS_SQL = f"""

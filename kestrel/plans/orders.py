@@ -215,12 +215,14 @@ SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key, raw ORDER BY "time
 WHERE n = 1
 """
 ORDER_ITEM_TOTALS_SQL = f"""
-SELECT ItemName, count(*) AS lines, sum(Quantity) AS quantity, sum(Quantity * ProductPrice) AS revenue
+SELECT ItemName, count(*) AS lines, sum(Quantity) AS quantity,
+  CAST(sum(CAST(Quantity * ProductPrice AS DECIMAL(38, 6))) AS DOUBLE) AS revenue
 FROM ({_DEDUPED_VALID_SQL}) GROUP BY 1
 """
 ORDER_HOURLY_WINDOWS_SQL = f"""
 SELECT date_trunc('hour', "timestamp") AS window_start, date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end,
-  count(DISTINCT OrderNumber) AS orders, count(*) AS lines, sum(Quantity * ProductPrice) AS revenue
+  count(DISTINCT OrderNumber) AS orders, count(*) AS lines,
+  CAST(sum(CAST(Quantity * ProductPrice AS DECIMAL(38, 6))) AS DOUBLE) AS revenue
 FROM ({_DEDUPED_VALID_SQL}) GROUP BY 1, 2
 """
 ORDER_FAN_OUT_SQL = f"""

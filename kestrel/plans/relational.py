@@ -150,7 +150,8 @@ SELECT k.l_orderkey, CAST(r.missing AS INTEGER) AS missing FROM k CROSS JOIN r
 LEFT JOIN have h ON h.l_orderkey = k.l_orderkey AND h.l_linenumber = r.missing
 WHERE h.l_orderkey IS NULL
 """
-GROUP_STATS_SQL = ("SELECT l_orderkey, sum(l_quantity) AS sum_qty, min(l_quantity) AS min_qty, "
+GROUP_STATS_SQL = ("SELECT l_orderkey, CAST(sum(CAST(l_quantity AS DECIMAL(38, 6))) AS DOUBLE) AS sum_qty, "
+                   "min(l_quantity) AS min_qty, "
                    "max(l_quantity) AS max_qty FROM lineitem GROUP BY 1")
 GROUP_PRODUCT_SQL = "SELECT l_orderkey, product(l_quantity) AS product FROM lineitem GROUP BY 1"
 GROUP_TO_LISTS_SQL = ("SELECT conv_id, list(text ORDER BY turn NULLS LAST, role NULLS LAST, text NULLS LAST) AS texts "

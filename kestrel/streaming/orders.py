@@ -59,12 +59,21 @@ def run_exporter(spark: SparkSession, topic: Topic, folder: str, starting: str =
             .option("multiLine", "true").csv(out))
 
 
+MONEY = "decimal(38,6)"
+
+
+def line_amount():
+    """Quantity times price of one order line as a decimal, so sums do not depend on the order
+    in which rows are added."""
+    return (F.col("Quantity") * F.col("ProductPrice")).cast(MONEY)
+
+
 def item_totals(stream: DataFrame) -> DataFrame:
     """Lines, quantity and revenue per item over valid, de-duplicated orders."""
     orders = msg.drop_redeliveries(msg.valid_orders(stream))
     return orders.groupBy("ItemName").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("quantity"),
-        F.sum(F.col("Quantity") * F.col("ProductPrice")).alias("revenue"))
+        F.sum(line_amount()).cast("double").alias("revenue"))
 
 
 def run_item_totals(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
@@ -84,7 +93,7 @@ def hourly_order_state(stream: DataFrame) -> DataFrame:
     orders = msg.drop_redeliveries(msg.valid_orders(stream))
     return (orders.groupBy(F.window("timestamp", "1 hour").alias("w"), "OrderNumber")
             .agg(F.count(F.lit(1)).alias("lines"),
-                 F.sum(F.col("Quantity") * F.col("ProductPrice")).alias("revenue"))
+                 F.sum(line_amount()).alias("revenue"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "OrderNumber", "lines", "revenue"))
 
@@ -99,7 +108,7 @@ def run_hourly_windows(spark: SparkSession, topic: Topic, folder: str) -> DataFr
                                          "orders bigint, lines bigint, revenue double")
     return state.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"),
-        F.sum("revenue").alias("revenue"))
+        F.sum("revenue").cast("double").alias("revenue"))
 
 
 def start_offsets(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
