@@ -31,6 +31,14 @@ def row_tombstones(log: DataFrame) -> DataFrame:
             .agg(F.max("seq").alias("deleted_at")))
 
 
+def upsert_cells(log: DataFrame, puts: DataFrame) -> DataFrame:
+    """Append ``puts`` (``seq, row_key, family, qualifier, value``) to the log as put mutations;
+    the newest put of a cell wins when the live table is derived, other cells stay."""
+    extra = puts.select("seq", "row_key", "family", "qualifier", "value", F.lit("put").alias("op"),
+                        F.localtimestamp().alias("ts"))
+    return log.unionByName(extra.select(*log.columns))
+
+
 def live_from_parts(puts: DataFrame, tombstones: DataFrame) -> DataFrame:
     """Cells whose newest put is newer than their row's newest delete."""
     return (puts.join(tombstones, "row_key", "left")

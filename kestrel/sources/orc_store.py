@@ -64,3 +64,20 @@ def file_inventory(stored: DataFrame) -> DataFrame:
     return (stored.select(F.col("_metadata.file_name").alias("file_name"),
                           F.col("_metadata.file_size").alias("file_size"))
             .groupBy("file_name", "file_size").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def catalog_lifecycle(spark: SparkSession, database: str, table: str, df: DataFrame,
+                      location: str) -> DataFrame:
+    """Create ``database`` and an ORC table holding ``df`` at ``location``, list the database's
+    tables, then drop the table (the data files stay, as for any external table). Returns the
+    listing taken while the table existed and whether it exists after the drop."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    qualified = f"`{database}`.`{table}`"
+    spark.sql(f"CREATE TABLE {qualified} ({_ddl_columns(df.schema)}) USING orc LOCATION '{location}'")
+    df.write.insertInto(qualified)
+    listed = [(t.name, t.database, bool(t.isTemporary)) for t in spark.catalog.listTables(database)]
+    spark.sql(f"DROP TABLE {qualified}")
+    exists_after = spark.catalog.tableExists(table, database)
+    return spark.createDataFrame(
+        [(name, db, temp, exists_after) for name, db, temp in listed],
+        "table string, database string, is_temporary boolean, exists_after_drop boolean")
