@@ -68,17 +68,18 @@ def line_amount():
     return (F.col("Quantity") * F.col("ProductPrice")).cast(MONEY)
 
 
-def item_totals(stream: DataFrame) -> DataFrame:
-    """Lines, quantity and revenue per item over valid, de-duplicated orders."""
-    orders = msg.drop_redeliveries(msg.valid_orders(stream))
+def item_totals(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Lines, quantity and revenue per item over valid, de-duplicated orders (``lateness`` bounds
+    the de-duplication state, see ``messages.drop_redeliveries``)."""
+    orders = msg.drop_redeliveries(msg.valid_orders(stream), lateness)
     return orders.groupBy("ItemName").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("quantity"),
         F.sum(line_amount()).cast("double").alias("revenue"))
 
 
-def run_item_totals(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
+def run_item_totals(spark: SparkSession, topic: Topic, folder: str, lateness: str | None = None) -> DataFrame:
     out, checkpoint = _paths(folder)
-    run_until_caught_up(item_totals(topic.read_stream(spark, "earliest")), out, checkpoint,
+    run_until_caught_up(item_totals(topic.read_stream(spark, "earliest"), lateness), out, checkpoint,
                         output_mode="update")
     current = latest_per_key(spark, out, ["ItemName"])
     if current is None:

@@ -90,3 +90,9 @@ def test_message_log_shows_every_field(spark, sf001):
         for name in ("OrderNumber", "OrderDate", "ItemName", "Quantity", "Totalproducts"):
             shown = "null" if r[name] is None else str(r[name])
             assert f"{name}={shown}" in line
+
+
+def test_bounded_dedup_state_gives_same_totals_within_its_bound(spark, sf001, scratch):
+    topic = Topic("takeaway_orders", path=os.path.join(sf001, "order_messages.parquet*"), schema=MESSAGE_SCHEMA)
+    bounded = consumers.run_item_totals(spark, topic, os.path.join(scratch, "bounded"), lateness="3650 days")
+    assert_same(bounded, sf001, order_plans.ORDER_ITEM_TOTALS_SQL)
