@@ -70,8 +70,11 @@ def line_amount():
 
 def item_totals(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Lines, quantity and revenue per item over valid, de-duplicated orders (``lateness`` bounds
-    the de-duplication state, see ``messages.drop_redeliveries``)."""
-    orders = msg.drop_redeliveries(msg.valid_orders(stream), lateness)
+    the de-duplication state, see ``messages.drop_redeliveries``).
+
+    Redeliveries are identical key and value bytes, so they are dropped before decoding: the
+    de-duplication shuffle spreads the messages and the JSON work runs after it in parallel."""
+    orders = msg.valid_orders(msg.drop_redeliveries(msg.present(stream), lateness))
     return orders.groupBy("ItemName").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("Quantity").alias("quantity"),
         F.sum(line_amount()).cast("double").alias("revenue"))
@@ -91,7 +94,7 @@ def hourly_order_state(stream: DataFrame) -> DataFrame:
     """Per one-hour window and order: lines and revenue. Distinct orders per window are then the
     number of keys of a window, which keeps the streaming state exact without a distinct
     aggregate. No watermark is set, so no message is ever dropped as late."""
-    orders = msg.drop_redeliveries(msg.valid_orders(stream))
+    orders = msg.valid_orders(msg.drop_redeliveries(msg.present(stream)))
     return (orders.groupBy(F.window("timestamp", "1 hour").alias("w"), "OrderNumber")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.sum(line_amount()).alias("revenue"))
