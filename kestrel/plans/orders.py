@@ -68,10 +68,12 @@ def publish_orders(rows: DataFrame, topic: Topic) -> DataFrame:
 
 
 def order_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the order file to a new topic and return what the topic holds, per row."""
-    topic = Topic(TOPIC, path=os.path.join(run_folder(spark, "order-publish"), "topic"),
-                  schema=FILE_TOPIC_SCHEMA)
+    """Publish the order file to a new topic, record deliveries per partition (message count and
+    offset range, written beside the topic), and return what the topic holds, per row."""
+    folder = run_folder(spark, "order-publish")
+    topic = Topic(TOPIC, path=os.path.join(folder, "topic"), schema=FILE_TOPIC_SCHEMA)
     publish_orders(_rows(spark, data_dir), topic)
+    msg.delivery_audit(topic.read(spark)).write.parquet(os.path.join(folder, "deliveries"))
     sent = topic.read_with_headers(spark)
     return sent.select(F.col("headers")[0]["value"].cast("string").cast("bigint").alias("row_no"),
                        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
