@@ -30,7 +30,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, odd, name, job, sql):
+def test_matches_duckdb_statement(spark, sf001, odd, name, job, sql):
     for data_dir in (sf001, odd):
         assert_same(job(spark, data_dir), data_dir, sql)
 
