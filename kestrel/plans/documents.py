@@ -19,10 +19,12 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every token across all documents."""
     return text.word_frequencies(_docs(spark, data_dir))
 
 
 def approx_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 most frequent tokens with their counts."""
     return text.top_tokens(_docs(spark, data_dir), 100)
 
 
@@ -34,35 +36,43 @@ def uncommon_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sorted_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's distinct tokens in code-point order."""
     return text.sorted_distinct_tokens(_docs(spark, data_dir))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the special characters deleted and its tokens joined with nothing."""
     return text.clean_text(_docs(spark, data_dir))
 
 
 def long_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens longer than seven characters with their position in the document."""
     return text.long_tokens(_docs(spark, data_dir), 7)
 
 
 def character_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letters, decimal digits and capitals per document language."""
     return text.character_profile(_docs(spark, data_dir))
 
 
 def email_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User names of the tokens that are whole e-mail addresses."""
     return text.email_users(_docs(spark, data_dir))
 
 
 def validate_text_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass and fail counts of the documents for each text rule."""
     return text.validate_rules(_docs(spark, data_dir))
 
 
 def text_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document lines written as text files and read back unchanged."""
     folder = run_folder(spark, "text-export")
     return exports.text_roundtrip(_docs(spark, data_dir), "text", os.path.join(folder, "lines"))
 
 
 def compressed_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents written as gzip-compressed JSON lines and read back with their schema."""
     folder = run_folder(spark, "json-gzip-export")
     return exports.json_gzip_roundtrip(_docs(spark, data_dir), os.path.join(folder, "documents"))
 

@@ -43,6 +43,7 @@ def busiest_keys(log: DataFrame, n: int) -> list[str]:
 
 
 def middle_seq(log: DataFrame) -> int:
+    """The middle of the log's ``seq`` range."""
     lo, hi = log.agg(F.min("seq"), F.max("seq")).first()
     return (lo + hi) // 2
 
@@ -50,52 +51,63 @@ def middle_seq(log: DataFrame) -> int:
 # --- keyed table ------------------------------------------------------------------------------
 
 def cell_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live cells of the keyed table after applying the whole mutation log."""
     return keyed.live_cells(_log(spark, data_dir))
 
 
 def keyed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All live rows with a qualifier-to-value map per family, in key order."""
     return keyed.scan_rows(keyed.live_cells(_log(spark, data_dir)))
 
 
 def keyed_get_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scanned row of the most-mutated key."""
     log = _log(spark, data_dir)
     return keyed.get_row(log, busiest_keys(log, 1)[0])
 
 
 def keyed_get_row_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most-mutated key's live cells as ``family:qualifier`` and value pairs."""
     log = _log(spark, data_dir)
     return keyed.get_row_cells(log, busiest_keys(log, 1)[0])
 
 
 def keyed_get_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scanned rows of the three most-mutated keys (an unknown key and a repeat are asked too)."""
     log = _log(spark, data_dir)
     top = busiest_keys(log, 3)
     return keyed.get_rows(log, top + [ABSENT_KEY, top[0]])
 
 
 def keyed_delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live cells after deleting the two most-mutated rows behind every logged mutation."""
     log = _log(spark, data_dir)
     return keyed.live_cells(keyed.delete_rows(log, busiest_keys(log, 2)))
 
 
 def keyed_snapshot_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live cells as of the middle of the log's ``seq`` range."""
     log = _log(spark, data_dir)
     return keyed.as_of(log, middle_seq(log))
 
 
 def family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct qualifiers and live cells per column family."""
     return keyed.family_profile(keyed.live_cells(_log(spark, data_dir)))
 
 
 def key_range_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live rows, cells and key bounds per key range cut at ``KEY_SPLITS``."""
     return keyed.key_range_profile(keyed.live_cells(_log(spark, data_dir)), KEY_SPLITS)
 
 
 def keyed_cell_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Puts, distinct values and first and last versions of every cell."""
     return keyed.cell_versions(_log(spark, data_dir))
 
 
 def cell_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mutation log read as a file stream, folded into a maintained table of live cells."""
     stream = read_table_stream(spark, data_dir, "cell_mutations", CELL_LOG_SCHEMA)
     return run_cell_snapshot(stream, run_folder(spark, "cell-snapshot-stream"))
 
@@ -107,18 +119,22 @@ def _flight_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every airline line stripped of edge white space and split into fields."""
     return fl.line_fields(_flight_lines(spark, data_dir))
 
 
 def flight_filter_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-cancelled flights on day 12, projected to the seven loaded fields."""
     return fl.kept_flights(_flight_lines(spark, data_dir))
 
 
 def flight_rows_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kept flights laid out as six ``family:qualifier`` cells each."""
     return fl.flight_cells(fl.kept_flights(_flight_lines(spark, data_dir)))
 
 
 def flight_key_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the airline load that were written with two or more values."""
     return fl.key_corrections(fl.flight_cells(fl.kept_flights(_flight_lines(spark, data_dir))))
 
 
@@ -138,21 +154,25 @@ def flight_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- hash counters ------------------------------------------------------------------------------
 
 def hash_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final value and rejected-command count of every hash field."""
     return hashes.apply_commands(_ops(spark, data_dir))
 
 
 def hash_get(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored fields and values of the global counter key."""
     return hashes.get_hash(hashes.apply_commands(
         _ops(spark, data_dir).where(F.col("hkey") == GLOBAL_COUNTER)), GLOBAL_COUNTER)
 
 
 def hash_counter_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Increments from the middle of the ``seq`` range on, applied to the state left before it."""
     ops = _ops(spark, data_dir)
     lo, hi = ops.agg(F.min("seq"), F.max("seq")).first()
     return hashes.increment_batch(ops, (lo + hi) // 2)
 
 
 def hash_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash commands read as a file stream and folded into per-field state."""
     stream = read_table_stream(spark, data_dir, "hash_ops", HASH_OPS_SCHEMA)
     return run_hash_counters(stream, run_folder(spark, "hash-stream"))
 

@@ -31,15 +31,18 @@ def filter_array_elements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reshape_sequences(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    """Each embedding rotated left by one and split into first, middle and last elements."""
     vectors = read_table(spark, data_dir, "embeddings")
     return vectors.select("vec_id", *nested.reshape("embedding", k))
 
 
 def transpose_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of the embedding matrix with rows and columns swapped."""
     return nested.transpose(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
 
 
 def matrix_elementwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell-wise sum and product of the embedding matrix and the same matrix shifted by one row."""
     return nested.elementwise_with_next(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
 
 
@@ -56,37 +59,45 @@ def _entries(counts: DataFrame, value: str) -> F.Column:
 
 
 def user_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, maps ``a`` (days 1-15) and ``b`` (later days) from event type to count."""
     counts = _type_counts(spark, data_dir)
     return counts.groupBy("user_id").agg(_entries(counts, "na").alias("a"), _entries(counts, "nb").alias("b"))
 
 
 def build_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, a map from event type to number of events."""
     counts = _type_counts(spark, data_dir)
     return nested.count_map(counts, "user_id", "event_type", "n", "counts")
 
 
 def merge_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, maps ``a`` and ``b`` merged with ``b`` winning shared keys."""
     return user_maps(spark, data_dir).select("user_id", nested.merge_right_wins("a", "b").alias("merged"))
 
 
 def invert_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, map ``a`` inverted; the greatest event type wins a shared count."""
     counts = _type_counts(spark, data_dir)
     return nested.invert(counts, "user_id", "event_type", "na", "inverted", keep=F.col("na") > 0)
 
 
 def flatten_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of each user's map ``a`` in key order with positions and labels."""
     return nested.flatten_sorted(user_maps(spark, data_dir), "user_id", "a")
 
 
 def summarize_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted keys, sorted distinct values and total of each user's map ``a``."""
     return nested.summarize(user_maps(spark, data_dir), "user_id", "a")
 
 
 def extract_nested_paths(spark: SparkSession, data_dir: str, path: str = "$.k") -> DataFrame:
+    """Sorted top-level keys of each event's JSON properties and the text at ``path``."""
     return nested.json_keys_and_value(read_table(spark, data_dir, "events"), "event_id", "props", path)
 
 
 def filter_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON-integer members of each event's properties, one row each."""
     return nested.integer_members(read_table(spark, data_dir, "events"), "event_id", "props")
 
 

@@ -38,22 +38,27 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- order file -----------------------------------------------------------------------------
 
 def order_daily_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and quantity per order day and item."""
     return ops.daily_item_counts(_rows(spark, data_dir))
 
 
 def order_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose stated product total differs from their line count."""
     return ops.totals_mismatch(_rows(spark, data_dir))
 
 
 def order_skip_rows(spark: SparkSession, data_dir: str, n: int = 1) -> DataFrame:
+    """The order file without its first ``n`` rows."""
     return ops.skip_first_rows(_rows(spark, data_dir), n)
 
 
 def order_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 item pairs found together in most orders."""
     return ops.basket_pairs(_rows(spark, data_dir))
 
 
 def order_item_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and quantity per item and hour of day."""
     return ops.item_hour_profile(_rows(spark, data_dir))
 
 
@@ -90,6 +95,7 @@ def order_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- order topic ----------------------------------------------------------------------------
 
 def order_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-NULL message of the topic with its six decoded fields."""
     return msg.decode(spread(_messages(spark, data_dir), "offset")).select("topic", "partition", "offset", "key", *ORDER_NAMES)
 
 
@@ -115,34 +121,42 @@ def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_redelivery_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first delivery of every distinct (key, value) message."""
     return msg.first_deliveries(_messages(spark, data_dir))
 
 
 def order_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages stamped earlier than a message at a smaller offset of their partition."""
     return msg.late_messages(_messages(spark, data_dir))
 
 
 def order_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and offset range per topic partition."""
     return msg.delivery_audit(_messages(spark, data_dir))
 
 
 def order_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The printer consumer: every non-NULL message rendered as a line."""
     return consumers.run_printer(spark, order_topic(data_dir), run_folder(spark, "order-printer"))
 
 
 def order_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counter consumer: running count of non-NULL messages."""
     return consumers.run_counter(spark, order_topic(data_dir), run_folder(spark, "order-counter"))
 
 
 def order_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exporter consumer: valid orders appended to headerless CSV and read back."""
     return consumers.run_exporter(spark, order_topic(data_dir), run_folder(spark, "order-exporter"))
 
 
 def order_item_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming lines, quantity and revenue per item over valid, de-duplicated orders."""
     return consumers.run_item_totals(spark, order_topic(data_dir), run_folder(spark, "order-items"))
 
 
 def order_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming hourly orders, lines and revenue over valid, de-duplicated orders."""
     return consumers.run_hourly_windows(spark, order_topic(data_dir), run_folder(spark, "order-hourly"))
 
 

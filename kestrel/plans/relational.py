@@ -17,64 +17,77 @@ GROWTH_RATE, PERIODS, YEARS = 0.06, 12, 10
 
 
 def band_by_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per account-balance band."""
     return rel.band_counts(read_table(spark, data_dir, "customer"), "c_acctbal", BALANCE_EDGES, BALANCE_LABELS)
 
 
 def lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's nation name."""
     joined = rel.lookup(read_table(spark, data_dir, "customer"), read_table(spark, data_dir, "nation"),
                         "c_nationkey", "n_nationkey")
     return joined.select("c_custkey", "n_name")
 
 
 def cross_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of region, market segment and order priority."""
     return rel.combinations(read_table(spark, data_dir, "region"), "r_name",
                             [(read_table(spark, data_dir, "customer"), "c_mktsegment"),
                              (read_table(spark, data_dir, "orders"), "o_orderpriority")])
 
 
 def missing_line_numbers(spark: SparkSession, data_dir: str, lo: int = 1, hi: int = 7) -> DataFrame:
+    """Line numbers 1-7 absent from each order."""
     return rel.missing_in_range(read_table(spark, data_dir, "lineitem"), "l_orderkey", "l_linenumber", lo, hi)
 
 
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum, minimum and maximum quantity per order."""
     return rel.group_stats(read_table(spark, data_dir, "lineitem"), "l_orderkey", "l_quantity")
 
 
 def group_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product of the line quantities per order."""
     return rel.group_product(read_table(spark, data_dir, "lineitem"), "l_orderkey", "l_quantity")
 
 
 def group_to_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's texts in turn order."""
     return rel.ordered_list(read_table(spark, data_dir, "conversations"), "conv_id", "text", ["turn", "role", "text"])
 
 
 def group_concat_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted nation names and their initials per region."""
     return rel.sorted_concat(read_table(spark, data_dir, "nation"), "n_regionkey", "n_name")
 
 
 def duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts occurring more than once in an order."""
     counts = rel.occurrences(read_table(spark, data_dir, "lineitem"), ["l_orderkey", "l_partkey"])
     return counts.where(F.col("occurrences") >= 2)
 
 
 def singleton_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers occurring exactly once in an order."""
     counts = rel.occurrences(read_table(spark, data_dir, "lineitem"), ["l_orderkey", "l_suppkey"])
     return counts.where(F.col("occurrences") == 1).select("l_orderkey", "l_suppkey")
 
 
 def nth_largest(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The ``n``-th largest order value per customer."""
     orders = read_table(spark, data_dir, "orders").where(F.col("o_totalprice").isNotNull())
     nth = rel.nth_per_group(orders, "o_custkey", [F.desc("o_totalprice")], n, ["o_custkey", "o_totalprice"])
     return nth.withColumnRenamed("o_totalprice", "value")
 
 
 def nth_in_sequence(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """The ``n``-th event of each user in time order."""
     order = [F.asc_nulls_last(c) for c in ("ts", "event_id", "event_type", "value", "props")]
     return rel.nth_per_group(read_table(spark, data_dir, "events"), "user_id", order, n,
                              ["user_id", "event_id", "event_type"])
 
 
 def monotonic_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each customer's order values never fall or never rise over time."""
     orders = read_table(spark, data_dir, "orders").where(F.col("o_totalprice").isNotNull())
     day = F.struct(F.col("o_orderdate").isNull(), F.to_date("o_orderdate"))
     pairs = rel.adjacent_pairs(orders, "o_custkey", ["o_orderdate", "o_orderkey"], ["o_totalprice"], day)
@@ -89,6 +102,7 @@ def monotonic_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lagged_series_match(spark: SparkSession, data_dir: str, part_chunk: int = 1 << 16) -> DataFrame:
+    """Whether each order's tax series equals its discount series delayed by one line."""
     lines = read_table(spark, data_dir, "lineitem")
     chunk = F.struct(F.col("l_linenumber").isNull(), F.col("l_linenumber"),
                      F.col("l_partkey").isNull(), F.floor(F.col("l_partkey") / part_chunk))
@@ -99,6 +113,7 @@ def lagged_series_match(spark: SparkSession, data_dir: str, part_chunk: int = 1
 
 
 def sorted_by_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parts ordered by name length, with positions."""
     parts = read_table(spark, data_dir, "part").select("p_partkey", "p_name")
     return rel.with_position(parts, [F.asc_nulls_last(F.length("p_name")), F.asc("p_partkey")])
 
@@ -112,10 +127,12 @@ def expand_ranges(spark: SparkSession, data_dir: str, divisor: int = 3, lo: int
 
 
 def top_k_by_frequency(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent event types."""
     return top_by_frequency(read_table(spark, data_dir, "events"), "event_type", k)
 
 
 def enrich_dates(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Each order's date, weekday name and due date ``days`` later."""
     d = F.to_date("o_orderdate")
     return read_table(spark, data_dir, "orders").select(
         "o_orderkey", d.alias("order_date"), F.date_format(d, "EEEE").alias("weekday"),
@@ -123,6 +140,7 @@ def enrich_dates(spark: SparkSession, data_dir: str, days: int = 30) -> DataFram
 
 
 def project_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every balance under monthly compound growth, to the cent."""
     factor = (1 + GROWTH_RATE / PERIODS) ** (PERIODS * YEARS)
     return read_table(spark, data_dir, "customer").select(
         "c_custkey", F.bround(F.col("c_acctbal") * F.lit(factor), 2).alias("projected"))

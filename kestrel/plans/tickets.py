@@ -57,113 +57,140 @@ def load_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports over the year's tickets ------------------------------------------------------
 
 def ticket_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of the year's tickets (non-NULL summons numbers, copies included)."""
     return ops.count_tickets(_tickets(spark, data_dir))
 
 
 def ticket_state_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct registration states among the year's tickets."""
     return ops.count_distinct_states(_tickets(spark, data_dir))
 
 
 def ticket_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct registration states among the year's tickets."""
     return ops.distinct_states(_tickets(spark, data_dir))
 
 
 def tickets_missing_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summons numbers of the year's tickets lacking a street code."""
     return ops.missing_address(_tickets(spark, data_dir))
 
 
 def ticket_column_frequencies(spark: SparkSession, data_dir: str,
                               column: str = "VehicleColor") -> DataFrame:
+    """Frequency of each value of one ticket column (default VehicleColor)."""
     return ops.column_frequencies(_tickets(spark, data_dir), column)
 
 
 def top_violation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most frequent violation codes."""
     return ops.top_values(_tickets(spark, data_dir), "ViolationCode")
 
 
 def top_body_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most frequent vehicle body types."""
     return ops.top_values(_tickets(spark, data_dir), "VehicleBodyType")
 
 
 def top_vehicle_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most frequent vehicle makes."""
     return ops.top_values(_tickets(spark, data_dir), "VehicleMake")
 
 
 def top_violation_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five precincts with most violations."""
     return ops.top_values(_tickets(spark, data_dir), "ViolationPrecinct")
 
 
 def top_issuer_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five precincts that issued most tickets."""
     return ops.top_values(_tickets(spark, data_dir), "IssuerPrecinct")
 
 
 def tickets_by_am_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per raw two-character hour among times marked A."""
     return ops.hourly_counts(_tickets(spark, data_dir), "A", "violationsCountINAM")
 
 
 def tickets_by_pm_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per raw two-character hour among times marked P."""
     return ops.hourly_counts(_tickets(spark, data_dir), "P", "violationcountINPM")
 
 
 def ticket_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's violation time as a 24-hour hour and minute."""
     return ops.time_parse(_tickets(spark, data_dir))
 
 
 def tickets_by_time_bin_and_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per time-of-day bin and violation code."""
     return ops.counts_by_time_bin_and_code(_tickets(spark, data_dir))
 
 
 def top_codes_per_time_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent codes of each time bin, ties kept."""
     return ops.top_codes_per_time_bin(_tickets(spark, data_dir))
 
 
 def tickets_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per season."""
     return ops.counts_by_season(_tickets(spark, data_dir))
 
 
 def top_codes_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent codes of each season, ties kept."""
     return ops.top_codes_per_season(_tickets(spark, data_dir))
 
 
 def codes_in_top_issuer_precincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code frequencies inside the three precincts that issued most tickets."""
     return ops.codes_in_top_issuer_precincts(_tickets(spark, data_dir))
 
 
 def peak_bins_for_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the three most frequent codes, their time bins ranked by frequency."""
     return ops.peak_bins_for_top_codes(_tickets(spark, data_dir))
 
 
 def ticket_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: tickets, distinct states, tickets without address, distinct codes."""
     return ops.monthly_summary(_tickets(spark, data_dir))
 
 
 def repeat_offender_plates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 plates with most distinct tickets, placeholder plates excluded."""
     return ops.repeat_offender_plates(_tickets(spark, data_dir))
 
 
 def approx_distinct_plates_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct plates per month."""
     return ops.approx_distinct_plates_by_month(_tickets(spark, data_dir))
 
 
 def approx_vehicle_year_median_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median vehicle year per make."""
     return ops.approx_vehicle_year_median_by_make(_tickets(spark, data_dir))
 
 
 def ticket_state_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per registration state and month."""
     return ops.state_month_counts(_tickets(spark, data_dir))
 
 
 def ticket_weekday_hour_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per weekday and 24-hour violation hour."""
     return ops.weekday_hour_counts(_tickets(spark, data_dir))
 
 
 # --- storage and file jobs ------------------------------------------------------------------
 
 def ticket_orc_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's tickets stored in the month-partitioned ORC table and read back."""
     return load_tickets(spark, data_dir)
 
 
 def ticket_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows stored per month partition of the loaded table."""
     return partition_inventory(load_tickets(spark, data_dir))
 
 
@@ -178,12 +205,14 @@ def ticket_month_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year's tickets written as headed CSV and read back with the declared types."""
     folder = run_folder(spark, "ticket-csv")
     tickets = _tickets(spark, data_dir).select(*TICKET_NAMES)
     return exports.csv_roundtrip(tickets, os.path.join(folder, "csv"), TICKET_SCHEMA)
 
 
 def ticket_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw ticket lines parsed into typed rows under the declared schema."""
     return _parsed_lines(spark, data_dir)
 
 
@@ -213,6 +242,7 @@ def ticket_flagship_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_month_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets read as a file stream, counted per month with state in a checkpoint."""
     folder = run_folder(spark, "ticket-month-stream")
     stream = read_table_stream(spark, data_dir, "parking_tickets", TICKET_SCHEMA)
     return run_month_counts(stream, folder, YEAR)
