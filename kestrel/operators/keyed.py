@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.operators.relational import adjacent_pairs
+
 FAMILIES = ("time", "flight")
 CELL_KEY = ["row_key", "family", "qualifier"]
 
@@ -134,3 +136,18 @@ def cell_versions(log: DataFrame) -> DataFrame:
         F.count_distinct("seq").alias("puts"), F.count_distinct("value").alias("distinct_values"),
         F.min("seq").alias("first_seq"), F.min_by("value", "seq").alias("first_value"),
         F.max("seq").alias("last_seq"), F.max_by("value", "seq").alias("last_value"))
+
+
+def cell_history(log: DataFrame) -> DataFrame:
+    """Every put of every cell with ``replaced_by``, the ``seq`` of the cell's next put (NULL for
+    the current version). Neighbouring puts are paired per cell; a cell with very many puts is
+    split into ``seq`` chunks like any hot group, and replayed copies count once."""
+    puts = (log.where(F.col("op") == "put").select("seq", *CELL_KEY, "value").dropDuplicates(["seq"])
+            .withColumn("_cell", F.struct(*CELL_KEY)))
+    pairs = adjacent_pairs(puts, "_cell", ["seq"], ["seq", "value"], F.floor(F.col("seq") / (1 << 20)))
+    replaced = pairs.select("_cell", F.col("prev_seq").alias("seq"), F.col("prev_value").alias("value"),
+                            F.col("seq").alias("replaced_by"))
+    current = (puts.groupBy("_cell").agg(F.max(F.struct("seq", "value")).alias("_last"))
+               .select("_cell", "_last.seq", "_last.value", F.lit(None).cast("long").alias("replaced_by")))
+    return (replaced.unionByName(current)
+            .select("_cell.row_key", "_cell.family", "_cell.qualifier", "seq", "value", "replaced_by"))

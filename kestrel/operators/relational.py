@@ -19,6 +19,8 @@ from kestrel.session import cut_lineage
 
 # Largest distinct set a job may carry as a single value (for products of small dimensions).
 MAX_DIMENSION_VALUES = 10_000
+# Most hot keys broadcast to the rows; beyond it the hot-key marks join by shuffle.
+MAX_BROADCAST_KEYS = 100_000
 
 
 def band(value: str | Column, edges: list[float], labels: list[str]) -> Column:
@@ -158,7 +160,9 @@ def adjacent_pairs(df: DataFrame, key: str, order: list[str], values: list[str],
         chunk = F.lit(0)
         rows = df.select(key, F.struct(*sort_key).alias("_o"), chunk.alias("_chunk"), *[F.col(v) for v in values])
     else:
-        flagged = df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), key, "left")
+        marks = hot.withColumn("_hot", F.lit(True))
+        marks = F.broadcast(marks) if hot.count() <= MAX_BROADCAST_KEYS else marks
+        flagged = df.join(marks, key, "left")
         rows = flagged.select(key, F.struct(*sort_key).alias("_o"),
                               F.when(F.col("_hot"), F.to_json(F.struct(chunk_of.alias("c")))).otherwise(F.lit(""))
                               .alias("_chunk"),

@@ -106,6 +106,11 @@ def keyed_cell_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.cell_versions(_log(spark, data_dir))
 
 
+def keyed_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every cell with the seq of the put that replaced it."""
+    return keyed.cell_history(_log(spark, data_dir))
+
+
 def cell_snapshot_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mutation log read as a file stream, folded into a maintained table of live cells."""
     stream = read_table_stream(spark, data_dir, "cell_mutations", CELL_LOG_SCHEMA)
@@ -244,3 +249,8 @@ SELECT row_key, family, qualifier, count(DISTINCT seq) AS puts, count(DISTINCT v
   arg_max_null(value, seq) AS last_value
 FROM cell_mutations WHERE op = 'put' GROUP BY 1, 2, 3
 """
+KEYED_CELL_HISTORY_SQL = """
+SELECT row_key, family, qualifier, seq, value,
+  lead(seq) OVER (PARTITION BY row_key, family, qualifier ORDER BY seq) AS replaced_by
+FROM (SELECT DISTINCT seq, row_key, family, qualifier, value FROM cell_mutations WHERE op = 'put')
+"""

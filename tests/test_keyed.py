@@ -4,8 +4,9 @@ import pandas as pd
 import pytest
 
 from kestrel.operators import hashes
+from kestrel.operators import keyed as keyed_ops
 from kestrel.plans import keyed as plans
-from kestrel.schemas import HASH_OPS_SCHEMA
+from kestrel.schemas import CELL_LOG_SCHEMA, HASH_OPS_SCHEMA
 from kestrel.streaming.keyed import run_hash_counters
 from tests.oracle import assert_same, normalise, spark_rows
 
@@ -18,6 +19,7 @@ CASES = [
     ("keyed_delete_rows", plans.keyed_delete_rows, plans.KEYED_DELETE_ROWS_SQL),
     ("keyed_snapshot_as_of", plans.keyed_snapshot_as_of, plans.KEYED_SNAPSHOT_AS_OF_SQL),
     ("keyed_cell_versions", plans.keyed_cell_versions, plans.KEYED_CELL_VERSIONS_SQL),
+    ("keyed_cell_history", plans.keyed_cell_history, plans.KEYED_CELL_HISTORY_SQL),
     ("family_profile", plans.family_profile, plans.FAMILY_PROFILE_SQL),
     ("key_range_profile", plans.key_range_profile, plans.KEY_RANGE_PROFILE_SQL),
     ("cell_snapshot_stream", plans.cell_snapshot_stream, plans.CELL_SNAPSHOT_STREAM_SQL),
@@ -96,3 +98,16 @@ def test_hash_counters_stream_equals_batch_across_batches_and_restart(spark, sf0
         stream = spark.readStream.schema(HASH_OPS_SCHEMA).parquet(landing)
         result = run_hash_counters(stream, folder)
     assert spark_rows(result) == brute_force_counters(ops)
+
+
+def test_cell_history_splits_hot_cells_like_plain_windows(spark, odd):
+    from kestrel.operators import relational
+    log = spark.read.schema(CELL_LOG_SCHEMA).parquet(os.path.join(odd, "cell_mutations.parquet"))
+    plain = spark_rows(keyed_ops.cell_history(log))
+    original = relational.hot_keys
+    relational.hot_keys = lambda df, key, threshold: original(df, key, 1)
+    try:
+        split = spark_rows(keyed_ops.cell_history(log))
+    finally:
+        relational.hot_keys = original
+    assert plain == split
