@@ -6,24 +6,24 @@ a bad delta or an overflowing sum rejects the command and leaves the field uncha
 stored as plain decimal text.
 
 The fold is sequential per field, but a hot key (one counter taking a large share of all
-commands) must not be folded in one task. ``apply_commands`` therefore runs a two-level scan:
-
-1. ``seq`` is cut into chunks; inside a (field, chunk) a window finds the last ``set`` so far
-   and the running sum of valid deltas since it. No window holds more than one chunk.
-2. Each chunk is summarised (last set, sum and count of deltas after it); a window over these
-   few summaries per field gives the state entering every chunk.
-3. Rows combine their chunk's entering state with their local sums; the final state is the
-   newest row per field and rejections are counted per row.
-
-Sums are carried as DECIMAL(38,0), so 64-bit overflow is visible. An overflowing sum changes how
-later deltas of its segment apply, so fields where one occurs are recomputed exactly by a
-sequential fold of that field's commands (a rare path).
+commands) must not be folded in one task, so it runs in two levels:
+
+1. ``seq`` is cut into chunks and every (field, chunk) is summarised by windows over at most
+   one chunk: its last ``set``, the deltas before its first ``set`` (count, sum, running
+   extremes), the rejections after its first ``set``, and the deltas after its last ``set``.
+2. A window over the few summaries of a field gives the state entering every chunk, from which
+   each chunk's rejections and the field's final value follow.
+
+Summaries depend only on the commands inside their chunk, so a stream can keep them in a table
+and recompute just the chunks a micro-batch touches, whatever order the commands arrive in.
+Sums are carried as DECIMAL(38,0), so 64-bit overflow is visible; fields where one occurs are
+recomputed exactly by a sequential fold of that field's commands (a rare path).
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -70,86 +70,127 @@ def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
                          "value": [stored], "rejected": [rejected]})
 
 
-def _is_integer_text(c):
-    return strict_int(c, "bigint").isNotNull()
+def _integer(c):
+    return strict_int(c, "bigint").cast(WIDE)
 
 
-def apply_commands(ops: DataFrame, chunk: int = 1 << 20) -> DataFrame:
-    """Final ``value`` and ``rejected`` count per (hkey, field) that received any command."""
-    rows = ops.select(
-        "seq", "hkey", "field", "op", "value",
-        F.floor(F.col("seq") / chunk).alias("_chunk"),
-        (F.col("op") == "set").alias("_is_set"),
-        (F.col("op") == "incr").alias("_is_incr"),
-        F.when(F.col("op") == "incr", strict_int("value", "bigint").cast(WIDE)).alias("_d"))
-
-    so_far = Window.partitionBy(*KEY, "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+SUMMARY_KEY = [*KEY, "_chunk"]
+
+
+def with_chunks(ops: DataFrame, chunk: int) -> DataFrame:
+    return ops.select("seq", *KEY, "op", "value", F.floor(F.col("seq") / chunk).alias("_chunk"))
+
+
+def chunk_summaries(chunked: DataFrame) -> DataFrame:
+    """One summary row per (hkey, field, chunk) of commands that carry a ``_chunk`` column.
+
+    Intermediate values are named columns computed once each, so the plan stays small."""
+    rows = chunked.select(
+        "seq", *SUMMARY_KEY, "value",
+        (F.col("op") == "set").alias("_is_set"), (F.col("op") == "incr").alias("_is_incr"),
+        F.when(F.col("op") == "incr", _integer("value")).alias("_d"))
+    whole = Window.partitionBy(*SUMMARY_KEY)
+    so_far = whole.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.select(
         "*",
         F.max(F.when(F.col("_is_set"), F.col("seq"))).over(so_far).alias("_lset_seq"),
         F.last(F.when(F.col("_is_set"), F.col("value")), ignorenulls=True).over(so_far).alias("_lset_val"))
-    since_set = Window.partitionBy(*KEY, "_chunk", "_lset_seq").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, 0)
+    since_set = Window.partitionBy(*SUMMARY_KEY, "_lset_seq").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.select(
         "*",
-        F.coalesce(F.sum("_d").over(since_set), F.lit(0).cast(WIDE)).alias("_lsum"),
-        F.count("_d").over(since_set).alias("_lcnt"))
-
-    summary = rows.groupBy(*KEY, "_chunk").agg(
+        F.coalesce(F.sum("_d").over(since_set), F.lit(0).cast(WIDE)).alias("_run"),
+        F.count("_d").over(since_set).alias("_cnt"),
+        _integer(F.col("_lset_val")).alias("_base"))
+    rows = rows.select(
+        "*",
+        F.col("_lset_seq").isNull().alias("_prefix"),
+        F.col("_d").isNotNull().alias("_valid"),
+        (F.col("_base") + F.col("_run")).alias("_after"))
+    accepted_after = ~F.col("_prefix") & F.col("_is_incr") & F.col("_base").isNotNull() & F.col("_valid")
+    out_of_range = (F.col("_after") > F.lit(INT64_MAX)) | (F.col("_after") < F.lit(INT64_MIN))
+    prefix, valid = F.col("_prefix"), F.col("_valid")
+    return rows.groupBy(*SUMMARY_KEY).agg(
         F.max(F.when(F.col("_is_set"), F.struct("seq", "value"))).alias("_set"),
-        F.max_by("_lsum", "seq").alias("_tail_sum"),
-        F.max_by("_lcnt", "seq").alias("_tail_cnt"))
+        F.count_if(prefix & F.col("_is_incr")).alias("_pre_incr"),
+        F.count_if(prefix & valid).alias("_pre_valid"),
+        F.coalesce(F.sum(F.when(prefix, F.col("_d"))), F.lit(0).cast(WIDE)).alias("_pre_sum"),
+        F.max(F.when(prefix & valid, F.col("_run"))).alias("_pre_max"),
+        F.min(F.when(prefix & valid, F.col("_run"))).alias("_pre_min"),
+        F.count_if(~prefix & F.col("_is_incr") & ~(F.col("_base").isNotNull() & valid)).alias("_rej_after"),
+        F.coalesce(F.max(accepted_after & out_of_range), F.lit(False)).alias("_overflow_in"),
+        F.max_by("_run", "seq").alias("_tail_sum"),
+        F.max_by("_cnt", "seq").alias("_tail_cnt"))
+
+
+def fold_summaries(summaries: DataFrame) -> DataFrame:
+    """Final ``value``, ``rejected`` and an ``_overflow`` flag per (hkey, field) from its chunk
+    summaries; a window over the summaries of each field carries the state between chunks."""
     before = Window.partitionBy(*KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(
-        "*",
-        F.coalesce(F.sum("_tail_sum").over(before), F.lit(0).cast(WIDE)).alias("_s_excl"),
-        F.coalesce(F.sum("_tail_cnt").over(before), F.lit(0)).alias("_c_excl"))
     has_set = F.col("_set").isNotNull()
-    incoming = summary.select(
-        *KEY, "_chunk", "_s_excl", "_c_excl",
+    s = summaries.select(
+        "*", has_set.alias("_has_set"),
+        F.coalesce(F.sum("_tail_sum").over(before), F.lit(0).cast(WIDE)).alias("_s_excl"),
+        F.coalesce(F.sum("_tail_cnt").over(before), F.lit(0)).alias("_c_excl"),
         F.max(F.col("_set.seq")).over(before).alias("_in_set_seq"),
-        F.last(F.col("_set.value"), ignorenulls=True).over(before).alias("_in_set_val"),
-        F.last(F.when(has_set, F.col("_s_excl")), ignorenulls=True).over(before).alias("_in_s_at_set"),
-        F.last(F.when(has_set, F.col("_c_excl")), ignorenulls=True).over(before).alias("_in_c_at_set"))
-    has_prior = F.col("_in_set_seq").isNotNull()
-    incoming = incoming.select(
-        *KEY, "_chunk", "_in_set_seq", "_in_set_val",
-        F.when(has_prior, F.col("_s_excl") - F.col("_in_s_at_set")).otherwise(F.col("_s_excl")).alias("_in_sum"),
-        F.when(has_prior, F.col("_c_excl") - F.col("_in_c_at_set")).otherwise(F.col("_c_excl")).alias("_in_cnt"))
-
-    local = F.col("_lset_seq").isNotNull()
-    base_text = F.when(local, F.col("_lset_val")).otherwise(F.col("_in_set_val"))
-    base_set = local | F.col("_in_set_seq").isNotNull()
-    base_num = F.when(base_set, strict_int(base_text, "bigint").cast(WIDE)).otherwise(F.lit(0).cast(WIDE))
-    base_ok = ~base_set | _is_integer_text(base_text)
-    run_sum = F.when(local, F.col("_lsum")).otherwise(F.col("_in_sum") + F.col("_lsum"))
-    run_cnt = F.when(local, F.col("_lcnt")).otherwise(F.col("_in_cnt") + F.col("_lcnt"))
-    after = base_num + run_sum
-    accepted = F.col("_is_incr") & base_ok & F.col("_d").isNotNull()
-    final_text = (F.when(~base_ok, base_text)
-                  .when(run_cnt > 0, after.cast("string"))
-                  .otherwise(base_text))
-    overflow = accepted & ((after > F.lit(INT64_MAX)) | (after < F.lit(INT64_MIN)))
-
-    applied = rows.join(incoming, [*KEY, "_chunk"], "left").select(
-        *KEY, "seq",
-        final_text.alias("_text"),
-        (F.col("_is_incr") & ~accepted).cast("long").alias("_rej"),
-        overflow.alias("_overflow"))
-    per_field = applied.groupBy(*KEY).agg(
-        F.max_by("_text", "seq").alias("value"),
-        F.sum("_rej").alias("rejected"),
+        F.last(F.col("_set.value"), ignorenulls=True).over(before).alias("_in_set_val"))
+    s = s.select(
+        "*",
+        F.last(F.when(F.col("_has_set"), F.col("_s_excl")), ignorenulls=True).over(before).alias("_s_at"),
+        F.last(F.when(F.col("_has_set"), F.col("_c_excl")), ignorenulls=True).over(before).alias("_c_at"))
+    prior = F.col("_in_set_seq").isNotNull()
+    s = s.select(
+        "*", prior.alias("_prior"),
+        F.when(prior, F.col("_s_excl") - F.col("_s_at")).otherwise(F.col("_s_excl")).alias("_in_sum"),
+        F.when(prior, F.col("_c_excl") - F.col("_c_at")).otherwise(F.col("_c_excl")).alias("_in_cnt"),
+        _integer(F.col("_in_set_val")).alias("_prior_num"),
+        _integer(F.col("_set.value")).alias("_set_num"))
+    s = s.select(
+        "*",
+        (~F.col("_prior") | F.col("_prior_num").isNotNull()).alias("_ok"),
+        (F.coalesce(F.when(F.col("_prior"), F.col("_prior_num")), F.lit(0).cast(WIDE)) + F.col("_in_sum")).alias("_num"))
+    ok, num = F.col("_ok"), F.col("_num")
+    text = (F.when(~ok, F.col("_in_set_val")).when(F.col("_in_cnt") > 0, num.cast("string"))
+            .otherwise(F.col("_in_set_val")))
+    rejected = F.col("_pre_incr") - F.when(ok, F.col("_pre_valid")).otherwise(0) + F.col("_rej_after")
+    overflow = F.col("_overflow_in") | (ok & ((num + F.col("_pre_max") > F.lit(INT64_MAX))
+                                              | (num + F.col("_pre_min") < F.lit(INT64_MIN))))
+    set_val, set_num = F.col("_set.value"), F.col("_set_num")
+    after_set = (F.when(set_num.isNull(), set_val)
+                 .when(F.col("_tail_cnt") > 0, (set_num + F.col("_tail_sum")).cast("string"))
+                 .otherwise(set_val))
+    no_set = (F.when(~ok, text)
+              .when(F.col("_in_cnt") + F.col("_pre_valid") > 0, (num + F.col("_pre_sum")).cast("string"))
+              .otherwise(text))
+    final = F.when(F.col("_has_set"), after_set).otherwise(no_set)
+    per_chunk = s.select(*KEY, "_chunk", final.alias("_text"), rejected.alias("_rej"),
+                         F.coalesce(overflow, F.lit(False)).alias("_overflow"))
+    return per_chunk.groupBy(*KEY).agg(
+        F.max_by("_text", "_chunk").alias("value"), F.sum("_rej").cast("long").alias("rejected"),
         F.max("_overflow").alias("_overflow"))
 
-    per_field = per_field.cache()
-    fast = per_field.where(~F.col("_overflow")).select(*KEY, "value", "rejected")
-    overflowed = per_field.where(F.col("_overflow")).select(*KEY)
-    if overflowed.limit(1).count() == 0:
+
+def exact_fold(ops: DataFrame, fields: DataFrame) -> DataFrame:
+    """Sequential fold of the commands of ``fields`` (a small set of (hkey, field) keys)."""
+    n = fields.count()
+    right = F.broadcast(fields) if n <= BROADCAST_KEYS else fields
+    picked = ops.join(right, KEY, "left_semi").select("seq", *KEY, "op", "value")
+    return picked.groupBy(*KEY).applyInPandas(_fold_group, OUTPUT_SCHEMA)
+
+
+def resolve_overflow(ops: DataFrame, folded: DataFrame, cache: bool = True) -> DataFrame:
+    """Replace the results of fields flagged for overflow by their exact sequential fold."""
+    if cache:
+        folded = folded.cache()
+    fast = folded.where(~F.col("_overflow")).select(*KEY, "value", "rejected")
+    flagged = folded.where(F.col("_overflow")).select(*KEY)
+    if flagged.limit(1).count() == 0:
         return fast
-    exact = (ops.join(F.broadcast(overflowed), KEY, "left_semi") if overflowed.count() <= BROADCAST_KEYS
-             else ops.join(overflowed, KEY, "left_semi"))
-    exact = exact.select("seq", *KEY, "op", "value").groupBy(*KEY).applyInPandas(_fold_group, OUTPUT_SCHEMA)
-    return fast.unionByName(exact)
+    return fast.unionByName(exact_fold(ops, flagged))
+
+
+def apply_commands(ops: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+    """Final ``value`` and ``rejected`` count per (hkey, field) that received any command."""
+    return resolve_overflow(ops, fold_summaries(chunk_summaries(with_chunks(ops, chunk))))
 
 
 def get_hash(state: DataFrame, hkey: str) -> DataFrame:
@@ -171,26 +212,3 @@ def increment_batch(ops: DataFrame, cut: int, chunk: int = 1 << 20) -> DataFrame
     untouched = (base.join(applied, KEY, "left_anti")
                  .select(*KEY, "value", F.lit(0).cast("long").alias("rejected")))
     return applied.unionByName(untouched)
-
-
-def stream_fold(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """``applyInPandasWithState`` step for one (hkey, field): fold the micro-batch's commands
-    into the stored state. Commands at or below the last applied ``seq`` are replays and are
-    skipped, so a restart never applies a command twice."""
-    if state.exists:
-        stored, has_value, rejected, last_seq = state.get
-        stored = stored if has_value else None
-    else:
-        stored, rejected, last_seq = None, 0, None
-    commands = pd.concat(list(batches)).sort_values("seq")
-    for seq, op, value in zip(commands["seq"], commands["op"], commands["value"]):
-        if last_seq is not None and seq <= last_seq:
-            continue
-        new_value, new_rej = fold_commands([(seq, op, value)] if stored is None
-                                           else [(seq - 1, "set", stored), (seq, op, value)])
-        stored, rejected, last_seq = new_value, rejected + new_rej, int(seq)
-    state.update((stored, stored is not None, int(rejected), last_seq))
-    yield pd.DataFrame({"hkey": [key[0]], "field": [key[1]], "value": [stored], "rejected": [rejected]})
-
-
-STREAM_STATE_SCHEMA = "stored string, has_value boolean, rejected long, last_seq long"

@@ -5,9 +5,9 @@ mutation; update mode merges every micro-batch's changed keys into the state tab
 idempotent folder per epoch). The live cells are then read from that table exactly as from the
 batch log, so arrival order, batch split and restarts do not change the result.
 
-Hash counters: ``applyInPandasWithState`` folds each field's commands in ``seq`` order and skips
-anything at or below the last applied ``seq``. Commands of one field must arrive in ``seq``
-order across micro-batches (as they do from a topic partitioned by hash key).
+Hash counters: each micro-batch is logged by ``seq`` chunk and only the chunks and fields it
+touches are re-summarised and re-folded (see ``run_hash_counters``), so the result does not
+depend on arrival order, batch split or restarts.
 """
 
 from __future__ import annotations
@@ -16,12 +16,16 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel.operators import hashes, keyed
+from kestrel.schemas import HASH_OPS_SCHEMA
 from kestrel.streaming.sinks import latest_per_key, run_until_caught_up
 
 STATE_KEY = ["row_key", "family", "qualifier", "op"]
+HASH_COLUMN_NAMES = HASH_OPS_SCHEMA.fieldNames()
+HASH_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HASH_OPS_SCHEMA.fields)
+# Most chunk ids a micro-batch may list to prune the command log; beyond it the log is scanned.
+MAX_PRUNED_CHUNKS = 10_000
 
 
 def newest_mutations(log: DataFrame) -> DataFrame:
@@ -40,14 +44,41 @@ def run_cell_snapshot(log_stream: DataFrame, folder: str) -> DataFrame:
     return keyed.live_cells(state)
 
 
-def run_hash_counters(ops_stream: DataFrame, folder: str) -> DataFrame:
-    sink, checkpoint = os.path.join(folder, "state"), os.path.join(folder, "checkpoint")
-    folded = (ops_stream.select("seq", "hkey", "field", "op", "value").groupBy("hkey", "field")
-              .applyInPandasWithState(hashes.stream_fold, hashes.OUTPUT_SCHEMA, hashes.STREAM_STATE_SCHEMA,
-                                      "update", GroupStateTimeout.NoTimeout))
-    run_until_caught_up(folded, sink, checkpoint, output_mode="update")
+def run_hash_counters(ops_stream: DataFrame, folder: str, chunk: int = 1 << 20) -> DataFrame:
+    """Fold hash commands into per-field state as they stream in, exact for any arrival order.
+
+    Every micro-batch is appended to a command log partitioned by ``seq`` chunk (one idempotent
+    folder per epoch). Only the (field, chunk) pairs the batch touched are re-summarised, from
+    their log chunks alone (the touched chunk ids prune the log scan to those partitions), and only
+    the touched fields are re-folded from their summaries; results are written per epoch in
+    update style and the current table is the newest row per field.
+    """
     spark = ops_stream.sparkSession
-    current = latest_per_key(spark, sink, hashes.KEY)
+    log_dir, summary_dir = os.path.join(folder, "log"), os.path.join(folder, "summaries")
+    state_dir, checkpoint = os.path.join(folder, "state"), os.path.join(folder, "checkpoint")
+    log_schema = f"{HASH_COLUMNS}, epoch bigint, _chunk bigint"
+
+    def process(batch: DataFrame, epoch_id: int) -> None:
+        chunked = hashes.with_chunks(batch, chunk)
+        chunked.write.mode("overwrite").partitionBy("_chunk").parquet(os.path.join(log_dir, f"epoch={epoch_id}"))
+        touched = chunked.select(*hashes.SUMMARY_KEY).distinct()
+        if touched.count() <= hashes.BROADCAST_KEYS:
+            touched = F.broadcast(touched)
+        log = spark.read.schema(log_schema).parquet(log_dir).drop("epoch")
+        chunk_ids = [r[0] for r in chunked.select("_chunk").distinct().limit(MAX_PRUNED_CHUNKS + 1).collect()]
+        scoped = log.where(F.col("_chunk").isin(*chunk_ids)) if len(chunk_ids) <= MAX_PRUNED_CHUNKS else log
+        rows = scoped.join(touched, hashes.SUMMARY_KEY, "left_semi").dropDuplicates(["seq"])
+        hashes.chunk_summaries(rows).write.mode("overwrite").parquet(os.path.join(summary_dir, f"epoch={epoch_id}"))
+        fields = touched.select(*hashes.KEY).distinct()
+        current = latest_per_key(spark, summary_dir, hashes.SUMMARY_KEY).join(fields, hashes.KEY, "left_semi")
+        every_command = log.drop("_chunk").dropDuplicates(["seq"])
+        folded = hashes.resolve_overflow(every_command, hashes.fold_summaries(current), cache=False)
+        folded.write.mode("overwrite").parquet(os.path.join(state_dir, f"epoch={epoch_id}"))
+
+    (ops_stream.select(*HASH_COLUMN_NAMES).writeStream.outputMode("update")
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+     .foreachBatch(process).start().awaitTermination())
+    current = latest_per_key(spark, state_dir, hashes.KEY)
     if current is None:
         return spark.createDataFrame([], hashes.OUTPUT_SCHEMA)
     return current.select(*hashes.KEY, "value", "rejected")

@@ -111,3 +111,20 @@ def test_cell_history_splits_hot_cells_like_plain_windows(spark, odd):
     finally:
         relational.hot_keys = original
     assert plain == split
+
+
+def test_hash_counters_stream_any_arrival_order(spark, sf001, scratch):
+    # Commands arrive newest first, in four files, and one file lands twice.
+    ops = pd.read_parquet(os.path.join(sf001, "hash_ops.parquet")).sort_values("seq", ascending=False)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    folder = os.path.join(scratch, "job")
+    size = -(-len(ops) // 4)
+    result = None
+    for i in range(4):
+        ops.iloc[i * size:(i + 1) * size].to_parquet(os.path.join(landing, f"part-{i}.parquet"), index=False)
+        stream = spark.readStream.schema(HASH_OPS_SCHEMA).parquet(landing)
+        result = run_hash_counters(stream, folder, chunk=64)
+    ops.iloc[:size].to_parquet(os.path.join(landing, "part-again.parquet"), index=False)
+    result = run_hash_counters(spark.readStream.schema(HASH_OPS_SCHEMA).parquet(landing), folder, chunk=64)
+    assert spark_rows(result) == brute_force_counters(ops)
