@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 WHITE_SPACE_CLASS = (r"\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
                      r"\x{202F}\x{205F}\x{3000}")
 TOKEN_PATTERN = f"[^{WHITE_SPACE_CLASS}]+"
-EDGE_SPACE_PATTERN = f"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$"
+# White space stripped from line edges: the Unicode set plus the file, group, record and unit
+# separators (U+001C-U+001F), which line-oriented text tools also treat as white space.
+EDGE_SPACE_CLASS = WHITE_SPACE_CLASS + r"\x1C-\x1F"
+EDGE_SPACE_PATTERN = f"^[{EDGE_SPACE_CLASS}]+|[{EDGE_SPACE_CLASS}]+\\z"
 
 # An optional minus sign followed only by digits, with nothing around it.
 INTEGER_TEXT = r"^-?[0-9]+\z"
@@ -57,7 +60,7 @@ def tokens(c: str | Column) -> Column:
 
 
 def strip_edges(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
+    """Remove leading and trailing white space (``EDGE_SPACE_CLASS``)."""
     return F.regexp_replace(col(c), EDGE_SPACE_PATTERN, "")
 
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions import WHITE_SPACE_CLASS
+from kestrel.functions import EDGE_SPACE_CLASS
 from kestrel.operators import flights as fl
 from kestrel.operators import hashes, keyed
 from kestrel.schemas import CELL_LOG_SCHEMA, HASH_OPS_SCHEMA
@@ -225,7 +225,7 @@ SELECT CAST({_RANGE_INDEX} AS INTEGER) AS range_index, min(row_key) AS min_key,
 FROM ({CELL_SNAPSHOT_SQL}) GROUP BY 1
 """
 
-_FIELDS_SQL = (f"SELECT line_no, string_split(regexp_replace(line, '^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+$', "
+_FIELDS_SQL = (f"SELECT line_no, string_split(regexp_replace(line, '^[{EDGE_SPACE_CLASS}]+|[{EDGE_SPACE_CLASS}]+$', "
                f"'', 'g'), ',') AS fields FROM flight_lines")
 FLIGHT_LINE_FIELDS_SQL = _FIELDS_SQL
 FLIGHT_FILTER_PROJECT_SQL = f"""
