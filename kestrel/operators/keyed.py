@@ -33,6 +33,30 @@ def row_tombstones(log: DataFrame) -> DataFrame:
             .agg(F.max("seq").alias("deleted_at")))
 
 
+def create_keyed_table(spark, database: str, table: str, location: str,
+                       families: tuple[str, ...] = FAMILIES) -> str:
+    """Create a keyed table stored as its mutation log, one partition per column family (so a
+    scan of one family reads only its files), with a partition for each declared family."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    qualified = f"`{database}`.`{table}`"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} (seq BIGINT, row_key STRING, qualifier STRING, "
+              f"value STRING, op STRING, ts TIMESTAMP_NTZ, family STRING) USING parquet "
+              f"PARTITIONED BY (family) LOCATION '{location}'")
+    for family in families:
+        spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS PARTITION (family = '{family}')")
+    return qualified
+
+
+def put_cells(cells: DataFrame, qualified: str) -> None:
+    """Append cells (``seq, row_key, family, qualifier, value``) to a keyed table as puts."""
+    spark = cells.sparkSession
+    families = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
+    declared = [p.split("=", 1)[1] for p in families]
+    rows = cells.where(F.col("family").isin(*declared)).select(
+        "seq", "row_key", "qualifier", "value", F.lit("put").alias("op"), F.localtimestamp().alias("ts"), "family")
+    rows.write.insertInto(qualified)
+
+
 def upsert_cells(log: DataFrame, puts: DataFrame) -> DataFrame:
     """Append ``puts`` (``seq, row_key, family, qualifier, value``) to the log as put mutations;
     the newest put of a cell wins when the live table is derived, other cells stay."""

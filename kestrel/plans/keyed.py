@@ -144,16 +144,14 @@ def flight_key_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put one row per kept line (in line order) into a keyed table with families time and
-    flight, stored as its mutation log, then scan the table back."""
+    """Create a keyed table with families time and flight, put one row per kept line (six cells,
+    in line order as ``seq``), and scan the table back: the newest value of every cell."""
     folder = run_folder(spark, "flight-table")
+    qualified = keyed.create_keyed_table(spark, "airline", f"flights_{os.path.basename(folder)[-12:]}",
+                                         os.path.join(folder, "flights"))
     cells = fl.flight_cells(fl.kept_flights(_flight_lines(spark, data_dir)))
-    puts = cells.select(F.col("line_no").alias("seq"), "row_key", "family", "qualifier", "value",
-                        F.lit("put").alias("op"), F.localtimestamp().alias("ts"))
-    table = os.path.join(folder, "flights_log")
-    puts.where(F.col("family").isin(*keyed.FAMILIES)).write.parquet(table)
-    stored = spark.read.schema(CELL_LOG_SCHEMA).parquet(table)
-    return keyed.live_cells(stored).select("row_key", "family", "qualifier", "value")
+    keyed.put_cells(cells.withColumnRenamed("line_no", "seq"), qualified)
+    return keyed.live_cells(spark.table(qualified)).select("row_key", "family", "qualifier", "value")
 
 
 # --- hash counters ------------------------------------------------------------------------------
