@@ -4,6 +4,7 @@ import math
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.functions import hour24, minute, month_key, season, strict_int, time_bin, tokens
@@ -49,7 +50,9 @@ def test_positions_are_consecutive_across_partitions(spark):
     assert list(out["v"]) == sorted(out["v"])
 
 
-def test_estimates_stay_within_their_bounds(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_estimates_stay_within_their_bounds(spark, folder):
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     data = pd.read_parquet(os.path.join(sf001, "parking_tickets.parquet"))
     year = data[data["IssueDate"].str.endswith("2017", na=False)].copy()
     year["month"] = year["IssueDate"].str[6:10] + year["IssueDate"].str[0:2]
