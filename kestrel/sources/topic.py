@@ -94,6 +94,30 @@ class Topic:
             stamped = stamped.withColumn("headers", F.lit(None).cast(HEADER_TYPE))
         stamped.select(*FILE_TOPIC_SCHEMA.fieldNames()).write.mode("append").parquet(self._files())
 
+    def publish_stream(self, messages: DataFrame, checkpoint: str) -> None:
+        """Send a streaming frame of messages until caught up; the checkpoint makes a restart
+        continue where it stopped. File topics get offsets from the micro-batch id and row."""
+        cols = [c for c in ("key", "value", "headers") if c in messages.columns]
+        out = messages.select(*[F.col(c) if c == "headers" else F.col(c).cast("binary").alias(c) for c in cols])
+        writer = out.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+        if self.is_kafka:
+            (writer.format("kafka").options(**self.kafka_options).option("topic", self.name)
+             .start().awaitTermination())
+            return
+        topic = self
+
+        def append(batch: DataFrame, epoch_id: int) -> None:
+            stamped = (batch.withColumn("topic", F.lit(topic.name))
+                       .withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(topic.partitions)).cast("int"))
+                       .withColumn("offset", F.lit(epoch_id).cast("long") * F.lit(1 << 40) + F.monotonically_increasing_id())
+                       .withColumn("timestamp", F.localtimestamp()))
+            if "headers" not in stamped.columns:
+                stamped = stamped.withColumn("headers", F.lit(None).cast(HEADER_TYPE))
+            (stamped.select(*FILE_TOPIC_SCHEMA.fieldNames()).write.mode("overwrite")
+             .parquet(os.path.join(topic._files(), f"batch={epoch_id}")))
+
+        writer.foreachBatch(append).start().awaitTermination()
+
     def read_with_headers(self, spark: SparkSession) -> DataFrame:
         """File topics only: messages with their headers."""
         return spark.read.schema(FILE_TOPIC_SCHEMA).parquet(self._files())

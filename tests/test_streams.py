@@ -17,14 +17,15 @@ from tests.oracle import assert_same, spark_rows
 
 
 def _land(table_path: str, landing: str, parts: int, order_by: str | None = None, descending=False):
-    """Copy a table into ``parts`` files of a landing folder, yielding after each file lands."""
-    table = pq.read_table(table_path).to_pandas()
+    """Copy a table into ``parts`` files of a landing folder, yielding after each file lands.
+    Arrow slices keep every column's type (nullable integers stay integers)."""
+    table = pq.read_table(table_path)
     if order_by:
-        table = table.sort_values(order_by, ascending=not descending)
+        table = table.sort_by([(order_by, "descending" if descending else "ascending")])
     os.makedirs(landing, exist_ok=True)
-    size = -(-len(table) // parts)
+    size = -(-table.num_rows // parts)
     for i in range(parts):
-        table.iloc[i * size:(i + 1) * size].to_parquet(os.path.join(landing, f"part-{i}.parquet"), index=False)
+        pq.write_table(table.slice(i * size, size), os.path.join(landing, f"part-{i}.parquet"))
         yield i
 
 
@@ -96,3 +97,19 @@ def test_bounded_dedup_state_gives_same_totals_within_its_bound(spark, sf001, sc
     topic = Topic("takeaway_orders", path=os.path.join(sf001, "order_messages.parquet*"), schema=MESSAGE_SCHEMA)
     bounded = consumers.run_item_totals(spark, topic, os.path.join(scratch, "bounded"), lateness="3650 days")
     assert_same(bounded, sf001, order_plans.ORDER_ITEM_TOTALS_SQL)
+
+
+def test_streaming_publish_then_decode_round_trip(spark, sf001, scratch):
+    from kestrel.operators.messages import encode
+    from kestrel.sources.topic import FILE_TOPIC_SCHEMA
+    landing = os.path.join(scratch, "rows")
+    for _ in _land(os.path.join(sf001, "order_csv_rows.parquet"), landing, 2):
+        rows = spark.readStream.schema(spark.read.parquet(os.path.join(sf001, "order_csv_rows.parquet")).schema).parquet(landing)
+        topic = Topic("takeaway_orders", path=os.path.join(scratch, "topic"), schema=FILE_TOPIC_SCHEMA)
+        topic.publish_stream(encode(rows), os.path.join(scratch, "publisher"))
+    sent = topic.read(spark)
+    assert sent.count() == spark.read.parquet(os.path.join(sf001, "order_csv_rows.parquet")).count()
+    assert sent.select("partition", "offset").distinct().count() == sent.count()
+    decoded = with_decoded(sent.select("value")).drop("value")
+    source = spark.read.parquet(os.path.join(sf001, "order_csv_rows.parquet")).drop("row_no")
+    assert spark_rows(decoded) == spark_rows(source)
