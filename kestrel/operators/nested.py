@@ -35,6 +35,15 @@ def reshape(arr: str | Column, k: int = 1) -> list[Column]:
             F.when(a.isNotNull(), middle).alias("middle"), F.try_element_at(a, F.lit(-1)).alias("last")]
 
 
+def sliding(arr: str | Column, size: int = 2) -> Column:
+    """Every run of ``size`` neighbouring elements, sliding by one; empty when the array is
+    shorter than ``size``."""
+    a = F.col(arr) if isinstance(arr, str) else arr
+    count = F.size(a) - size + 1
+    starts = F.when(count > 0, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
+    return F.when(a.isNotNull(), F.transform(starts, lambda i: F.slice(a, i, size)))
+
+
 def cells(vectors: DataFrame, id_col: str, arr_col: str) -> DataFrame:
     """Matrix cells ``(id, j, v)`` from one array per row (``j`` from 0)."""
     return vectors.select(id_col, F.posexplode(arr_col).alias("j", "v"))

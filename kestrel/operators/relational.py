@@ -117,6 +117,12 @@ def sorted_concat(df: DataFrame, key: str, value: str, sep: str = ", ") -> DataF
                     .alias("initials")))
 
 
+def sorted_set(df: DataFrame, key: str, value: str, name: str = "values") -> DataFrame:
+    """Each key's distinct non-NULL values in ascending order. Sets merge per task before the
+    shuffle, so a key costs its number of distinct values, not its rows."""
+    return df.groupBy(key).agg(F.array_sort(F.collect_set(value)).alias(name))
+
+
 def occurrences(df: DataFrame, keys: list[str]) -> DataFrame:
     """Rows per combination of non-NULL ``keys``."""
     cond = F.lit(True)

@@ -73,3 +73,13 @@ def test_array_helpers(spark):
     assert [r[0] for r in df.select(even_elements("a")).collect()] == [[2, 4, -6], [], None]
     recs = spark.createDataFrame([([{"p": 1.5}, None, {"p": None}, {"p": 2.0}],), ([],)], "r array<struct<p:double>>")
     assert [r[0] for r in recs.select(sum_field("r", "p")).collect()] == [3.5, None]
+
+
+def test_sliding_windows_and_sorted_sets(spark):
+    from kestrel.operators.nested import sliding
+    from kestrel.operators.relational import sorted_set
+    df = spark.createDataFrame([([1.0, 2.0, 3.0, 4.0],), ([5.0],), ([],), (None,)], "a array<double>")
+    got = [r[0] for r in df.select(sliding("a", 2)).collect()]
+    assert got == [[[1.0, 2.0], [2.0, 3.0], [3.0, 4.0]], [], [], None]
+    words = spark.createDataFrame([(1, "b"), (1, "a"), (1, "b"), (2, None), (2, "Z"), (2, "a")], "k int, w string")
+    assert {r["k"]: r["values"] for r in sorted_set(words, "k", "w").collect()} == {1: ["a", "b"], 2: ["Z", "a"]}
