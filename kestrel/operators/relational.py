@@ -204,3 +204,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> Data
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (indexed.join(F.broadcast(offsets), "_pid")
             .select((F.col("_offset") + local + 1).alias(name), *df.columns))
+
+
+def values_last(df: DataFrame, column: str, value, order: list[Column], name: str = "pos") -> DataFrame:
+    """Positions with rows whose ``column`` equals ``value`` moved after all others, each part in
+    ``order`` (a stable partition of the listing)."""
+    matches = F.coalesce(F.col(column) == F.lit(value), F.lit(False))
+    return with_position(df, [F.asc(matches), *order], name)

@@ -83,3 +83,11 @@ def test_sliding_windows_and_sorted_sets(spark):
     assert got == [[[1.0, 2.0], [2.0, 3.0], [3.0, 4.0]], [], [], None]
     words = spark.createDataFrame([(1, "b"), (1, "a"), (1, "b"), (2, None), (2, "Z"), (2, "a")], "k int, w string")
     assert {r["k"]: r["values"] for r in sorted_set(words, "k", "w").collect()} == {1: ["a", "b"], 2: ["Z", "a"]}
+
+
+def test_matching_values_sort_last(spark):
+    from kestrel.operators.relational import values_last
+    df = spark.createDataFrame([(1, "x"), (2, "y"), (3, "x"), (4, None), (5, "z")], "id int, v string")
+    out = values_last(df, "v", "x", [F.asc("id")]).orderBy("pos").collect()
+    assert [r["id"] for r in out] == [2, 4, 5, 1, 3]
+    assert [r["pos"] for r in out] == [1, 2, 3, 4, 5]
