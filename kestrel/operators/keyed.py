@@ -47,12 +47,10 @@ def create_keyed_table(spark, database: str, table: str, location: str,
     return qualified
 
 
-def put_cells(cells: DataFrame, qualified: str) -> None:
-    """Append cells (``seq, row_key, family, qualifier, value``) to a keyed table as puts."""
-    spark = cells.sparkSession
-    families = {r[0] for r in spark.sql(f"SHOW PARTITIONS {qualified}").collect()}
-    declared = [p.split("=", 1)[1] for p in families]
-    rows = cells.where(F.col("family").isin(*declared)).select(
+def put_cells(cells: DataFrame, qualified: str, families: tuple[str, ...] = FAMILIES) -> None:
+    """Append cells (``seq, row_key, family, qualifier, value``) of the table's ``families`` to a
+    keyed table as puts."""
+    rows = cells.where(F.col("family").isin(*families)).select(
         "seq", "row_key", "qualifier", "value", F.lit("put").alias("op"), F.localtimestamp().alias("ts"), "family")
     rows.write.insertInto(qualified)
 
