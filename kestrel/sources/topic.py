@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, StructType
 
 from kestrel.schemas import MESSAGE_SCHEMA
+from kestrel.session import path_exists
 
 HEADER_TYPE = ArrayType(StructType([StructField("key", StringType()), StructField("value", BinaryType())]))
 FILE_TOPIC_SCHEMA = StructType(list(MESSAGE_SCHEMA.fields) + [StructField("headers", HEADER_TYPE)])
@@ -83,7 +84,7 @@ class Topic:
             return
         spark = messages.sparkSession
         start = 0
-        if "://" in self._files() or os.path.isdir(self._files()):
+        if path_exists(spark, self._files()):
             top = self.read(spark).agg(F.max("offset")).first()[0]
             start = 0 if top is None else top + 1
         stamped = (out.withColumn("topic", F.lit(self.name))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import messages as msg
 from kestrel.schemas import ORDER_NAMES, ORDER_SCHEMA
+from kestrel.session import path_exists
 from kestrel.sources.exports import CSV_OPTIONS
 from kestrel.sources.topic import Topic
 from kestrel.streaming.sinks import latest_epoch, latest_per_key, run_until_caught_up
@@ -122,7 +123,7 @@ def start_offsets(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
     table, so a restart resumes instead of jumping to the new end.
     """
     path = os.path.join(folder, "start_offsets")
-    if not os.path.isdir(path):
+    if not path_exists(spark, path):
         (topic.read(spark).groupBy("topic", "partition")
          .agg((F.max("offset") + 1).alias("start")).write.parquet(path))
     return spark.read.schema("topic string, partition int, start bigint").parquet(path)

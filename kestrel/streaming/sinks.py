@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kestrel.session import path_exists
+
 
 def run_until_caught_up(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append",
                         fmt: str = "parquet", options: dict | None = None,
                         query_name: str | None = None) -> None:
     """Process everything available now, then stop. Re-running resumes from ``checkpoint``."""
+    spark = stream.sparkSession
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
@@ -32,8 +35,7 @@ def run_until_caught_up(stream: DataFrame, sink: str, checkpoint: str, output_mo
             (batch.write.mode("overwrite").format(fmt).options(**(options or {}))
              .save(os.path.join(sink, f"epoch={epoch_id}")))
         writer = writer.foreachBatch(write_epoch)
-    spark = stream.sparkSession
-    fresh = "://" not in checkpoint and not os.path.isdir(os.path.join(checkpoint, "offsets"))
+    fresh = not path_exists(spark, os.path.join(checkpoint, "offsets"))
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     if fresh:
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
@@ -53,8 +55,7 @@ def state_partitions(spark: SparkSession) -> int:
 
 def read_epochs(spark: SparkSession, sink: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
     """All epoch folders of an update/complete sink, with an ``epoch`` column; None when empty."""
-    if "://" not in sink and (not os.path.isdir(sink)
-                              or not any(n.startswith("epoch=") for n in os.listdir(sink))):
+    if not path_exists(spark, sink):
         return None
     reader = spark.read.format(fmt)
     if schema is not None:

@@ -19,3 +19,9 @@ def test_cut_lineage_keeps_rows_and_drops_the_plan(spark):
     cut = cut_lineage(df)
     assert cut.agg(F.sum("twice")).first()[0] == 9900
     assert "Range" not in cut._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_path_exists_for_local_paths(spark, scratch):
+    from kestrel.session import path_exists
+    assert path_exists(spark, scratch)
+    assert not path_exists(spark, os.path.join(scratch, "missing"))
