@@ -91,3 +91,17 @@ def test_matching_values_sort_last(spark):
     out = values_last(df, "v", "x", [F.asc("id")]).orderBy("pos").collect()
     assert [r["id"] for r in out] == [2, 4, 5, 1, 3]
     assert [r["pos"] for r in out] == [1, 2, 3, 4, 5]
+
+
+def test_second_publish_continues_above_stored_offsets(spark, sf001, scratch):
+    from kestrel.operators.messages import encode
+    from kestrel.sources.topic import FILE_TOPIC_SCHEMA, Topic
+    rows = spark.read.parquet(os.path.join(sf001, "order_csv_rows.parquet"))
+    topic = Topic("takeaway_orders", path=os.path.join(scratch, "topic"), schema=FILE_TOPIC_SCHEMA)
+    topic.publish(encode(rows))
+    first_top = topic.read(spark).agg(F.max("offset")).first()[0]
+    topic.publish(encode(rows))
+    sent = topic.read(spark)
+    assert sent.count() == 2 * rows.count()
+    assert sent.select("partition", "offset").distinct().count() == sent.count()
+    assert sent.where(F.col("offset") > first_top).count() == rows.count()
