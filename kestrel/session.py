@@ -13,11 +13,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "kestrel", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  max_partition_bytes: str | None = None) -> SparkSession:
     """Create or reuse a session with adaptive execution and no web UI.
 
     On a cluster leave ``master`` unset and let the launcher decide; ``shuffle_partitions``
-    should then be sized so one shuffle partition holds roughly 128-256 MB.
+    should then be sized so one shuffle partition holds roughly 128-256 MB, and
+    ``max_partition_bytes`` (for example ``"256m"``) sets how much file data one scan task reads.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +33,8 @@ def build_session(app_name: str = "kestrel", master: str | None = None,
                .config("spark.sql.session.timeZone", "UTC"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     return builder.getOrCreate()
 
 
