@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -42,46 +40,55 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI on the file system that Spark itself resolves it to."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(hadoop_path).toString()
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, as a full URI.
 
     Jobs write their tables, exports and streaming checkpoints below it, so every executor
     sees them and a lost executor loses nothing. Only a local session without the setting
     gets a fresh folder of its own; a cluster session must name one.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-"))
-        root = spark.sparkContext.getCheckpointDir()
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
+        root = f"file://{tempfile.mkdtemp(prefix='kestrel-')}"
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return qualified(spark, root)
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` below the shared root."""
-    path = os.path.join(shared_root(spark), f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new folder for one run of ``job`` below the shared root, as a full URI."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}")
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
+    return path.toString()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, locally or on the cluster's file system (listed through Spark)."""
-    if "://" not in path:
-        return os.path.exists(path)
-    try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether ``path`` exists on the file system that Spark resolves it to."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return the reloaded frame."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``df`` as parquet below a run folder and return the written table.
+
+    Later steps read the files instead of recomputing the plan, a lost executor costs only its
+    own unfinished tasks, and Spark knows the size of what it reads back.
+    """
+    df.write.parquet(f"{folder}/{name}")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")

@@ -4,14 +4,15 @@ import os
 
 from pyspark.sql import functions as F
 
-from kestrel.session import cut_lineage, run_folder, shared_root
+from kestrel.session import cut_lineage, path_exists, qualified, run_folder, shared_root
 
 
 def test_run_folders_are_new_and_below_the_shared_root(spark):
     root = shared_root(spark)
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second
-    assert os.path.dirname(first) == root.rstrip("/") and os.path.isdir(first)
+    assert os.path.dirname(first) == root.rstrip("/") and first.startswith("file:")
+    assert os.path.isdir(first.removeprefix("file:"))
 
 
 def test_cut_lineage_keeps_rows_and_drops_the_plan(spark):
@@ -22,6 +23,19 @@ def test_cut_lineage_keeps_rows_and_drops_the_plan(spark):
 
 
 def test_path_exists_for_local_paths(spark, scratch):
-    from kestrel.session import path_exists
     assert path_exists(spark, scratch)
     assert not path_exists(spark, os.path.join(scratch, "missing"))
+
+
+def test_paths_without_a_scheme_follow_the_default_file_system(spark, scratch):
+    """With another default file system, a bare path is looked up there and not on the local disk."""
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.viewfs.mounttable.shelf.link./jobs", f"file://{scratch}")
+    conf.set("fs.defaultFS", "viewfs://shelf/")
+    try:
+        spark.range(3).write.parquet("/jobs/rows")
+        assert path_exists(spark, "/jobs/rows") and not os.path.exists("/jobs/rows")
+        assert qualified(spark, "/jobs/rows") == "viewfs://shelf/jobs/rows"
+    finally:
+        conf.set("fs.defaultFS", before)
