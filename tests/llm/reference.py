@@ -43,3 +43,23 @@ def rule_counts(text):
     repeated = {i + k for i in range(len(words) - 2) if windows[tuple(words[i:i + 3])] > 1 for k in range(3)}
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
             len(repeated))
+
+
+def near_copies(rows, width=3, percent=90):
+    """``{doc_id: (n_shingles, component_id)}`` over all pairs."""
+    sets = {}
+    for doc_id, text in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
+        size = min(width, len(words))
+        sets[doc_id] = {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} if words else set()
+    group = {doc_id: doc_id for doc_id in sets}
+    ids = sorted(sets, key=lambda i: len(sets[i]))
+    for i, a in enumerate(ids):
+        for b in ids[i + 1:]:
+            if 100 * len(sets[a]) < percent * len(sets[b]):
+                break
+            shared = len(sets[a] & sets[b])
+            if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {k: low if v == high else v for k, v in group.items()}
+    return {doc_id: (len(sets[doc_id]), group[doc_id]) for doc_id in sets}
