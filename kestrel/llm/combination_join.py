@@ -45,8 +45,7 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.zeros(0, np.int64)
-    known = {word: xxhash.xxh3_64_intdigest(word) for word in dict.fromkeys(words)}
-    hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     size = min(width, len(words))
     mixed = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
@@ -54,7 +53,8 @@ def shingle_hashes(text: str | None, width: int) -> np.ndarray:
         mixed ^= mixed >> np.uint64(29)
     mixed *= _factors[1]
     mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed.view(np.int64))
+    mixed = np.sort(mixed.view(np.int64))
+    return mixed[np.concatenate([[True], mixed[1:] != mixed[:-1]])]
 
 
 def set_key(shingles: np.ndarray) -> bytes:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.llm import (combination_join, rule_forest, secret_ledger, token_counts, warc_bundles, wavelet_shards,
+from kestrel.llm import (combination_join, page_blocks, rule_forest, secret_ledger, token_counts, warc_bundles, wavelet_shards,
                          winnowing)
 from kestrel.sources.tables import read_table
 
@@ -39,6 +39,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return combination_join.near_copy_groups(read_table(spark, data_dir, "documents"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return page_blocks.page_texts(read_table(spark, data_dir, "pages"))
+
+
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC records in seekable bundles; one row per record read back."""
     return warc_bundles.archive_pages(read_table(spark, data_dir, "pages"))
