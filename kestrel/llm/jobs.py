@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.llm import (combination_join, page_blocks, rule_forest, secret_ledger, token_counts, warc_bundles, wavelet_shards,
-                         winnowing)
+from kestrel.llm import (combination_join, lattice_sampling, page_blocks, rule_forest, secret_ledger,
+                         token_counts, warc_bundles, wavelet_shards, winnowing)
 from kestrel.sources.tables import read_table
 
 
@@ -44,6 +44,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_blocks.page_texts(read_table(spark, data_dir, "pages"))
 
 
+def document_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two sampled segmentations of every document into vocabulary pieces."""
+    return lattice_sampling.sampled_segmentations(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC records in seekable bundles; one row per record read back."""
     return warc_bundles.archive_pages(read_table(spark, data_dir, "pages"))

@@ -167,7 +167,7 @@ class BlockField:
         return seen - np.exp(ahead + behind - total), steps
 
 
-def fit_field(pages: list[tuple[str, list[int]]], turns: int = 25, rate: float = 0.3, decay: float = 0.002) -> BlockField:
+def fit_field(pages: list[tuple[str, list[int]]], turns: int = 40, rate: float = 0.3, decay: float = 0.002) -> BlockField:
     """Learn the weights from pages and the labels of their leaf blocks, by likelihood ascent."""
     described = [([own for _, own in leaf_blocks(page)], labels) for page, labels in pages]
     names = {f: i for i, f in enumerate(sorted({f for blocks, _ in described for own in blocks for f in own}))}

@@ -16,8 +16,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import run_folder, stored
-
 #: Labelled rows the forest is fitted and calibrated on, taken in the order of a hash of their id.
 MAX_LABELLED = 20_000
 #: Share of good labelled documents that the calibrated limit may reject.
@@ -79,18 +77,6 @@ def describe(text: str | None) -> tuple:
             bare / n, chars / n)
 
 
-def with_statistics(docs: DataFrame, text: str = "text", into: str = "stats") -> DataFrame:
-    """``docs`` with a struct column of the counts and shares of each whole text."""
-    fields = [f"{c} long" for c in COUNTS] + [f"{c} double" for c in SHARES]
-
-    @F.pandas_udf(", ".join(fields))
-    def stats(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([describe(t) for t in texts], columns=COUNTS + SHARES)
-
-    return docs.withColumn(into, stats(F.col(text)))
-
-
 @dataclass
 class Forest:
     """Isolation trees in arrays: node ``i`` of a tree has the children ``2 i + 1`` and ``2 i + 2``."""
@@ -163,28 +149,44 @@ def fit_forest(rows: np.ndarray, good: np.ndarray) -> Forest:
     return forest
 
 
+def learn_forest(docs: DataFrame, labels: DataFrame) -> Forest | None:
+    """A forest from the labelled documents, ``MAX_LABELLED`` of them at most; None if none is good.
+
+    The labels taken are few and bounded, so they are sent to the documents.
+    """
+    taken = (labels.select("doc_id", "quality").dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "quality")
+             .limit(MAX_LABELLED))
+
+    @F.pandas_udf("array<double>")
+    def shares(texts: pd.Series) -> pd.Series:
+        return pd.Series([describe(text)[len(COUNTS):] for text in texts], dtype=object)
+
+    rows = (docs.select("doc_id", "text").join(F.broadcast(taken), "doc_id")
+            .select("quality", shares("text").alias("shares")).toPandas())
+    good = rows["quality"].to_numpy() == 1
+    return fit_forest(np.array(rows["shares"].tolist()), good) if good.any() else None
+
+
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` (with ``doc_id`` and ``text``) plus the counts, ``base_failed``, ``path`` and ``kept``.
+    """``docs`` (with ``doc_id`` and ``text``) plus the counts, ``path``, ``base_failed`` and ``kept``.
 
     ``labels`` gives ``quality`` 1 or 0 by ``doc_id``. Rows with null ids or texts are judged like
-    any other; without a good labelled row only the fixed limits decide.
+    any other; without a good labelled row only the fixed limits decide. Columns of these names
+    that ``docs`` already has are replaced.
     """
-    folder = run_folder(docs.sparkSession, "quality")
-    plain = docs.select(*(c for c in docs.columns if c not in {*COUNTS, "stats", "base_failed", "path", "kept"}))
-    described = stored(with_statistics(plain).drop("text"), folder, "statistics")
-    shares = F.array(*(F.col(f"stats.{c}") for c in SHARES)).alias("shares")
-    labelled = (described.select("doc_id", shares).join(labels.select("doc_id", "quality").dropna(), "doc_id")
-                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED).toPandas())
-    good = labelled["quality"].to_numpy() == 1
-    forest = fit_forest(np.array(labelled["shares"].tolist()), good) if good.any() else None
-
-    @F.pandas_udf("double")
-    def path(values: pd.Series) -> pd.Series:
-        return pd.Series(forest.paths(np.array(values.tolist()))) if len(values) else pd.Series(dtype="float64")
+    forest = learn_forest(docs, labels)
+    fields = ", ".join([f"{c} long" for c in COUNTS] + ["path double"])
+
+    @F.pandas_udf(fields)
+    def judged(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            rows = [describe(text) for text in texts]
+            out = pd.DataFrame([row[:len(COUNTS)] for row in rows], columns=list(COUNTS), dtype="int64")
+            out["path"] = forest.paths(np.array([row[len(COUNTS):] for row in rows])) if forest and rows else None
+            yield out.astype({"path": "float64"})
 
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    judged = described.select(*(c for c in described.columns if c != "stats"), *(f"stats.{c}" for c in COUNTS), shares)
-    judged = (judged.withColumn("base_failed", failed)
-              .withColumn("path", path("shares") if forest else F.lit(None).cast("double")).drop("shares"))
-    usual = F.col("path") >= F.lit(forest.limit) if forest else F.lit(True)
-    return judged.withColumn("kept", ~F.col("base_failed") & usual)
+    usual = F.col("path") >= forest.limit if forest else F.lit(True)
+    plain = docs.drop(*COUNTS, "path", "base_failed", "kept").withColumn("_rules", judged("text"))
+    return (plain.select(*(c for c in plain.columns if c != "_rules"), "_rules.*").withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & usual))
