@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 #: Bytes of characters outside the vocabulary, as stand-in characters that no text can hold.
 BYTE = 0xDC00
-#: Distinct word endings remembered per worker process before the memory is emptied.
-MAX_STATES = 1_500_000
+FACTOR = 0x9E3779B97F4A7C15
+#: Texts that share one lattice.
+GROUP_ROWS = 1000
 
 
 @dataclass
@@ -40,87 +41,95 @@ class Sample:
 
 
 class Lattice:
-    """Pieces that may come next, and how likely, for every word ending met so far.
+    """Pieces that may come next, and how likely, at every place in a set of words.
 
-    Pieces do not cross spaces, so a state is the rest of a word. The edges of state ``s`` are
-    stored with the keys ``s`` + cumulative probability; one search finds the next piece for
-    many words at once.
+    Pieces do not cross spaces, so equal words share their part of the lattice. A state is a place
+    in one of the words; 0 stands behind the last character. The edges of state ``s`` begin at
+    ``first[s]``, the likeliest first, and ``up_to`` sums their probabilities.
     """
 
     def __init__(self, model_file: str):
         import sentencepiece
 
         vocabulary = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        self.pieces: dict[str, tuple[int, float]] = {}
+        size, pieces = vocabulary.get_piece_size(), {}
         self.shown: list[bytes] = []
-        for i in range(vocabulary.get_piece_size()):
+        for i in range(size):
             piece = vocabulary.id_to_piece(i)
             special = vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i)
-            is_byte = vocabulary.is_byte(i)
-            self.shown.append(b"" if special else bytes([int(piece[3:5], 16)]) if is_byte
-                              else piece.replace(SPACE, " ").encode())
+            byte = int(piece[3:5], 16) if vocabulary.is_byte(i) else None
+            self.shown.append(b"" if special else piece.replace(SPACE, " ").encode() if byte is None else bytes([byte]))
             if not special and SPACE not in piece[1:]:
-                rank = vocabulary.get_piece_size() if is_byte else i
-                self.pieces[chr(BYTE + int(piece[3:5], 16)) if is_byte else piece] = i, -math.log(rank + 1)
-        self.longest = max(map(len, self.pieces))
-        self.clear()
-
-    def clear(self) -> None:
-        self.states, self.weights, self.size = {"": 0}, [0.0], 0
-        self.keys, self.log_q = np.zeros(1 << 16), np.zeros(1 << 16)
-        self.ids, self.next = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
-        self.new: list[tuple[float, float, int, int]] = []
-
-    def word(self, word: str) -> int:
-        """The state of a whole word; its endings are added from the last character on."""
-        states = self.states
-        for at in range(len(word) - 1, -1, -1):
-            if word[at:] not in states:
-                self._add(word[at:])
-        return states[word]
-
-    def _add(self, rest: str) -> None:
-        edges, weights, states, pieces = [], self.weights, self.states, self.pieces
-        if rest[0] not in pieces:
-            first, *more = rest[0].encode()
-            tail = rest[1:]
-            for byte in reversed(more):
-                tail = chr(BYTE + byte) + tail
-                if tail not in states:
-                    self._add(tail)
-            edges.append((*pieces[chr(BYTE + first)], states[tail]))
-        for size in range(1, min(self.longest, len(rest)) + 1):
-            piece = pieces.get(rest[:size])
-            if piece:
-                edges.append((*piece, states[rest[size:]]))
-        scores = [weight + weights[state] for _, weight, state in edges]
-        top = max(scores)
-        total = top + math.log(sum([math.exp(score - top) for score in scores]))
-        number, reached = len(weights), 0.0
-        states[rest] = number
-        weights.append(total)
-        for (piece_id, _, state), score in zip(edges, scores):
-            reached += math.exp(score - total)
-            self.new.append((number + min(reached, 1.0), score - total, piece_id, state))
-        self.new[-1] = (number + 1.0, *self.new[-1][1:])
-
-    def settle(self) -> None:
-        """Make the edges added since the last call searchable."""
-        if self.new:
-            end = self.size + len(self.new)
-            for name, column in zip(("keys", "log_q", "ids", "next"), zip(*self.new)):
-                held = getattr(self, name)
-                if end > len(held):
-                    held = np.concatenate([held, np.zeros(max(end, len(held)), held.dtype)])
-                    setattr(self, name, held)
-                held[self.size:end] = column
-            self.size, self.new = end, []
+                pieces[piece if byte is None else chr(BYTE + byte)] = i, -math.log((i if byte is None else size) + 1)
+        self.letters = {piece for piece in pieces if len(piece) == 1}
+        self.longest = max(map(len, pieces))
+        hashes = np.array([self._hash(piece) for piece in pieces], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.piece_ids, self.weights = (np.array([v[i] for v in pieces.values()])[order] for i in (0, 1))
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.hashes >> np.uint64(44)] = True
+
+    @staticmethod
+    def _hash(piece: str) -> int:
+        value = 0
+        for char in piece:
+            value = (value + ord(char) + 1) * FACTOR % (1 << 64)
+        return value
+
+    def place(self, words: list[str]) -> dict[str, int]:
+        """Build the lattice of ``words`` and return the state at which each begins."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(lengths)
+        chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+        left = np.repeat(ends, lengths) - np.arange(len(chars))
+        hashes, at, parts = np.zeros(len(chars), np.uint64), np.arange(len(chars)), []
+        for size in range(1, self.longest + 1):
+            inside = left[at] >= size
+            at, hashes = at[inside], hashes[inside]
+            if not len(at):
+                break
+            hashes = (hashes + chars[at + (size - 1)] + np.uint64(1)) * np.uint64(FACTOR)
+            likely = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
+            found = np.searchsorted(self.hashes, hashes[likely]).clip(max=len(self.hashes) - 1)
+            hit = self.hashes[found] == hashes[likely]
+            parts.append((at[likely[hit]], np.full(int(hit.sum()), size), found[hit]))
+        start, size, piece = (np.concatenate(column) for column in zip(*parts))
+        # backwards from the word ends: the log of the summed probability of what follows each place
+        order = np.lexsort((start, left[start]))
+        start, size, piece = start[order], size[order], piece[order]
+        total, scores = np.zeros(len(chars) + 1), self.weights[piece]
+        heads = np.flatnonzero(np.diff(start, prepend=-1))
+        rounds = np.searchsorted(left[start], np.arange(1, int(left.max(initial=0)) + 2))
+        head_rounds = np.searchsorted(heads, rounds)
+        closing = left[start] == size
+        for first, last, h0, h1 in zip(rounds[:-1], rounds[1:], head_rounds[:-1], head_rounds[1:]):
+            follow = np.where(closing[first:last], 0.0, total[np.minimum(start[first:last] + size[first:last], len(chars))])
+            scores[first:last] += follow
+            total[start[heads[h0:h1]]] = np.logaddexp.reduceat(scores[first:last], heads[h0:h1] - first)
+        log_q = scores - total[start]
+        order = np.lexsort((-log_q, start))
+        start = start[order]
+        self.log_q, self.ids = log_q[order], self.piece_ids[piece[order]]
+        self.next = np.where(closing[order], 0, start + size[order] + 1).astype(np.int32)
+        heads = np.flatnonzero(np.diff(start, prepend=-1))
+        self.first = np.zeros(len(chars) + 2, np.int32)
+        self.first[1:] = np.searchsorted(start, np.arange(len(chars) + 1))
+        reached = np.cumsum(np.exp(self.log_q))
+        self.up_to = reached - np.repeat(np.concatenate([[0.0], reached[heads[1:] - 1]]), np.diff(np.append(heads, len(start))))
+        self.up_to[np.append(heads[1:], len(start)) - 1] = 1.0
+        self.start = start
+        return dict(zip(words, (ends - lengths + 1).tolist()))
 
     def walk(self, words: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """One random edge after the other for every word, in text order."""
-        keys, at, live, found, places = self.keys[:self.size], words, np.arange(len(words)), [], []
+        at, live, found, places = words, np.arange(len(words)), [], []
         while len(live):
-            edge = np.searchsorted(keys, at + rng.random(len(at)), side="right")
+            edge, drawn = self.first[at], rng.random(len(at))
+            later = np.flatnonzero(drawn >= self.up_to[edge])
+            while len(later):
+                edge[later] += 1
+                later = later[drawn[later] >= self.up_to[edge[later]]]
             found.append(edge)
             places.append(live)
             at = self.next[edge]
@@ -131,8 +140,7 @@ class Lattice:
         return np.concatenate(found)[np.argsort(np.concatenate(places), kind="stable")]
 
     def edges_of(self, state: int) -> range:
-        keys = self.keys[:self.size]
-        return range(*np.searchsorted(keys, [state, state + 1], side="right"))
+        return range(int(self.first[state]), int(self.first[state + 1]))
 
     def sample(self, words: np.ndarray, k: int, seed: int) -> list[Sample]:
         """The ``k`` segmentations with the largest perturbed log-probabilities, best first; fewer if
@@ -183,25 +191,28 @@ class Lattice:
         return found
 
     def _state_of(self, edge: int) -> int:
-        return int(math.ceil(self.keys[edge])) - 1
+        return int(self.start[edge]) + 1
+
+    def _units(self, text: str) -> list[str]:
+        """Space-led words. No piece holds a line end with other text, so words end there too.
+        Characters outside the vocabulary are written in bytes, and so is the mark for a space."""
+        strange = set(text) - self.letters - {" ", "\n"} | {SPACE} & set(text)
+        if strange:
+            text = text.translate({ord(c): "".join(chr(BYTE + byte) for byte in c.encode()) for c in strange})
+        end = chr(BYTE + 10)
+        text = text.replace("\n", " " + end)
+        return [unit if unit[:1] == end else SPACE + unit for unit in text.split(" ")] if text else []
 
     def encode(self, texts: list[str], k: int, seeds: list[int]) -> list[list[Sample]]:
-        if len(self.weights) > MAX_STATES:
-            self.clear()
-        states, add = self.states, self.word
-        words = []
-        for text in texts:
-            if SPACE in text:  # the mark itself is written in bytes, so that it is not read as a space
-                text = text.replace(SPACE, "".join(chr(BYTE + byte) for byte in SPACE.encode()))
-            # no piece holds a line end with other text, so words end there too
-            units = [unit if unit[:1] == "\n" else SPACE + unit for unit in text.replace("\n", " \n").split(" ")] if text else []
-            words.append(np.array([states[u] if u in states else add(u) for u in units], np.int64))
-        self.settle()
-        return [self.sample(own, k, seed) for own, seed in zip(words, seeds)]
+        """``k`` distinct samples of each text; the texts share one lattice."""
+        split = [self._units(text) for text in texts]
+        states = self.place(list(dict.fromkeys(unit for units in split for unit in units)) or [SPACE])
+        return [self.sample(np.fromiter(map(states.__getitem__, units), np.int64, len(units)), k, seed)
+                for units, seed in zip(split, seeds)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation; the space before its first word is not part of it."""
-        return b"".join([self.shown[i] for i in ids]).decode()[1:]
+        return b"".join(map(self.shown.__getitem__, ids.tolist())).decode()[1:]
 
 
 _loaded: dict[str, Lattice] = {}
@@ -226,8 +237,8 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: in
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = worker_lattice(model_file)
         for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                part = batch.slice(start, 200)
+            for start in range(0, batch.num_rows, GROUP_ROWS):
+                part = batch.slice(start, GROUP_ROWS)
                 keys, texts = part["doc_id"].to_pylist(), [text or "" for text in part["text"].to_pylist()]
                 seeds = [xxhash.xxh3_64_intdigest(f"{seed}/{key}") for key in keys]
                 rows = [(key, rank, s.ids.astype("<u2").tobytes(), len(s.ids), s.log_probability, s.inclusion,
