@@ -2,7 +2,7 @@
 
 Linked documents share most of their shingles, so they share one of the first few in any fixed
 order. Rare shingles come first in that order and are looked up one by one. Documents that mostly
-consist of frequent shingles are looked up by combinations instead: the frequent shingles are cut
+consist of frequent shingles are looked up by combinations among themselves: their shingles are cut
 into more slices than two linked documents can have differences, so at least one slice agrees as a
 whole. Candidates are then compared shingle by shingle.
 
@@ -13,6 +13,7 @@ large groups of near copies cost a few comparisons per document and no link is l
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 from collections.abc import Iterator
@@ -21,14 +22,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import run_folder, stored
 
 #: A shingle is frequent when this many documents have it among their first ones by hash; at most
 #: MAX_FREQUENT of them, the most frequent, are sent to the tasks. Neither changes the result.
-FREQUENT, MAX_FREQUENT = 12, 1 << 20
+FREQUENT, MAX_FREQUENT = 4, 1 << 21
 #: Leaders that a member of a bucket may be compared with first.
 LEADERS = 4
 #: Bits of the parity map that rules out most unrelated pairs.
@@ -100,37 +101,40 @@ def is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def combinations(frequent: np.ndarray, n: int, percent: int) -> list[int]:
-    """Signatures of the slices of a set's frequent shingles.
+def combinations(shingles: np.ndarray, percent: int) -> list[int]:
+    """Signatures of the slices of a set of shingles.
 
     Linked sets differ in size by the factor ``100 / percent`` at most, so they share a size class
     or are in neighbouring ones; every set is cut for its own class and for the next.
     """
     ratio = 100 / percent
-    own, found = int(math.log(n) / math.log(ratio)), []
+    own, found = int(math.log(len(shingles)) / math.log(ratio)), []
     for size_class in (own, own + 1):
         most = ratio ** (size_class + 2)
         slices = int(most * (ratio - 1)) + 2
-        part = (frequent.view(np.uint64) >> np.uint64(11)) % np.uint64(slices)
+        part = (shingles.view(np.uint64) >> np.uint64(11)) % np.uint64(slices)
         order = np.argsort(part, kind="stable")
         cut = np.searchsorted(part[order], np.arange(1, slices, dtype=np.uint64))
-        for number, members in enumerate(np.split(frequent[order], cut)):
+        for number, members in enumerate(np.split(shingles[order], cut)):
             found.append(xxhash.xxh3_64_intdigest(members.tobytes() + b"%d/%d" % (size_class, number)) - (1 << 63))
     return found
 
 
 def signatures(sets: DataFrame, docs: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
-    """``sig``, ``key`` and ``n``: linked sets have at least one ``sig`` in common."""
+    """``sig``, ``key``, ``n`` and ``pairs``: linked sets have a ``sig`` in common for which at least one of
+    them has ``pairs``. Single shingles of mostly frequent sets lack it: two such sets meet by their
+    combinations."""
     spark = sets.sparkSession
     counted = sets.select(F.explode("low").alias("shingle")).groupBy("shingle").count().where(F.col("count") >= FREQUENT)
     common = counted.orderBy(F.desc("count"), "shingle").limit(MAX_FREQUENT).select("shingle").toPandas()["shingle"]
     frequent = spark.sparkContext.broadcast(np.sort(common.to_numpy(np.int64)))
-    schema = pa.schema([("sig", pa.int64()), ("key", pa.binary()), ("n", pa.int64()), ("doc_id", pa.int64())])
+    schema = pa.schema([("sig", pa.int64()), ("key", pa.binary()), ("n", pa.int64()), ("doc_id", pa.int64()),
+                        ("pairs", pa.bool_())])
 
     def rows(found: list[tuple]) -> pa.RecordBatch:
         lengths = [len(sigs) for sigs, *_ in found]
         at = np.repeat(np.arange(len(found)), lengths)
-        columns = [pa.array([f[i] for f in found], schema[i].type).take(pa.array(at)) for i in (1, 2, 3)]
+        columns = [pa.array([f[i] for f in found], schema[i].type).take(pa.array(at)) for i in (1, 2, 3, 4)]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate([s for s, *_ in found]), pa.int64()), *columns], schema=schema)
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +146,9 @@ def signatures(sets: DataFrame, docs: DataFrame, folder: str, width: int, percen
                 low = low.values.to_numpy()
                 rare, need = low[~is_in(low, frequent.value)], first_needed(n, percent)
                 if len(rare) >= need:
-                    found.append((rare[:need], key, n, None))
+                    found.append((rare[:need], key, n, None, True))
                 else:
-                    heavy.append((np.zeros(1, np.int64), None, n, doc_id))
+                    heavy.append((np.zeros(1, np.int64), None, n, doc_id, True))
             for start in range(0, len(found), 500):
                 yield rows(found[start:start + 500])
             if heavy:
@@ -158,11 +162,12 @@ def signatures(sets: DataFrame, docs: DataFrame, folder: str, width: int, percen
                     shingles = shingle_hashes(text, width)
                     n, often = len(shingles), is_in(shingles, frequent.value)
                     rare = shingles[~often][:first_needed(n, percent)]
-                    sigs = np.concatenate([rare, np.array(combinations(shingles[often], n, percent), np.int64)])
-                    found.append((sigs, set_key(shingles), n, None))
+                    key = set_key(shingles)
+                    found.append((rare, key, n, None, False))
+                    found.append((np.array(combinations(shingles, percent), np.int64), key, n, None, True))
                 yield rows(found)
 
-    names = "sig long, key binary, n long, doc_id long"
+    names = "sig long, key binary, n long, doc_id long, pairs boolean"
     one_each = sets.where("n > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     firsts = sets.join(stored(one_each, folder, "firsts"), ["key", "doc_id"]).select("key", "n", "low", "doc_id")
     singles = stored(firsts.mapInArrow(single, names), folder, "singles")
@@ -172,6 +177,13 @@ def signatures(sets: DataFrame, docs: DataFrame, folder: str, width: int, percen
     return singles.where("key is not null").drop("doc_id").unionByName(texts.mapInArrow(combined, names).drop("doc_id"))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now; it does so once the driver has
+    collected the plans that used them."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def connected(links: DataFrame, folder: str, name: str) -> DataFrame:
     """``key`` and ``group``, the smallest key reachable over the links ``a``, ``b``."""
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
@@ -243,17 +255,20 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Data
     bucket = Window.partitionBy("sig")
     turn = F.xxhash64("key", F.pmod("sig", F.lit(LEADERS)))
     shared = (sigs.withColumn("_least", F.min("key").over(bucket)).withColumn("_most", F.max("key").over(bucket))
-              .where("_least <> _most").withColumn("leader", F.first("key").over(bucket.orderBy(turn))))
-    shared = stored(shared.select("sig", "key", "n", "leader"), folder, "shared")
+              .withColumn("_pairs", F.max("pairs").over(bucket)).where("_least <> _most and _pairs").withColumn("leader", F.first("key").over(bucket.orderBy(turn))))
+    shared = stored(shared.select("sig", "key", "n", "leader", "pairs"), folder, "shared")
+    release_shuffles(docs.sparkSession)
     first = shared.where("key <> leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
     links = linked(first.distinct(), sets, docs, folder, "first", width, percent)
     groups = connected(links, folder, "early")
+    release_shuffles(docs.sparkSession)
 
-    placed = shared.join(groups, "key", "left").select("sig", "key", "n", F.coalesce("group", "key").alias("group"))
+    placed = shared.join(groups, "key", "left").select(
+        "sig", "key", "n", "pairs", F.coalesce("group", "key").alias("group"))
     placed = stored(placed, folder, "placed")
-    heads = placed.groupBy("sig", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    heads = placed.groupBy("sig", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("pairs").alias("pairs"))
     x, y = heads.alias("x"), heads.alias("y")
-    near = F.expr(f"100 * x.high >= {percent} * y.low and 100 * y.high >= {percent} * x.low")
+    near = F.expr(f"100 * x.high >= {percent} * y.low and 100 * y.high >= {percent} * x.low and (x.pairs or y.pairs)")
     apart = x.join(y, (F.col("x.sig") == F.col("y.sig")) & (F.col("x.group") < F.col("y.group")) & near).select(
         F.col("x.sig").alias("sig"), F.col("x.group").alias("group"), F.col("y.group").alias("other"))
     left = apart.join(placed, ["sig", "group"]).select("sig", "other", F.col("key").alias("a"), F.col("n").alias("a_n"))
@@ -261,6 +276,7 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Data
     rest = left.join(right, ["sig", "other"]).where(f"100 * a_n >= {percent} * b_n and 100 * b_n >= {percent} * a_n")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     rest = stored(rest.join(first.distinct(), ["a", "b"], "left_anti"), folder, "rest")
+    release_shuffles(docs.sparkSession)
     late = linked(rest, sets, docs, folder, "late", width, percent)
     groups = connected(links.unionByName(late), folder, "final")
 
