@@ -123,7 +123,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     hashed = keyed.select("_key", "_copy", F.explode(kept_hashes(F.col("text"), short)).alias("hash"))
     met = hashed.join(prints, "hash").groupBy("_key").agg(
         F.min("_copy").alias("_copy"), F.collect_set(F.struct("hash", "item", "at")).alias("met"))
-    texts = keyed.join(stored(met, folder, "met"), ["_key", "_copy"]).dropDuplicates(["_key"])
+    # a merge join at every size: the met texts grow with the documents
+    texts = keyed.join(stored(met, folder, "met").hint("merge"), ["_key", "_copy"]).dropDuplicates(["_key"])
     texts = texts.select("_key", let(words_of(F.col("text")), lambda words: F.struct(
         words.alias("words"), alignments(words, F.col("met"), sorted({GRAM, *short})).alias("pairs"))).alias("t"))
     placed = texts.select("_key", "t.words", F.explode("t.pairs").alias("pair"))
