@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.llm import (combination_join, lattice_sampling, page_blocks, rule_forest, secret_ledger,
+from kestrel.llm import (combination_join, lattice_sampling, page_blocks, rule_forest, secret_ledger, suffix_groups,
                          token_counts, warc_bundles, wavelet_shards, winnowing)
 from kestrel.sources.tables import read_table
 
@@ -34,6 +34,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                                           read_table(spark, data_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the 50-byte strings of earlier ones."""
+    return suffix_groups.removal_report(read_table(spark, data_dir, "documents"))
+
+
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with at least 90 % of their three-word shingles in common."""
     return combination_join.near_copy_groups(read_table(spark, data_dir, "documents"))

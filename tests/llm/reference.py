@@ -63,3 +63,17 @@ def near_copies(rows, width=3, percent=90):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if v == high else v for k, v in group.items()}
     return {doc_id: (len(sets[doc_id]), group[doc_id]) for doc_id in sets}
+
+
+def without_repeats(rows, width=50):
+    """``{doc_id: (n_bytes, n_removed, n_spans, kept_sha256)}`` from a table of all strings."""
+    texts = {doc_id: (text or "").encode() for doc_id, text in rows}
+    first, found = {}, {}
+    for doc_id in sorted(texts):
+        text, gone = texts[doc_id], set()
+        for i in range(len(text) - width + 1):
+            if first.setdefault(text[i:i + width], doc_id) < doc_id:
+                gone.update(range(i, i + width))
+        kept = bytes(b for i, b in enumerate(text) if i not in gone)
+        found[doc_id] = len(text), len(gone), sum(i - 1 not in gone for i in gone), hashlib.sha256(kept).hexdigest()
+    return found
