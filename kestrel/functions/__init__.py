@@ -6,7 +6,7 @@ never move rows through Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unicode White_Space characters; a token is a maximal run of anything else.
@@ -21,6 +21,9 @@ EDGE_SPACE_PATTERN = f"^[{EDGE_SPACE_CLASS}]+|[{EDGE_SPACE_CLASS}]+\\z"
 # An optional minus sign followed only by digits, with nothing around it.
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
+# Stands behind a JSON text while it is parsed, to tell whether the parser read all of it.
+JSON_END = "end of text"
+
 # Time-of-day bins: (marker, two-character hours, label).
 TIME_BINS = [
     ("A", ("00", "12", "01", "02", "03"), "MidNight_12AM_3AM"),
@@ -114,3 +117,16 @@ def minute(time_text: str | Column) -> Column:
     t = col(time_text)
     valid = time_bin(t).isNotNull() & F.substring(t, 3, 2).rlike(r"^[0-5][0-9]\z")
     return F.when(valid, F.substring(t, 3, 2).try_cast("int"))
+
+
+def with_json(df: DataFrame, text: str, into: str) -> DataFrame:
+    """Adds ``text`` (UTF-8 bytes or a string) as a VARIANT if all of it is one JSON value, else NULL.
+
+    Spark's parser ignores what follows a complete value. The text is therefore parsed as the
+    first of two array elements; other text behind the value hides or displaces the second.
+    """
+    valid = F.try_validate_utf8(F.col(text).cast("string"))
+    parsed = df.withColumn("_parsed", F.try_parse_json(F.concat(F.lit("["), valid, F.lit(f',"{JSON_END}"]'))))
+    whole = ((F.try_variant_get("_parsed", "$[1]", "string") == JSON_END)
+             & F.try_variant_get("_parsed", "$[2]", "variant").isNull())
+    return parsed.withColumn(into, F.when(whole, F.try_variant_get("_parsed", "$[0]", "variant"))).drop("_parsed")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kestrel.functions import with_json
 from kestrel.schemas import ORDER_NAMES, ORDER_SCHEMA
 
 # Expected JSON type of each order field.
@@ -39,8 +40,7 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     value is a JSON object); the next projection checks each field's JSON type. Keeping the two
     steps apart stops the parse from being repeated once per field.
     """
-    doc = F.try_variant_get(F.try_parse_json(F.col(value).cast("string")), "$", _FIELDS_AS_VARIANTS)
-    parsed = df.withColumn("_fields", doc)
+    parsed = with_json(df, value, "_json").withColumn("_fields", F.try_variant_get("_json", "$", _FIELDS_AS_VARIANTS))
     return parsed.select(*df.columns, *[_typed(F.col("_fields")[f.name], f.dataType.simpleString()).alias(f.name)
                                         for f in ORDER_SCHEMA.fields])
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions import with_json
+
 
 def sum_field(records: str | Column, field: str) -> Column:
     """Sum of ``field`` over an array of structs, NULL elements and values skipped; NULL if none."""
@@ -111,16 +113,19 @@ def summarize(maps: DataFrame, key: str, map_col: str) -> DataFrame:
 
 
 def json_keys_and_value(df: DataFrame, id_col: str, json_col: str, path: str) -> DataFrame:
-    """Sorted top-level member names (NULL unless a JSON object) and the text at ``path``."""
-    return df.select(id_col, F.array_sort(F.json_object_keys(json_col)).alias("keys"),
-                     F.get_json_object(json_col, path).alias("value"))
+    """Sorted top-level member names (NULL unless a JSON object) and the text at ``path``, which is
+    ``null`` for a JSON null and NULL where there is no such member or the text is not JSON."""
+    docs = with_json(df.select(id_col, json_col), json_col, "_json")
+    is_null = F.schema_of_variant(F.try_variant_get("_json", path, "variant")) == "VOID"
+    text = F.when(is_null, "null").otherwise(F.get_json_object(json_col, path))
+    return docs.select(id_col, F.when(F.col("_json").isNotNull(), F.array_sort(F.json_object_keys(json_col))).alias("keys"),
+                       F.when(F.col("_json").isNotNull(), text).alias("value"))
 
 
 def integer_members(df: DataFrame, id_col: str, json_col: str) -> DataFrame:
     """Top-level members of JSON objects whose value is a JSON integer (not a string, boolean,
     float, null, array or object), one row each."""
-    doc = F.try_parse_json(json_col)
-    objects = df.select(id_col, doc.alias("_doc")).where(F.schema_of_variant("_doc").startswith("OBJECT"))
+    objects = with_json(df.select(id_col, json_col), json_col, "_doc").where(F.schema_of_variant("_doc").startswith("OBJECT"))
     members = objects.select(id_col, F.explode(F.try_variant_get("_doc", "$", "map<string,variant>")))
     return (members.where(F.schema_of_variant("value") == "BIGINT")
             .select(id_col, F.col("key").alias("prop"), F.try_variant_get("value", "$", "bigint").alias("value")))

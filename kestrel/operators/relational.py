@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from kestrel.session import cut_lineage
 
-# Largest distinct set a job may carry as a single value (for products of small dimensions).
-MAX_DIMENSION_VALUES = 10_000
 # Most hot keys broadcast to the rows; beyond it the hot-key marks join by shuffle.
 MAX_BROADCAST_KEYS = 100_000
 
@@ -40,37 +38,18 @@ def band_counts(df: DataFrame, column: str, edges: list[float], labels: list[str
             .agg(F.count(F.lit(1)).alias(count_name)))
 
 
-def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str,
-           max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """Left join to a dimension; the dimension is broadcast when its row count is within
-    ``max_broadcast_rows``, otherwise the planner's shuffle join is used. A miss gives NULL."""
-    small = dim.count() <= max_broadcast_rows
-    right = F.broadcast(dim) if small else dim
-    return df.join(right, df[left_key] == right[right_key], "left")
-
-
-def _bounded_values(df: DataFrame, column: str) -> Column:
-    """The sorted distinct non-NULL values of ``column`` as one array-valued scalar subquery,
-    after checking that there are at most ``MAX_DIMENSION_VALUES`` of them."""
-    distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
-    n = distinct.count()
-    if n > MAX_DIMENSION_VALUES:
-        raise ValueError(f"{column} has {n} distinct values; too many to combine")
-    return distinct.agg(F.array_sort(F.collect_list(column))).scalar()
+def lookup(df: DataFrame, dim: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left join to a dimension; a miss gives NULL. Spark broadcasts the dimension if its bytes allow."""
+    return df.join(dim, df[left_key] == dim[right_key], "left")
 
 
 def combinations(base: DataFrame, base_col: str, others: list[tuple[DataFrame, str]],
                  sep: str = "_") -> DataFrame:
-    """Every combination of ``base_col`` values with the distinct values of small dimensions.
-
-    Each other dimension enters as a bounded array (a scalar subquery evaluated once) that is
-    exploded next to the base rows, so no join operator is involved.
-    """
-    out = base.where(F.col(base_col).isNotNull()).select(base_col).distinct()
-    names = [base_col]
-    for df, col in others:
-        out = out.select(*names, F.explode(_bounded_values(df, col)).alias(col))
-        names.append(col)
+    """Every combination of the distinct non-NULL values of ``base_col`` and of the other columns."""
+    sets = [df.where(F.col(col).isNotNull()).select(col).distinct() for df, col in [(base, base_col), *others]]
+    out, names = sets[0], [base_col, *(col for _, col in others)]
+    for values in sets[1:]:
+        out = out.crossJoin(values)
     return out.select(*names, F.concat_ws(sep, *names).alias("label"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import messages as msg
 from kestrel.schemas import ORDER_NAMES, ORDER_SCHEMA
 from kestrel.session import path_exists
-from kestrel.sources.exports import CSV_OPTIONS
+from kestrel.sources.exports import CSV_OPTIONS, marker_escaped, read_csv
 from kestrel.sources.topic import Topic
 from kestrel.streaming.sinks import latest_epoch, latest_per_key, run_until_caught_up
 
@@ -55,9 +55,8 @@ def run_exporter(spark: SparkSession, topic: Topic, folder: str, starting: str =
     """Valid orders appended as headerless CSV (six fields in export order); returns them read back."""
     orders = msg.valid_orders(topic.read_stream(spark, starting)).select(*ORDER_NAMES)
     out, checkpoint = _paths(folder)
-    run_until_caught_up(orders, out, checkpoint, fmt="csv", options={**CSV_OPTIONS, "header": "false"})
-    return (spark.read.schema(ORDER_SCHEMA).options(**CSV_OPTIONS).option("header", "false")
-            .option("multiLine", "true").csv(out))
+    run_until_caught_up(marker_escaped(orders), out, checkpoint, fmt="csv", options={**CSV_OPTIONS, "header": "false"})
+    return read_csv(spark, out, ORDER_SCHEMA, header=False, multiline=True)
 
 
 MONEY = "decimal(38,6)"
@@ -91,29 +90,29 @@ def run_item_totals(spark: SparkSession, topic: Topic, folder: str, lateness: st
     return current.select("ItemName", "lines", "quantity", "revenue")
 
 
-def hourly_order_state(stream: DataFrame) -> DataFrame:
-    """Per one-hour window and order: lines and revenue. Distinct orders per window are then the
-    number of keys of a window, which keeps the streaming state exact without a distinct
-    aggregate. No watermark is set, so no message is ever dropped as late."""
-    orders = msg.valid_orders(msg.drop_redeliveries(msg.present(stream)))
-    return (orders.groupBy(F.window("timestamp", "1 hour").alias("w"), "OrderNumber")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.sum(line_amount()).alias("revenue"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "OrderNumber", "lines", "revenue"))
+def first_order_times(stream: DataFrame) -> DataFrame:
+    """Per distinct message: its earliest time, order and amount. A redelivery may arrive before the
+    copy stamped earliest, so the hour is known only once all copies are. The state holds a digest
+    of each message. No watermark is set, so no message is ever dropped as late."""
+    digests = [F.coalesce(F.sha2(name, 256), F.lit("")) for name in ("key", "value")]
+    return (msg.valid_orders(stream).groupBy(F.sha2(F.concat(*digests), 256).alias("message"))
+            .agg(F.min("timestamp").alias("timestamp"), F.first("OrderNumber").alias("OrderNumber"),
+                 F.first(line_amount()).alias("revenue")))
 
 
 def run_hourly_windows(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
     out, checkpoint = _paths(folder)
-    run_until_caught_up(hourly_order_state(topic.read_stream(spark, "earliest")), out, checkpoint,
+    run_until_caught_up(first_order_times(topic.read_stream(spark, "earliest")), out, checkpoint,
                         output_mode="update")
-    state = latest_per_key(spark, out, ["window_start", "window_end", "OrderNumber"])
+    state = latest_per_key(spark, out, ["message"])
     if state is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
                                          "orders bigint, lines bigint, revenue double")
-    return state.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("lines").alias("lines"),
+    hours = state.groupBy(F.window("timestamp", "1 hour").alias("hour")).agg(
+        F.count_distinct("OrderNumber").alias("orders"), F.count(F.lit(1)).alias("lines"),
         F.sum("revenue").cast("double").alias("revenue"))
+    return hours.select(F.col("hour.start").alias("window_start"), F.col("hour.end").alias("window_end"),
+                        "orders", "lines", "revenue")
 
 
 def start_offsets(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:

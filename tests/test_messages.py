@@ -80,3 +80,12 @@ def test_first_delivery_wins_and_late_messages_are_found(spark):
     assert kept == {("a", 0, 3), ("b", 0, 2), ("c", 0, 4)}
     late = {(r["partition"], r["offset"]): r["lag_us"] for r in msg.late_messages(df, chunk=2).collect()}
     assert late == {(0, 2): 3_600_000_000, (0, 3): 7_200_000_000}
+
+
+def test_text_after_the_object_and_broken_bytes_are_rejected(spark):
+    # Made-up values: each holds a complete order, then something that makes it invalid.
+    values = [GOOD, f" {GOOD}\n", f"{GOOD} trailing", f"{GOOD}]", f"{GOOD}, 1", f"{GOOD}{GOOD}"]
+    encoded = [value.encode() for value in values] + [GOOD.encode().replace(b"Naan", b"Na\xffn")]
+    rows = [("t", 0, i, b"k", value, None) for i, value in enumerate(encoded)]
+    status = {r["offset"]: r["status"] for r in msg.classify(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
+    assert status == {0: "valid", 1: "valid"} | {i: "rejected" for i in range(2, 7)}

@@ -1,6 +1,7 @@
 """Stream jobs fed in several landing batches, with restarts from the same checkpoint."""
 
 import os
+from datetime import datetime
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -113,3 +114,16 @@ def test_streaming_publish_then_decode_round_trip(spark, sf001, scratch):
     decoded = with_decoded(sent.select("value")).drop("value")
     source = spark.read.parquet(os.path.join(sf001, "order_csv_rows.parquet")).drop("row_no")
     assert spark_rows(decoded) == spark_rows(source)
+
+
+def test_hour_of_the_earliest_copy_in_any_arrival_order(spark, scratch):
+    value = b'{"OrderNumber": 7, "OrderDate": "d", "ItemName": "Naan", "Quantity": 2, "ProductPrice": 3.5, "Totalproducts": 1}'
+    hours = [datetime(2026, 3, 1, 11, 5), datetime(2026, 3, 1, 9, 5)]
+    for name, order in (("late_first", hours), ("early_first", hours[::-1])):
+        folder = os.path.join(scratch, name)
+        topic = Topic("t", path=os.path.join(folder, "topic"), schema=MESSAGE_SCHEMA)
+        for offset, stamped in enumerate(order):
+            row = spark.createDataFrame([("t", 0, offset, b"k", value, stamped)], MESSAGE_SCHEMA)
+            row.write.mode("append").parquet(os.path.join(folder, "topic"))
+            result = consumers.run_hourly_windows(spark, topic, os.path.join(folder, "job"))
+        assert [tuple(r) for r in result.collect()] == [(datetime(2026, 3, 1, 9), datetime(2026, 3, 1, 10), 1, 1, 7.0)]
