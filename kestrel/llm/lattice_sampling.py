@@ -67,8 +67,12 @@ class Lattice:
         order = np.argsort(hashes)
         self.hashes = hashes[order]
         self.piece_ids, self.weights = (np.array([v[i] for v in pieces.values()])[order] for i in (0, 1))
+        # the pieces whose hashes begin with the same 20 bits stand together, few at a time
+        heads = (self.hashes >> np.uint64(44)).astype(np.int64)
         self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.hashes >> np.uint64(44)] = True
+        self.maybe[heads] = True
+        self.nearby = np.searchsorted(heads, np.arange(1 << 20)).astype(np.int32)
+        self.most_nearby = int(np.bincount(heads).max())
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -91,24 +95,30 @@ class Lattice:
                 break
             hashes = (hashes + chars[at + (size - 1)] + np.uint64(1)) * np.uint64(FACTOR)
             likely = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
-            found = np.searchsorted(self.hashes, hashes[likely]).clip(max=len(self.hashes) - 1)
-            hit = self.hashes[found] == hashes[likely]
+            wanted = hashes[likely]
+            found = self.nearby[wanted >> np.uint64(44)]
+            for _ in range(self.most_nearby - 1):
+                found += (self.hashes[found] < wanted) & (found < len(self.hashes) - 1)
+            hit = self.hashes[found] == wanted
             parts.append((at[likely[hit]], np.full(int(hit.sum()), size), found[hit]))
         start, size, piece = (np.concatenate(column) for column in zip(*parts))
         # backwards from the word ends: the log of the summed probability of what follows each place
-        order = np.lexsort((start, left[start]))
+        order = np.argsort((left[start] * len(chars) + start) * (self.longest + 1) + size)
         start, size, piece = start[order], size[order], piece[order]
         total, scores = np.zeros(len(chars) + 1), self.weights[piece]
         heads = np.flatnonzero(np.diff(start, prepend=-1))
-        rounds = np.searchsorted(left[start], np.arange(1, int(left.max(initial=0)) + 2))
+        behind = left[start]
+        rounds = np.searchsorted(behind, np.arange(1, int(left.max(initial=0)) + 2))
         head_rounds = np.searchsorted(heads, rounds)
-        closing = left[start] == size
+        closing = behind == size
         for first, last, h0, h1 in zip(rounds[:-1], rounds[1:], head_rounds[:-1], head_rounds[1:]):
             follow = np.where(closing[first:last], 0.0, total[np.minimum(start[first:last] + size[first:last], len(chars))])
             scores[first:last] += follow
             total[start[heads[h0:h1]]] = np.logaddexp.reduceat(scores[first:last], heads[h0:h1] - first)
         log_q = scores - total[start]
-        order = np.lexsort((-log_q, start))
+        # one number per edge sorts far faster than two columns; thousandths suffice for the likelihood
+        unlikely = np.minimum(-1000 * log_q, 65535).astype(np.int64).clip(0)
+        order = np.argsort(((start << 16) + unlikely) * (self.longest + 1) + size)
         start = start[order]
         self.log_q, self.ids = log_q[order], self.piece_ids[piece[order]]
         self.next = np.where(closing[order], 0, start + size[order] + 1).astype(np.int32)
