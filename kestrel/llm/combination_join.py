@@ -105,9 +105,10 @@ def combinations(shingles: np.ndarray, percent: int) -> list[int]:
     """Signatures of the slices of a set of shingles.
 
     Linked sets differ in size by the factor ``100 / percent`` at most, so they share a size class
-    or are in neighbouring ones; every set is cut for its own class and for the next.
+    or are in neighbouring ones; every set is cut for its own class and for the next. Empty slices
+    count only where every other slice might hold a difference.
     """
-    ratio = 100 / percent
+    ratio, differences = 100 / percent, len(shingles) * (100 - percent) // percent
     own, found = int(math.log(len(shingles)) / math.log(ratio)), []
     for size_class in (own, own + 1):
         most = ratio ** (size_class + 2)
@@ -115,7 +116,11 @@ def combinations(shingles: np.ndarray, percent: int) -> list[int]:
         part = (shingles.view(np.uint64) >> np.uint64(11)) % np.uint64(slices)
         order = np.argsort(part, kind="stable")
         cut = np.searchsorted(part[order], np.arange(1, slices, dtype=np.uint64))
-        for number, members in enumerate(np.split(shingles[order], cut)):
+        members_of = np.split(shingles[order], cut)
+        with_empty = sum(map(bool, map(len, members_of))) <= differences
+        for number, members in enumerate(members_of):
+            if not len(members) and not with_empty:
+                continue
             found.append(xxhash.xxh3_64_intdigest(members.tobytes() + b"%d/%d" % (size_class, number)) - (1 << 63))
     return found
 
