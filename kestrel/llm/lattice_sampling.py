@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -81,7 +83,7 @@ class Lattice:
             value = (value + ord(char) + 1) * FACTOR % (1 << 64)
         return value
 
-    def place(self, words: list[str]) -> dict[str, int]:
+    def place(self, words: list[str]) -> np.ndarray:
         """Build the lattice of ``words`` and return the state at which each begins."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(lengths)
@@ -100,7 +102,7 @@ class Lattice:
             for _ in range(self.most_nearby - 1):
                 found += (self.hashes[found] < wanted) & (found < len(self.hashes) - 1)
             hit = self.hashes[found] == wanted
-            parts.append((at[likely[hit]], np.full(int(hit.sum()), size), found[hit]))
+            parts.append((at[likely[hit]], np.full(int(hit.sum()), size, np.int16), found[hit]))
         start, size, piece = (np.concatenate(column) for column in zip(*parts))
         # backwards from the word ends: the log of the summed probability of what follows each place
         order = np.argsort((left[start] * len(chars) + start) * (self.longest + 1) + size)
@@ -129,7 +131,7 @@ class Lattice:
         self.up_to = reached - np.repeat(np.concatenate([[0.0], reached[heads[1:] - 1]]), np.diff(np.append(heads, len(start))))
         self.up_to[np.append(heads[1:], len(start)) - 1] = 1.0
         self.start = start
-        return dict(zip(words, (ends - lengths + 1).tolist()))
+        return ends - lengths + 1
 
     def walk(self, words: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """One random edge after the other for every word, in text order."""
@@ -172,8 +174,9 @@ class Lattice:
                 other = [edge for edge in self.edges_of(state) if edge not in ruled_out]
                 chances = np.exp(self.log_q[other])
                 edge = other[int(np.searchsorted(np.cumsum(chances), rng.random() * chances.sum()).clip(0, len(other) - 1))]
-                inner = self.walk(np.array([s for s in (int(self.next[edge]),) if s]), rng)
-                path = np.concatenate([before, [edge], inner, self.walk(behind, rng)]).astype(np.int64)
+                inside = int(self.next[edge])
+                onward = self.walk(np.append(inside, behind) if inside else behind, rng)
+                path = np.concatenate([before, [edge], onward])
             else:
                 path = self.walk(behind, rng)
             steps = self.log_q[path]
@@ -189,7 +192,8 @@ class Lattice:
             want = k + 1 - len(found)
             if len(path) > start:
                 ends = np.cumsum(self.next[path] == 0)
-                for i in np.argsort(-np.nan_to_num(bounds, nan=-np.inf))[:want].tolist():
+                highest = np.argpartition(-np.fmax(bounds, -np.inf), min(want, len(bounds)) - 1)[:want]
+                for i in highest.tolist():
                     if not np.isfinite(bounds[i]):
                         continue
                     at = start + i
@@ -215,10 +219,10 @@ class Lattice:
 
     def encode(self, texts: list[str], k: int, seeds: list[int]) -> list[list[Sample]]:
         """``k`` distinct samples of each text; the texts share one lattice."""
-        split = [self._units(text) for text in texts]
-        states = self.place(list(dict.fromkeys(unit for units in split for unit in units)) or [SPACE])
-        return [self.sample(np.fromiter(map(states.__getitem__, units), np.int64, len(units)), k, seed)
-                for units, seed in zip(split, seeds)]
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        split = [np.fromiter(map(numbers.__getitem__, units), np.int64, len(units)) for units in map(self._units, texts)]
+        states = self.place(list(numbers) or [SPACE])
+        return [self.sample(states[words], k, seed) for words, seed in zip(split, seeds)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation; the space before its first word is not part of it."""

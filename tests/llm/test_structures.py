@@ -63,7 +63,8 @@ def test_main_text_of_odd_pages(spark):
 
 def test_samples_follow_the_lattice(tokenizers):
     lattice = lattice_sampling.Lattice(f"{tokenizers}/piece_bpe_32k.model")
-    states = lattice.place(["▁then", "▁it"])
+    words = ["▁then", "▁it"]
+    states = dict(zip(words, lattice.place(words).tolist()))
 
     def paths(state):
         if not state:
