@@ -30,14 +30,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import strict_int
+from kestrel.session import cut_lineage
 
 KEY = ["hkey", "field"]
 WIDE = "decimal(38,0)"
 INT64_MIN, INT64_MAX = -(2 ** 63), 2 ** 63 - 1
 OUTPUT_SCHEMA = "hkey string, field string, value string, rejected bigint"
 _INTEGER = re.compile(r"-?[0-9]+")
-# Fields needing the exact fold are broadcast to the command scan up to this many keys.
-BROADCAST_KEYS = 100_000
 
 
 def parse_int64(text: str | None) -> int | None:
@@ -171,16 +170,13 @@ def fold_summaries(summaries: DataFrame) -> DataFrame:
 
 def exact_fold(ops: DataFrame, fields: DataFrame) -> DataFrame:
     """Sequential fold of the commands of ``fields`` (a small set of (hkey, field) keys)."""
-    n = fields.count()
-    right = F.broadcast(fields) if n <= BROADCAST_KEYS else fields
-    picked = ops.join(right, KEY, "left_semi").select("seq", *KEY, "op", "value")
+    picked = ops.join(fields, KEY, "left_semi").select("seq", *KEY, "op", "value")
     return picked.groupBy(*KEY).applyInPandas(_fold_group, OUTPUT_SCHEMA)
 
 
-def resolve_overflow(ops: DataFrame, folded: DataFrame, cache: bool = True) -> DataFrame:
+def resolve_overflow(ops: DataFrame, folded: DataFrame) -> DataFrame:
     """Replace the results of fields flagged for overflow by their exact sequential fold."""
-    if cache:
-        folded = folded.cache()
+    folded = cut_lineage(folded)
     fast = folded.where(~F.col("_overflow")).select(*KEY, "value", "rejected")
     flagged = folded.where(F.col("_overflow")).select(*KEY)
     if flagged.limit(1).count() == 0:

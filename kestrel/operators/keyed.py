@@ -151,22 +151,23 @@ def rows_to_cells(rows: DataFrame, key: str, layout: list[tuple[str, str, str]],
 
 def cell_versions(log: DataFrame) -> DataFrame:
     """Per cell: how many puts it received, how many distinct values they wrote, and the first
-    and last put's ``seq`` and value, for auditing corrections. One aggregation, so a hot cell
-    merges per task like any other."""
-    puts = log.where(F.col("op") == "put")
-    return puts.groupBy(*CELL_KEY).agg(
-        F.count_distinct("seq").alias("puts"), F.count_distinct("value").alias("distinct_values"),
-        F.min("seq").alias("first_seq"), F.min_by("value", "seq").alias("first_value"),
-        F.max("seq").alias("last_seq"), F.max_by("value", "seq").alias("last_value"))
+    and last put's ``seq`` and value, for auditing corrections. Puts are first summed up per value
+    written, so a hot cell merges per task like any other. ``seq`` identifies a put."""
+    values = log.where(F.col("op") == "put").groupBy(*CELL_KEY, "value").agg(
+        F.count_distinct("seq").alias("_puts"), F.min("seq").alias("_first"), F.max("seq").alias("_last"))
+    return values.groupBy(*CELL_KEY).agg(
+        F.sum("_puts").alias("puts"), F.count("value").alias("distinct_values"),
+        F.min("_first").alias("first_seq"), F.min_by("value", "_first").alias("first_value"),
+        F.max("_last").alias("last_seq"), F.max_by("value", "_last").alias("last_value"))
 
 
-def cell_history(log: DataFrame) -> DataFrame:
+def cell_history(log: DataFrame, chunk: int = 1 << 20) -> DataFrame:
     """Every put of every cell with ``replaced_by``, the ``seq`` of the cell's next put (NULL for
-    the current version). Neighbouring puts are paired per cell; a cell with very many puts is
-    split into ``seq`` chunks like any hot group, and replayed copies count once."""
+    the current version). Neighbouring puts are paired per cell and ``chunk`` of ``seq``, and
+    replayed copies count once."""
     puts = (log.where(F.col("op") == "put").select("seq", *CELL_KEY, "value").dropDuplicates(["seq"])
             .withColumn("_cell", F.struct(*CELL_KEY)))
-    pairs = adjacent_pairs(puts, "_cell", ["seq"], ["seq", "value"], F.floor(F.col("seq") / (1 << 20)))
+    pairs = adjacent_pairs(puts, "_cell", ["seq"], ["seq", "value"], F.floor(F.col("seq") / chunk))
     replaced = pairs.select("_cell", F.col("prev_seq").alias("seq"), F.col("prev_value").alias("value"),
                             F.col("seq").alias("replaced_by"))
     current = (puts.groupBy("_cell").agg(F.max(F.struct("seq", "value")).alias("_last"))

@@ -82,16 +82,23 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
                         F.col("key").cast("string").alias("key"), "_first.timestamp")
 
 
+def digest() -> Column:
+    """A short text that stands for a message's key and value."""
+    parts = [F.coalesce(F.sha2(name, 256), F.lit("")) for name in ("key", "value")]
+    return F.sha2(F.concat(*parts), 256)
+
+
 def drop_redeliveries(messages: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Keep one copy of every (key, value). On a stream the seen pairs live in the state store;
-    with ``lateness`` (for example ``"2 hours"``) a pair is forgotten once the event-time
+    """Keep one copy of every (key, value). On a stream the digests of seen pairs live in the state
+    store; with ``lateness`` (for example ``"2 hours"``) a pair is forgotten once the event-time
     watermark has passed it by that much, which bounds the state but lets a redelivery that
     arrives later than the bound through again. Without it the result is exact."""
+    marked = messages.withColumn("_digest", digest())
     if lateness is None:
-        return messages.dropDuplicates(["key", "value"])
-    timed = messages.withColumn("_event_time", F.col("timestamp").cast("timestamp"))
+        return marked.dropDuplicates(["_digest"]).drop("_digest")
+    timed = marked.withColumn("_event_time", F.col("timestamp").cast("timestamp"))
     return (timed.withWatermark("_event_time", lateness)
-            .dropDuplicatesWithinWatermark(["key", "value"]).drop("_event_time"))
+            .dropDuplicatesWithinWatermark(["_digest"]).drop("_digest", "_event_time"))
 
 
 def late_messages(messages: DataFrame, chunk: int = 1 << 20) -> DataFrame:

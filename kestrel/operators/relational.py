@@ -5,21 +5,18 @@ group does not end up sorted in one task:
 
 * ``nth_per_group`` compares ``row_number`` with a literal, so Spark plans a partial
   ``WindowGroupLimit`` before the shuffle and each map task forwards at most n rows per group.
-* ``adjacent_pairs`` finds the few keys that hold very many rows and cuts only those into
-  chunks that follow the order: neighbours inside a chunk are paired with a window, chunk
-  boundaries through a small window over per-chunk first and last rows.
+* ``adjacent_pairs`` cuts groups into chunks that follow the order: neighbours inside a chunk
+  are paired with a window, chunk boundaries through a window over each chunk's first and last
+  rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kestrel.session import cut_lineage
 
-# Most hot keys broadcast to the rows; beyond it the hot-key marks join by shuffle.
-MAX_BROADCAST_KEYS = 100_000
-
 
 def band(value: str | Column, edges: list[float], labels: list[str]) -> Column:
     """Label of the lower-inclusive band holding ``value``; NULL stays NULL."""
@@ -117,54 +114,30 @@ def nth_per_group(df: DataFrame, key: str, order: list[Column], n: int, select:
     return ranked.where(F.col("_rn") == n).select(*select)
 
 
-def hot_keys(df: DataFrame, key: str, threshold: int) -> DataFrame | None:
-    """Keys holding more than ``threshold`` rows, or None when there are none.
-
-    Counting merges partially in every task, and at most ``rows / threshold`` keys can pass, so
-    the result is small enough to broadcast whenever it exists.
-    """
-    hot = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > threshold).select(key)
-    return hot if hot.limit(1).count() > 0 else None
-
-
-def adjacent_pairs(df: DataFrame, key: str, order: list[str], values: list[str],
-                   chunk_of: Column, hot_threshold: int = 1 << 20) -> DataFrame:
+def adjacent_pairs(df: DataFrame, key: str, order: list[str], values: list[str], chunk_of: Column) -> DataFrame:
     """Every pair of neighbouring rows of each group in ``order`` (NULLs last):
-    ``key``, ``prev_<v>`` and ``<v>`` for each of ``values``.
+    ``key``, ``prev_<v>`` and ``<v>`` for each of ``values``. A NULL key is a group like any other.
 
-    Ordinary groups are paired by one window per group. Groups above ``hot_threshold`` rows are
-    cut by ``chunk_of``, which must never decrease along ``order``: neighbours inside a chunk are
-    paired by a window over that chunk, and each chunk's first row is paired with the previous
-    chunk's last row through a small window over per-chunk end rows.
+    Groups are cut by ``chunk_of``, which must never decrease along ``order``: neighbours inside a
+    chunk are paired by a window over that chunk, and each chunk's first row is paired with the
+    previous chunk's last row through a window over the chunks' end rows.
     """
     sort_key = []
     for c in order:
         sort_key += [F.col(c).isNull(), F.col(c)]
-    hot = hot_keys(df, key, hot_threshold)
-    if hot is None:
-        chunk = F.lit(0)
-        rows = df.select(key, F.struct(*sort_key).alias("_o"), chunk.alias("_chunk"), *[F.col(v) for v in values])
-    else:
-        marks = hot.withColumn("_hot", F.lit(True))
-        marks = F.broadcast(marks) if hot.count() <= MAX_BROADCAST_KEYS else marks
-        flagged = df.join(marks, key, "left")
-        rows = flagged.select(key, F.struct(*sort_key).alias("_o"),
-                              F.when(F.col("_hot"), F.to_json(F.struct(chunk_of.alias("c")))).otherwise(F.lit(""))
-                              .alias("_chunk"),
-                              *[F.col(v) for v in values])
+    rows = df.select(key, F.struct(*sort_key).alias("_o"), chunk_of.alias("_chunk"), *values)
+
+    def with_previous(ordered: DataFrame, window: WindowSpec, place: str) -> DataFrame:
+        return ordered.select("*", *[F.lag(v).over(window).alias(f"prev_{v}") for v in values],
+                              F.row_number().over(window).alias(place))
+
     inner = Window.partitionBy(key, "_chunk").orderBy("_o")
-    within = rows.select(key, *[F.lag(v).over(inner).alias(f"prev_{v}") for v in values],
-                         *values, F.row_number().over(inner).alias("_rn")).where(F.col("_rn") > 1).drop("_rn")
-    if hot is None:
-        return within
-    ends = rows.where(F.col("_chunk") != "").groupBy(key, "_chunk").agg(
-        F.min(F.struct("_o", *values)).alias("_first"), F.max(F.struct("_o", *values)).alias("_last"))
-    across = Window.partitionBy(key).orderBy(F.col("_first._o"))
-    boundary = (ends.select(key, "_first", F.lag("_last").over(across).alias("_prev"))
-                .where(F.col("_prev").isNotNull())
-                .select(key, *[F.col(f"_prev.{v}").alias(f"prev_{v}") for v in values],
-                        *[F.col(f"_first.{v}").alias(v) for v in values]))
-    return within.unionByName(boundary)
+    placed = with_previous(rows.withColumn("_last", F.lead("_o").over(inner).isNull()), inner, "_rn")
+    ends = placed.where("_rn = 1 or _last").select(key, "_o", "_rn", *values)
+    across = with_previous(ends, Window.partitionBy(key).orderBy("_o", "_rn"), "_place")
+    columns = [key, *[f"prev_{v}" for v in values], *values]
+    return placed.where("_rn > 1").select(*columns).unionByName(
+        across.where("_rn = 1 and _place > 1").select(*columns))
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:

@@ -56,10 +56,13 @@ def long_tokens(docs: DataFrame, k: int = 7) -> DataFrame:
 
 
 def character_profile(docs: DataFrame) -> DataFrame:
+    """Letters, decimal digits and capitals per language, counted as what is left without all others."""
+    def total(others: str):
+        left = F.length(F.regexp_replace("text", others, ""))
+        return F.coalesce(F.sum(left), F.lit(0)).cast("long")
+
     return docs.groupBy("lang").agg(
-        F.coalesce(F.sum(F.regexp_count("text", F.lit(r"\p{L}"))), F.lit(0)).cast("long").alias("letters"),
-        F.coalesce(F.sum(F.regexp_count("text", F.lit(r"\p{Nd}"))), F.lit(0)).cast("long").alias("digits"),
-        F.coalesce(F.sum(F.regexp_count("text", F.lit(r"\p{Lu}"))), F.lit(0)).cast("long").alias("capitals"))
+        total(r"\P{L}+").alias("letters"), total(r"\P{Nd}+").alias("digits"), total(r"\P{Lu}+").alias("capitals"))
 
 
 def email_users(docs: DataFrame) -> DataFrame:

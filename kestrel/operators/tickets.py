@@ -100,32 +100,29 @@ def top_codes_per_season(tickets: DataFrame, k: int = 3, ascending: bool = False
     return ranked.select("season", "ViolationCode", F.col("ranks").cast("int").alias("ranks"))
 
 
-def _top_keys_of(counts: DataFrame, key: str, count_col: str, k: int) -> DataFrame:
-    """The k non-NULL keys with the largest summed count, ties to the smaller key."""
+def _counts_of_top_keys(counts: DataFrame, key: str, count_col: str, k: int) -> DataFrame:
+    """The rows of ``counts`` of the k non-NULL keys with the largest summed count, ties to the
+    smaller key. A key's counts (one per code or time bin) travel with its total, so the tickets
+    are scanned once."""
+    others = [c for c in counts.columns if c != key]
     totals = (counts.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.sum(count_col).alias("_total")))
-    return totals.orderBy(F.desc("_total"), F.asc(key)).limit(k).select(key)
+              .agg(F.sum(count_col).alias("_total"), F.collect_list(F.struct(*others)).alias("_counts")))
+    return totals.orderBy(F.desc("_total"), F.asc(key)).limit(k).select(key, F.inline("_counts"))
 
 
 def codes_in_top_issuer_precincts(tickets: DataFrame, k: int = 3) -> DataFrame:
-    """Code frequencies inside the k precincts that issued most tickets.
-
-    One aggregation at (precinct, code) grain feeds both the precinct ranking and the output;
-    the k chosen precincts are a broadcast of at most k rows.
-    """
+    """Code frequencies inside the k precincts that issued most tickets."""
     counts = (tickets.groupBy("IssuerPrecinct", "ViolationCode")
               .agg(F.count(F.lit(1)).alias("cnt")))
-    top = _top_keys_of(counts, "IssuerPrecinct", "cnt", k)
-    return counts.join(F.broadcast(top), "IssuerPrecinct", "left_semi")
+    return _counts_of_top_keys(counts, "IssuerPrecinct", "cnt", k)
 
 
 def peak_bins_for_top_codes(tickets: DataFrame, k: int = 3) -> DataFrame:
     """For the k commonest codes, their time bins ranked by count within each code."""
     counts = (with_time_bin(tickets).groupBy("ViolationCode", "violationbin")
               .agg(F.count(F.lit(1)).alias("ViolationCount")))
-    top = _top_keys_of(counts, "ViolationCode", "ViolationCount", k)
-    binned = (counts.join(F.broadcast(top), "ViolationCode", "left_semi")
-              .where(F.col("violationbin").isNotNull()))
+    top = _counts_of_top_keys(counts, "ViolationCode", "ViolationCount", k)
+    binned = top.where(F.col("violationbin").isNotNull())
     ranked = dense_rank_within(binned, "ViolationCode", "ViolationCount", None)
     return ranked.select("ViolationCode", "violationbin", "ViolationCount",
                          F.col("rank").cast("int").alias("rank"))
@@ -138,24 +135,26 @@ def time_parse(tickets: DataFrame) -> DataFrame:
 
 
 def monthly_summary(tickets: DataFrame) -> DataFrame:
+    """Tickets, states, codes and missing addresses per month, from counts per month, state and code."""
     missing = F.col(STREET_CODES[0]).isNull()
     for c in STREET_CODES[1:]:
         missing = missing | F.col(c).isNull()
-    return (with_month(tickets).groupBy("month")
-            .agg(F.count(F.lit(1)).alias("tickets"),
-                 F.count_distinct("RegistrationState").alias("distinct_states"),
-                 F.count_if(missing).alias("missing_address"),
-                 F.count_distinct("ViolationCode").alias("distinct_codes")))
+    counts = (with_month(tickets).groupBy("month", "RegistrationState", "ViolationCode")
+              .agg(F.count(F.lit(1)).alias("_tickets"), F.count_if(missing).alias("_missing")))
+    return counts.groupBy("month").agg(
+        F.sum("_tickets").alias("tickets"), F.count_distinct("RegistrationState").alias("distinct_states"),
+        F.sum("_missing").alias("missing_address"), F.count_distinct("ViolationCode").alias("distinct_codes"))
 
 
 def repeat_offender_plates(tickets: DataFrame, k: int = 20,
                            placeholder: str = "BLANKPLATE") -> DataFrame:
     """Plates with the most distinct summons numbers; distinct counts merge partially per task,
-    so a heavily repeated plate does not pin its rows to one task."""
+    so a heavily repeated plate does not pin its rows to one task. The few states of a plate are
+    kept as a set, since a second distinct count would copy every row."""
     plates = tickets.where(F.col("PlateID").isNotNull() & (F.col("PlateID") != placeholder))
     counts = plates.groupBy("PlateID").agg(
         F.count_distinct("SummonsNumber").alias("tickets"),
-        F.count_distinct("RegistrationState").alias("states"))
+        F.size(F.collect_set("RegistrationState")).cast("long").alias("states"))
     return counts.orderBy(F.desc("tickets"), F.asc("PlateID")).limit(k)
 
 

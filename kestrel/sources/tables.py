@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -30,17 +29,3 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema: Str
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(table_path(data_dir, name) + "*")
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan yields fewer splits than the cluster has
-    cores, so CPU-heavy per-row work (tokenising, JSON parsing) runs in parallel.
-
-    Large inputs already arrive in at least as many splits as cores and are returned unchanged,
-    so the extra shuffle only ever happens for small, coarsely stored tables. No partition count
-    is fixed: adaptive execution sizes the shuffle from the data, keeping it no wider than needed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(F.col(key))

@@ -24,8 +24,6 @@ from kestrel.streaming.sinks import latest_per_key, run_until_caught_up
 STATE_KEY = ["row_key", "family", "qualifier", "op"]
 HASH_COLUMN_NAMES = HASH_OPS_SCHEMA.fieldNames()
 HASH_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in HASH_OPS_SCHEMA.fields)
-# Most chunk ids a micro-batch may list to prune the command log; beyond it the log is scanned.
-MAX_PRUNED_CHUNKS = 10_000
 
 
 def newest_mutations(log: DataFrame) -> DataFrame:
@@ -49,7 +47,7 @@ def run_hash_counters(ops_stream: DataFrame, folder: str, chunk: int = 1 << 20)
 
     Every micro-batch is appended to a command log partitioned by ``seq`` chunk (one idempotent
     folder per epoch). Only the (field, chunk) pairs the batch touched are re-summarised, from
-    their log chunks alone (the touched chunk ids prune the log scan to those partitions), and only
+    their log chunks alone (a join on the log's partition column finds them), and only
     the touched fields are re-folded from their summaries; results are written per epoch in
     update style and the current table is the newest row per field.
     """
@@ -59,20 +57,17 @@ def run_hash_counters(ops_stream: DataFrame, folder: str, chunk: int = 1 << 20)
     log_schema = f"{HASH_COLUMNS}, epoch bigint, _chunk bigint"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        chunked = hashes.with_chunks(batch, chunk)
-        chunked.write.mode("overwrite").partitionBy("_chunk").parquet(os.path.join(log_dir, f"epoch={epoch_id}"))
-        touched = chunked.select(*hashes.SUMMARY_KEY).distinct()
-        if touched.count() <= hashes.BROADCAST_KEYS:
-            touched = F.broadcast(touched)
-        log = spark.read.schema(log_schema).parquet(log_dir).drop("epoch")
-        chunk_ids = [r[0] for r in chunked.select("_chunk").distinct().limit(MAX_PRUNED_CHUNKS + 1).collect()]
-        scoped = log.where(F.col("_chunk").isin(*chunk_ids)) if len(chunk_ids) <= MAX_PRUNED_CHUNKS else log
-        rows = scoped.join(touched, hashes.SUMMARY_KEY, "left_semi").dropDuplicates(["seq"])
+        (hashes.with_chunks(batch, chunk).write.mode("overwrite").partitionBy("_chunk")
+         .parquet(os.path.join(log_dir, f"epoch={epoch_id}")))
+        logged = spark.read.schema(log_schema).parquet(log_dir)
+        touched = logged.where(F.col("epoch") == epoch_id).select(*hashes.SUMMARY_KEY).distinct()
+        log = logged.drop("epoch")
+        rows = log.join(touched, hashes.SUMMARY_KEY, "left_semi").dropDuplicates(["seq"])
         hashes.chunk_summaries(rows).write.mode("overwrite").parquet(os.path.join(summary_dir, f"epoch={epoch_id}"))
         fields = touched.select(*hashes.KEY).distinct()
         current = latest_per_key(spark, summary_dir, hashes.SUMMARY_KEY).join(fields, hashes.KEY, "left_semi")
         every_command = log.drop("_chunk").dropDuplicates(["seq"])
-        folded = hashes.resolve_overflow(every_command, hashes.fold_summaries(current), cache=False)
+        folded = hashes.resolve_overflow(every_command, hashes.fold_summaries(current))
         folded.write.mode("overwrite").parquet(os.path.join(state_dir, f"epoch={epoch_id}"))
 
     (ops_stream.select(*HASH_COLUMN_NAMES).writeStream.outputMode("update")

@@ -94,8 +94,7 @@ def first_order_times(stream: DataFrame) -> DataFrame:
     """Per distinct message: its earliest time, order and amount. A redelivery may arrive before the
     copy stamped earliest, so the hour is known only once all copies are. The state holds a digest
     of each message. No watermark is set, so no message is ever dropped as late."""
-    digests = [F.coalesce(F.sha2(name, 256), F.lit("")) for name in ("key", "value")]
-    return (msg.valid_orders(stream).groupBy(F.sha2(F.concat(*digests), 256).alias("message"))
+    return (msg.valid_orders(stream).groupBy(msg.digest().alias("message"))
             .agg(F.min("timestamp").alias("timestamp"), F.first("OrderNumber").alias("OrderNumber"),
                  F.first(line_amount()).alias("revenue")))
 

@@ -21,8 +21,9 @@ from kestrel.session import path_exists
 def run_until_caught_up(stream: DataFrame, sink: str, checkpoint: str, output_mode: str = "append",
                         fmt: str = "parquet", options: dict | None = None,
                         query_name: str | None = None) -> None:
-    """Process everything available now, then stop. Re-running resumes from ``checkpoint``."""
-    spark = stream.sparkSession
+    """Process everything available now, then stop. Re-running resumes from ``checkpoint``.
+
+    A stateful query keeps the session's ``spark.sql.shuffle.partitions`` of its first start."""
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
@@ -35,22 +36,7 @@ def run_until_caught_up(stream: DataFrame, sink: str, checkpoint: str, output_mo
             (batch.write.mode("overwrite").format(fmt).options(**(options or {}))
              .save(os.path.join(sink, f"epoch={epoch_id}")))
         writer = writer.foreachBatch(write_epoch)
-    fresh = not path_exists(spark, os.path.join(checkpoint, "offsets"))
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if fresh:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions(spark)))
-    try:
-        query = writer.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    query.awaitTermination()
-
-
-def state_partitions(spark: SparkSession) -> int:
-    """State partitions of a new stateful query: one per core of the cluster. The number is fixed
-    in the checkpoint at the first start (adaptive execution does not resize streams), so it is
-    chosen from the cluster rather than left to the session's batch setting."""
-    return max(1, spark.sparkContext.defaultParallelism)
+    writer.start().awaitTermination()
 
 
 def read_epochs(spark: SparkSession, sink: str, schema=None, fmt: str = "parquet") -> DataFrame | None:

@@ -69,17 +69,23 @@ def test_estimates_stay_within_their_bounds(spark, folder):
         assert any(abs(rank - target) <= slack for rank in ranks)
 
 
-def test_adjacent_pairs_split_hot_groups_like_plain_windows(spark, sf001):
+def test_adjacent_pairs_do_not_depend_on_chunks(spark, sf001):
     from kestrel.operators.relational import adjacent_pairs
     lines = spark.read.parquet(os.path.join(sf001, "lineitem.parquet"))
     chunk = F.struct(F.col("l_linenumber").isNull(), F.col("l_linenumber"))
-    args = (lines, "l_orderkey", ["l_linenumber", "l_partkey", "l_suppkey"], ["l_tax", "l_discount"], chunk)
-    plain = adjacent_pairs(*args)
-    split = adjacent_pairs(*args, hot_threshold=2)
+    by_order = (lines, "l_orderkey", ["l_linenumber", "l_partkey", "l_suppkey"], ["l_tax", "l_discount"])
     orders = spark.read.parquet(os.path.join(sf001, "orders.parquet"))
     day = F.struct(F.col("o_orderdate").isNull(), F.to_date("o_orderdate"))
-    by_customer = (orders, "o_custkey", ["o_orderdate", "o_orderkey"], ["o_totalprice", "o_orderkey"], day)
-    for a, b in ((plain, split), (adjacent_pairs(*by_customer), adjacent_pairs(*by_customer, hot_threshold=3))):
-        got_a = sorted(map(tuple, a.collect()), key=repr)
-        got_b = sorted(map(tuple, b.collect()), key=repr)
-        assert got_a == got_b
+    by_customer = (orders, "o_custkey", ["o_orderdate", "o_orderkey"], ["o_totalprice", "o_orderkey"])
+    for args, cut in ((by_order, chunk), (by_customer, day)):
+        whole = sorted(map(tuple, adjacent_pairs(*args, F.lit(0)).collect()), key=repr)
+        parts = sorted(map(tuple, adjacent_pairs(*args, cut).collect()), key=repr)
+        assert whole == parts
+
+
+def test_adjacent_pairs_of_rows_without_a_key(spark):
+    from kestrel.operators.relational import adjacent_pairs
+    rows = spark.createDataFrame([(None, 1, 5), (None, 2, None), (None, 7, 3), (None, 8, 4), ("a", 1, 9), ("a", None, 8)],
+                                 "k string, at int, v int")
+    found = adjacent_pairs(rows, "k", ["at"], ["v"], F.struct(F.col("at").isNull(), F.floor(F.col("at") / 5))).collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([(None, 5, None), (None, None, 3), (None, 3, 4), ("a", 9, 8)], key=repr)

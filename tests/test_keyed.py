@@ -100,17 +100,9 @@ def test_hash_counters_stream_equals_batch_across_batches_and_restart(spark, sf0
     assert spark_rows(result) == brute_force_counters(ops)
 
 
-def test_cell_history_splits_hot_cells_like_plain_windows(spark, odd):
-    from kestrel.operators import relational
+def test_cell_history_does_not_depend_on_chunks(spark, odd):
     log = spark.read.schema(CELL_LOG_SCHEMA).parquet(os.path.join(odd, "cell_mutations.parquet"))
-    plain = spark_rows(keyed_ops.cell_history(log))
-    original = relational.hot_keys
-    relational.hot_keys = lambda df, key, threshold: original(df, key, 1)
-    try:
-        split = spark_rows(keyed_ops.cell_history(log))
-    finally:
-        relational.hot_keys = original
-    assert plain == split
+    assert spark_rows(keyed_ops.cell_history(log)) == spark_rows(keyed_ops.cell_history(log, chunk=3))
 
 
 def test_hash_counters_stream_any_arrival_order(spark, sf001, scratch):

@@ -42,3 +42,11 @@ CASES = [
 def test_matches_duckdb_statement(spark, sf001, odd, name, job, sql):
     for data_dir in (sf001, odd):
         assert_same(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("job", [plans.codes_in_top_issuer_precincts, plans.peak_bins_for_top_codes,
+                                 plans.ticket_monthly_summary, plans.repeat_offender_plates])
+def test_one_scan_and_no_copied_tickets(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+    assert "Expand" not in plan[plan.rfind("Aggregate"):]
