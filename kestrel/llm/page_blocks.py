@@ -26,6 +26,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no page text.
 HIDDEN = frozenset("head iframe noscript object script style svg template textarea title".split())
+#: Elements that can stand in a head; any other one ends it.
+IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
 RAW = ("script", "style", "textarea", "title", "iframe", "noscript")
 #: Elements that end an open one of the same row when they start.
 CLOSES = {name: frozenset(ends.split()) for name, ends in {
@@ -41,7 +43,8 @@ def leaf_blocks(page: str) -> list[Block]:
     """The text of each block, in page order, and its features. Blank blocks are left out.
 
     Unclosed and stray tags are taken as browsers take them in the common cases: a paragraph ends
-    at the next block element, and an end tag closes what is open inside its element.
+    at the next block element, a head at the first text or element of the body, and an end tag
+    closes what is open inside its element.
     """
     blocks: list[Block] = []
     path: list[tuple[str, tuple[str, ...]]] = []
@@ -56,8 +59,16 @@ def leaf_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def end_head() -> None:
+        nonlocal hidden
+        if path and path[-1][0] == "head":
+            path.pop()
+            hidden -= 1
+
     def add(text: str) -> None:
         nonlocal linked
+        if hidden and text.lstrip()[:1] not in ("", "<"):  # "<" starts a tag that could not be read
+            end_head()
         if not hidden:
             parts.append(text)
             if any(name == "a" for name, _ in path):
@@ -82,6 +93,8 @@ def leaf_blocks(page: str) -> list[Block]:
                     if own == name:
                         break
             continue
+        if name not in IN_HEAD:
+            end_head()
         if name == "br":
             add(" ")
         elif name not in INLINE:

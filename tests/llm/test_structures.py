@@ -61,6 +61,19 @@ def test_main_text_of_odd_pages(spark):
     assert texts[2] == texts[3] == texts[5] == ""
 
 
+def test_head_without_end_tag():
+    def texts(page):
+        return [text for text, _ in page_blocks.leaf_blocks(page)]
+
+    head = "<html><head><meta charset=utf-8><title>T</title><style>s</style><template><p>later</p></template>"
+    for page in ("<body><article><p>Text</p></article></body></html>", "<article><p>Text</p></article>", "<b>Text</b>", "Text",
+                 "</head><body><p>Text</p></body></html>", "<link href=x><body><p>Text</p><template>later</template>"):
+        assert texts(head + page) == ["Text"]
+    text = "The river runs past the old stone bridge and on to the village."
+    page = f"<html><head><title>T</title><body><article><h1>River</h1><p>{text}</p></article></body></html>"
+    assert page_blocks.main_text(page, page_blocks.default_field()) == f"River\n{text}"
+
+
 def test_samples_follow_the_lattice(tokenizers):
     lattice = lattice_sampling.Lattice(f"{tokenizers}/piece_bpe_32k.model")
     words = ["▁then", "▁it"]
