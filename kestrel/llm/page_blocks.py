@@ -125,7 +125,7 @@ def path_features(path: tuple[tuple[str, tuple[str, ...]], ...]) -> tuple[str, .
 
 def features(text: str, linked: int, path: list[tuple[str, tuple[str, ...]]]) -> tuple[str, ...]:
     """Ancestor elements and their class words, and a few traits of the text."""
-    size = min(4, (text.count(" ", 0, 400) + 1) // 8)
+    size = min(4, (text.count(" ") + 1) // 8)
     links = min(4, 5 * linked // max(1, len(text)))
     end = "stop" if text[-1] in ".!?\"'" else "open"
     return (*path_features(tuple(path)), f"words {size}", f"links {links}", f"end {end}")

@@ -61,6 +61,11 @@ def test_main_text_of_odd_pages(spark):
     assert texts[2] == texts[3] == texts[5] == ""
 
 
+def test_word_count_covers_the_whole_block():
+    (_, described), = page_blocks.leaf_blocks(f"<p>{' '.join(['neighbourhood-watch'] * 40)}</p>")
+    assert "words 4" in described
+
+
 def test_head_without_end_tag():
     def texts(page):
         return [text for text, _ in page_blocks.leaf_blocks(page)]
