@@ -154,8 +154,23 @@ def write_bundles(pages: DataFrame, folder: str, captured: str = "2024-01-01T00:
             .mapInArrow(write, "page_id long, bundle string, frame int, offset long"))
 
 
+def payload_facts(fields: dict[str, str], block: bytes) -> tuple[int, str]:
+    """Length and SHA-1 of a record's payload: measured for a response, which must agree with its
+    headers, and as stated for a revisit, which has no payload."""
+    head, _, payload = block.partition(b"\r\n\r\n")
+    size = re.search(rb"\r\nContent-Length: (\d+)(?:\r\n|\Z)", head)
+    stated = int(size[1]) if size else None, fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    if fields["WARC-Type"] == "revisit":
+        return stated
+    found = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    if found != stated:
+        raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}: length and SHA-1 are {found}, its headers say {stated}")
+    return found
+
+
 def read_bundles(index: DataFrame, folder: str) -> DataFrame:
-    """Every record of the indexed frames, read back from the archives frame by frame."""
+    """Every record of the indexed frames, read back from the archives frame by frame. A payload
+    that differs from its record's headers is an error."""
     out = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                      ("record_type", pa.string()), ("refers_to", pa.int64())])
 
@@ -173,10 +188,8 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
                         frame, offset, rows = read_frame(source, table[number_of_frame]), 0, []
                         while offset < len(frame):
                             fields, block, offset = parse_record(frame, offset)
-                            size = re.search(rb"\r\nContent-Length: (\d+)\r\n", block)
-                            rows.append((number(fields, "WARC-Record-ID"), int(size[1]),
-                                         fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"],
-                                         number(fields, "WARC-Refers-To")))
+                            rows.append((number(fields, "WARC-Record-ID"), *payload_facts(fields, block),
+                                         fields["WARC-Type"], number(fields, "WARC-Refers-To")))
                         yield record_batch(rows, out)
 
     frames = index.select("bundle", "frame").distinct()

@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from kestrel.llm import lattice_sampling, page_blocks, warc_bundles
 from kestrel.llm.labelled_pages import labelled_pages
@@ -39,6 +40,22 @@ def test_archives_keep_every_payload(spark, scratch):
     assert warc_bundles.read_payload(f"file:{scratch}", place.bundle, place.frame, place.offset) == rows[4][2].encode()
 
 
+@pytest.mark.parametrize("damaged", [b"Gone text", b"Some"])
+def test_damaged_payload_is_an_error(spark, scratch, damaged):
+    # The payload is damaged on purpose: other bytes of the same length, then one cut short.
+    record = warc_bundles.warc_record(1, "u", b"Some text", None, "2024-01-01T00:00:00Z")
+    size = int(record.split(b"msgtype=response\r\nContent-Length: ")[1].split(b"\r\n")[0])
+    record = record.replace(b"Some text", damaged).replace(b"response\r\nContent-Length: %d" % size,
+                                                           b"response\r\nContent-Length: %d" % (size - 9 + len(damaged)))
+    with open(f"{scratch}/one.warc.zst", "wb") as out:
+        writer = warc_bundles.BundleWriter(out)
+        writer.add(record)
+        writer.close()
+    index = spark.createDataFrame([(1, "one.warc.zst", 0, 0)], "page_id long, bundle string, frame int, offset long")
+    with pytest.raises(Exception, match="damaged payload in <urn:page:1>"):
+        warc_bundles.read_bundles(index, f"file:{scratch}").collect()
+
+
 def test_archive_of_no_pages(spark):
     assert warc_bundles.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
 
