@@ -17,15 +17,18 @@ commands) must not be folded in one task, so it runs in two levels:
 Summaries depend only on the commands inside their chunk, so a stream can keep them in a table
 and recompute just the chunks a micro-batch touches, whatever order the commands arrive in.
 Sums are carried as DECIMAL(38,0), so 64-bit overflow is visible; fields where one occurs are
-recomputed exactly by a sequential fold of that field's commands (a rare path).
+recomputed exactly by a sequential fold of that field's commands (a rare path), which reads them
+sorted, as a stream, and keeps only the current value and count.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +39,7 @@ KEY = ["hkey", "field"]
 WIDE = "decimal(38,0)"
 INT64_MIN, INT64_MAX = -(2 ** 63), 2 ** 63 - 1
 OUTPUT_SCHEMA = "hkey string, field string, value string, rejected bigint"
+OUTPUT_TYPES = (pa.string(), pa.string(), pa.string(), pa.int64())
 _INTEGER = re.compile(r"-?[0-9]+")
 
 
@@ -49,24 +53,33 @@ def parse_int64(text: str | None) -> int | None:
 
 def fold_commands(commands: Iterable[tuple[int, str, str]]) -> tuple[str | None, int]:
     """Sequential fold of one field's ``(seq, op, value)`` commands in ``seq`` order."""
-    stored, rejected = None, 0
-    for _, op, value in sorted(commands, key=lambda c: c[0]):
+    return fold_in_order((op, value) for _, op, value in sorted(commands, key=lambda c: c[0]))
+
+
+def fold_in_order(commands: Iterable[tuple[str, str]]) -> tuple[str | None, int]:
+    """Final text and rejections of one field's ``(op, value)`` commands, each read once."""
+    stored, number, rejected = None, 0, 0
+    for op, value in commands:
         if op == "set":
-            stored = value
+            stored, number = value, 0 if value is None else parse_int64(value)
         elif op == "incr":
             delta = parse_int64(value)
-            current = 0 if stored is None else parse_int64(stored)
-            if delta is None or current is None or not INT64_MIN <= current + delta <= INT64_MAX:
+            if delta is None or number is None or not INT64_MIN <= number + delta <= INT64_MAX:
                 rejected += 1
             else:
-                stored = str(current + delta)
+                number += delta
+                stored = str(number)
     return stored, rejected
 
 
-def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    stored, rejected = fold_commands(zip(pdf["seq"], pdf["op"], pdf["value"]))
-    return pd.DataFrame({"hkey": [pdf["hkey"].iloc[0]], "field": [pdf["field"].iloc[0]],
-                         "value": [stored], "rejected": [rejected]})
+def fold_sorted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One result row per field from batches of ``hkey, field, op, value`` sorted by field and ``seq``.
+    A field may run over any number of batches; one batch is held at a time."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    folded = ((*key, *fold_in_order(row[2:] for row in own)) for key, own in groupby(rows, key=itemgetter(0, 1)))
+    for some in batched(folded, 1000):
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*some), OUTPUT_TYPES)],
+                                         names=["hkey", "field", "value", "rejected"])
 
 
 def _integer(c):
@@ -170,8 +183,10 @@ def fold_summaries(summaries: DataFrame) -> DataFrame:
 
 def exact_fold(ops: DataFrame, fields: DataFrame) -> DataFrame:
     """Sequential fold of the commands of ``fields`` (a small set of (hkey, field) keys)."""
-    picked = ops.join(fields, KEY, "left_semi").select("seq", *KEY, "op", "value")
-    return picked.groupBy(*KEY).applyInPandas(_fold_group, OUTPUT_SCHEMA)
+    named = fields.select(F.col("hkey").alias("_hkey"), F.col("field").alias("_field"))
+    same = F.col("hkey").eqNullSafe(F.col("_hkey")) & F.col("field").eqNullSafe(F.col("_field"))
+    return (ops.join(named, same, "left_semi").repartition(*KEY).sortWithinPartitions(*KEY, "seq")
+            .select(*KEY, "op", "value").mapInArrow(fold_sorted, OUTPUT_SCHEMA))
 
 
 def resolve_overflow(ops: DataFrame, folded: DataFrame) -> DataFrame:

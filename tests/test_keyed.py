@@ -1,6 +1,8 @@
 import os
+import weakref
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from kestrel.operators import hashes
@@ -66,6 +68,38 @@ def test_hash_counters_overflow_and_text(spark):
         assert spark_rows(hashes.apply_commands(ops, chunk)) == want
 
 
+def test_overflowing_fields_are_folded_as_a_stream(spark):
+    # Made-up commands: every field overflows, one has no name, and each runs over several batches.
+    commands = [(0, "set", "9223372036854775800"), *((seq, "incr", str(seq % 7 - 2)) for seq in range(1, 100))]
+    fields = ("a", "b", None)
+    ops = spark.createDataFrame([(seq, "h", field, op, value) for field in fields for seq, op, value in commands], HASH_OPS_SCHEMA)
+    want = normalise([("h", field, *hashes.fold_commands(commands)) for field in fields])
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        assert spark_rows(hashes.apply_commands(ops, 16)) == want
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_fold_holds_no_earlier_batches():
+    held, most = [], 0
+
+    def batches():
+        nonlocal most
+        for _ in range(50):
+            batch = pa.RecordBatch.from_pydict({"hkey": ["h"] * 4, "field": ["f"] * 4, "op": ["incr"] * 4, "value": ["1"] * 4})
+            held.append(weakref.ref(batch))
+            most = max(most, sum(ref() is not None for ref in held))
+            yield batch
+            del batch
+
+    result, = hashes.fold_sorted(batches())
+    assert result.to_pylist() == [{"hkey": "h", "field": "f", "value": "200", "rejected": 0}]
+    assert most <= 2
+
+
 def test_hash_get_and_increments(spark, sf001):
     path = os.path.join(sf001, "hash_ops.parquet")
     pdf = pd.read_parquet(path)
