@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.llm import (combination_join, lattice_sampling, page_blocks, rule_forest, secret_ledger, suffix_groups,
-                         token_counts, warc_bundles, wavelet_shards, winnowing)
+from kestrel.llm import (combination_join, importance_sampling, lattice_sampling, page_blocks, rule_forest, secret_ledger,
+                         suffix_groups, token_alignment, token_counts, warc_bundles, wavelet_shards, winnowing, word_lexicon)
 from kestrel.sources.tables import read_table
 
 
@@ -67,3 +67,19 @@ def document_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
     return token_counts.token_budget(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def document_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document through a lexicon of frequent words, and the text decoded from them."""
+    return word_lexicon.round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return importance_sampling.ranked_draw(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in every document."""
+    return token_alignment.alignment_report(read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                                            tokenizer_path("piece_bpe_32k.model"))
