@@ -16,6 +16,8 @@ tokens. Special strings inside a text are plain text. Texts of any length are al
 from __future__ import annotations
 
 import hashlib
+import itertools
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,34 +26,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.files import open_folder
-from kestrel.llm.text_units import byte_view, cut_units, sums
-from kestrel.llm.unit_encoding import byte_letters
-from kestrel.llm.word_lexicon import load_tokenizer, merged
+from kestrel.llm.text_units import byte_view, cut_units, encode_units, slices, sums
+from kestrel.llm.word_lexicon import WordMerges, most_frequent
 from kestrel.session import run_folder, stored
 
 #: Pairs of ids that each worker keeps with their counts.
 FREQUENT_PAIRS = 1 << 20
-#: Bytes of text that are aligned at a time, unless one text alone is longer.
-SLICE_BYTES = 8 << 20
 SPACE_MARK = "▁"
-
-
-class ByteTokens:
-    """Token ids of units by a byte-level tokenizer, and the bytes behind each id."""
-
-    def __init__(self, path: str):
-        self.tokenizer = load_tokenizer(path)
-        self.tokenizer.encode_special_tokens = True
-        letters = {letter: byte for byte, letter in byte_letters().items()}
-        names = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.tokenizer.get_vocab().items()}
-        self.token_bytes = pa.array([names.get(i, b"") for i in range(max(names) + 1)], pa.large_binary())
-
-    def encode(self, units: pa.Array) -> pa.Array:
-        return merged(self.tokenizer, units)
+#: A stretch of ordinary units without its first space; the model takes longer over long texts.
+STRETCH = re.compile(r" (.{0,1100}[!-~À-ÿ])(?= |\Z)", re.DOTALL)
 
 
 class PieceTokens:
@@ -69,10 +56,18 @@ class PieceTokens:
             [bytes([int(piece[3:-1], 16)]) if self.model.is_byte(i) else piece.replace(SPACE_MARK, " ").encode()
              for i, piece in enumerate(pieces)], pa.large_binary())
 
-    def encode(self, units: pa.Array) -> pa.Array:
-        texts = [unit[1:] for unit in units.cast(pa.large_string()).to_pylist()]
-        encoded = self.model.encode(texts, num_threads=1)
-        return pa.array([ids if text else self.space for text, ids in zip(texts, encoded)], pa.large_list(pa.uint32()))
+        self._lengths = pc.binary_length(self.token_bytes).to_numpy()
+
+    def _at_once(self, text: str) -> np.ndarray:
+        ids = self.model.encode(STRETCH.findall(text), num_threads=1)
+        return np.fromiter(itertools.chain.from_iterable(ids), np.uint32)
+
+    def _apart(self, units: list[str]) -> list[list[int]]:
+        texts = [unit[1:] for unit in units]
+        return [ids if text else self.space for text, ids in zip(texts, self.model.encode(texts, num_threads=1))]
+
+    def encode(self, units: pa.Array) -> pa.LargeListArray:
+        return encode_units(units, self._at_once, self._apart, self._lengths)
 
 
 def overlap_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +127,7 @@ def _group_texts(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.
 
 class Aligner:
     def __init__(self, byte_file: str, piece_file: str):
-        self.sides = ByteTokens(byte_file), PieceTokens(piece_file)
+        self.sides = WordMerges(byte_file, special_as_text=True), PieceTokens(piece_file)
 
     def align(self, texts: pa.Array) -> AlignedUnits:
         """Align all texts. Those that a tokenizer does not give back whole keep no units."""
@@ -176,17 +171,11 @@ class Aligner:
 _aligners: dict[tuple[str, str], Aligner] = {}
 
 
-def _aligned(column: pa.Array, files: tuple[str, str]) -> Iterator[tuple[int, int, AlignedUnits]]:
-    """The texts of a batch in slices of ``SLICE_BYTES``: first row, row behind the last, alignment."""
+def _aligned(texts: pa.Array, files: tuple[str, str]) -> Iterator[AlignedUnits]:
+    """The alignment of a batch, slice after slice."""
     if files not in _aligners:
         _aligners[files] = Aligner(*files)
-    reached = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    start = 0
-    while start < len(column):
-        before = reached[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(reached, before + SLICE_BYTES, "right")))
-        yield start, end, _aligners[files].align(column.slice(start, end - start))
-        start = end
+    return map(_aligners[files].align, slices(texts))
 
 
 def pair_counts(docs: DataFrame, byte_file: str, piece_file: str, text: str = "text") -> DataFrame:
@@ -195,7 +184,7 @@ def pair_counts(docs: DataFrame, byte_file: str, piece_file: str, text: str = "t
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, units in _aligned(batch.column(0), (byte_file, piece_file)):
+            for units in _aligned(batch.column(0), (byte_file, piece_file)):
                 times = np.bincount(units.indices, minlength=len(units.n_a))
                 pairs, place = np.unique(units.links, return_inverse=True)
                 n = np.bincount(place, times[units.link_unit], len(pairs)).astype(np.int64)
@@ -207,14 +196,6 @@ def pair_counts(docs: DataFrame, byte_file: str, piece_file: str, text: str = "t
     return counts.join(most, "_second").select("pair", "n", (F.col("n") == F.col("_most")).alias("best"))
 
 
-def frequent_pairs(pairs: DataFrame, limit: int = FREQUENT_PAIRS) -> DataFrame:
-    """All pairs from a count on that no more than ``limit`` of them reach, found by powers of two."""
-    sizes = pairs.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count(F.lit(1)).alias("pairs"))
-    reaching = sizes.select("power", F.sum("pairs").over(Window.orderBy(F.desc("power"))).alias("reaching"))
-    least = reaching.where(F.col("reaching") <= limit).agg(F.min("power")).first()[0]
-    return pairs.limit(0) if least is None else pairs.where(F.floor(F.log2("n")) >= least)
-
-
 def _pair_lookup(folder: str) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
     """Counts and best marks of pairs from a written table; the count is 0 for pairs it does not hold."""
     files, at = open_folder(folder)
@@ -240,19 +221,20 @@ def _text_digests(units: AlignedUnits) -> list[str]:
     return [hashlib.sha256(joined[start:end - 1]).hexdigest() if end > start else "" for start, end in zip(cuts, cuts[1:])]
 
 
-def alignment_report(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+def alignment_report(docs: DataFrame, byte_file: str, piece_file: str, frequent: int = FREQUENT_PAIRS) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, tokens of both tokenizers (``n_a``, ``n_b``), groups, links
     (overlapping pairs of tokens), ``n_best``: links whose pair is the most frequent of its second id,
     ``count_sum``: the corpus counts of all links, and a digest of the groups."""
     folder = run_folder(docs.sparkSession, "alignment")
     pairs = stored(pair_counts(docs, byte_file, piece_file), folder, "pairs")
-    stored(frequent_pairs(pairs), folder, "frequent")
+    stored(most_frequent(pairs, frequent), folder, "frequent")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = _lookups.get(folder) or _lookups.setdefault(folder, _pair_lookup(f"{folder}/frequent"))
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for start, end, units in _aligned(batch["text"], (byte_file, piece_file)):
+            start = 0
+            for units in _aligned(batch["text"], (byte_file, piece_file)):
                 n, best = look_up(units.links)
                 size = len(units.n_a)
                 per_unit = [units.n_a, units.n_b, units.n_groups, units.n_links,
@@ -262,11 +244,12 @@ def alignment_report(docs: DataFrame, byte_file: str, piece_file: str) -> DataFr
                 listed = np.concatenate([[0], np.cumsum(np.bincount(units.link_unit[rare], minlength=size))])
                 rare_links = pa.LargeListArray.from_arrays(pa.array(listed), pa.array(units.links[rare])).take(pa.array(units.indices))
                 cuts = rare_links.offsets.to_numpy()[units.runs] if len(rare_links) else units.runs * 0
+                texts = len(cuts) - 1
                 yield pa.record_batch({
-                    "row": np.arange(row, row + end - start), "doc_id": batch["doc_id"].slice(start, end - start),
+                    "row": np.arange(row, row + texts), "doc_id": batch["doc_id"].slice(start, texts),
                     **dict(zip(_COUNTS, counts)), "groups_sha256": pa.array(_text_digests(units), pa.string()),
                     "rare": pa.LargeListArray.from_arrays(pa.array(cuts), rare_links.flatten()).cast(pa.list_(pa.int64()))})
-                row += end - start
+                row, start = row + texts, start + texts
 
     columns = ", ".join(f"{name} long" for name in _COUNTS)
     found = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

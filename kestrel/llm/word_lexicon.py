@@ -16,47 +16,76 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.files import new_name, open_folder
-from kestrel.llm.text_units import binary_array, byte_view, cut_units
+from kestrel.llm.text_units import binary_array, byte_view, cut_units, encode_units, slices
 from kestrel.llm.unit_encoding import byte_letters
-from kestrel.session import run_folder
+from kestrel.session import run_folder, stored
 
 #: Words in a lexicon, and the longest word it takes, in bytes; all others are merged.
 LEXICON_WORDS = 1 << 17
 WORD_BYTES = 64
 
 
-def load_tokenizer(path: str):
-    """A byte-level BPE tokenizer without truncation and padding; other kinds are refused."""
-    from tokenizers import Tokenizer
+#: How a byte-level tokenizer cuts a text before it merges.
+PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    layout = json.loads(tokenizer.to_str())
-    before = layout.get("pre_tokenizer") or {}
-    plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
-    apart = all(not (t["lstrip"] or t["rstrip"] or t["single_word"] or any(map(str.isspace, t["content"])))
-                for t in layout["added_tokens"])
-    if not (plain and apart) or layout.get("normalizer"):
-        raise ValueError(f"not a plain byte-level tokenizer: {path}")
-    return tokenizer
 
+class WordMerges:
+    """Token ids of words by the merges of a byte-level BPE tokenizer file; other kinds are refused.
 
-def merged(tokenizer, words: pa.Array) -> pa.Array:
-    """Token ids of each word by the tokenizer's own merges."""
-    encoded = tokenizer.encode_batch_fast(words.cast(pa.large_string()).to_pylist(), add_special_tokens=False)
-    return pa.array([word.ids for word in encoded], pa.large_list(pa.uint32()))
+    ``special_as_text`` treats special strings inside a word as plain text. Where ids follow the order
+    of the merges, ordinary words go through an encoder that needs only those ranks.
+    """
+
+    def __init__(self, path: str, special_as_text: bool = False):
+        from tiktoken import Encoding
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = special_as_text
+        layout = json.loads(self.tokenizer.to_str())
+        before = layout.get("pre_tokenizer") or {}
+        plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+        apart = all(not (t["lstrip"] or t["rstrip"] or t["single_word"] or any(map(str.isspace, t["content"])))
+                    for t in layout["added_tokens"])
+        if not (plain and apart) or layout.get("normalizer"):
+            raise ValueError(f"not a plain byte-level tokenizer: {path}")
+        letters = {letter: byte for byte, letter in byte_letters().items()}
+        added = {token["id"]: token["content"].encode() for token in layout["added_tokens"]}
+        ranks = {bytes(letters[c] for c in token): i for token, i in self.tokenizer.get_vocab().items() if i not in added}
+        names = {i: name for name, i in ranks.items()} | added
+        merges = (m if isinstance(m, list) else m.split(" ") for m in layout["model"]["merges"])
+        results = [layout["model"]["vocab"]["".join(m)] for m in merges]
+        #: The bytes behind each id.
+        self.token_bytes = pa.array([names.get(i, b"") for i in range(max(names) + 1)], pa.large_binary())
+        self._lengths = pc.binary_length(self.token_bytes).to_numpy()
+        self._special = [] if special_as_text else [name.decode() for name in added.values()]
+        self._ranked = None
+        if results == sorted(results) and len(ranks) == len(results) + 256:
+            self._ranked = Encoding(path, pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+
+    def _by_library(self, words: list[str]) -> list[list[int]]:
+        return [word.ids for word in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _at_once(self, text: str) -> np.ndarray:
+        ids = self._ranked.encode_ordinary(text) if self._ranked else self._by_library([text])[0]
+        return np.array(ids, np.uint32)
+
+    def encode(self, words: pa.Array) -> pa.LargeListArray:
+        return encode_units(words, self._at_once, self._by_library, self._lengths, self._special)
 
 
 def compile_lexicon(words: list[bytes], ids: pa.Array) -> pa.Table:
@@ -134,12 +163,7 @@ class LexiconCodec:
     """Encodes and decodes Arrow arrays of texts with one tokenizer and one lexicon."""
 
     def __init__(self, tokenizer_file: str, lexicon: WordLexicon):
-        self.tokenizer, self.lexicon = load_tokenizer(tokenizer_file), lexicon
-        letters = {letter: byte for byte, letter in byte_letters().items()}
-        special = {i: token.content.encode() for i, token in self.tokenizer.get_added_tokens_decoder().items()}
-        vocabulary = {i: special.get(i) or bytes(letters[c] for c in token)
-                      for token, i in self.tokenizer.get_vocab().items()}
-        self.token_bytes = pa.array([vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)], pa.large_binary())
+        self.merges, self.lexicon = WordMerges(tokenizer_file), lexicon
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """Token ids of every text; null texts have an empty list."""
@@ -147,20 +171,33 @@ class LexiconCodec:
         places = self.lexicon.places(units.dictionary)
         unseen = places < 0
         places[unseen] = len(self.lexicon.ids) + np.arange(unseen.sum())
-        words = pa.concat_arrays([self.lexicon.ids, merged(self.tokenizer, units.dictionary.filter(pa.array(unseen)))])
+        words = pa.concat_arrays([self.lexicon.ids, self.merges.encode(units.dictionary.filter(pa.array(unseen)))])
         tokens = words.take(pa.array(places)).take(units.indices)
         starts = tokens.offsets.to_numpy()[runs] if len(tokens) else np.zeros(len(runs), np.int64)
         return pa.LargeListArray.from_arrays(pa.array(starts - starts[0]), tokens.flatten())
 
     def decode(self, ids: pa.Array) -> pa.LargeBinaryArray:
         """The UTF-8 bytes that each list of ids stands for."""
-        data, offsets = byte_view(self.token_bytes.take(ids.flatten()))
+        data, offsets = byte_view(self.merges.token_bytes.take(ids.flatten()))
         lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
         return binary_array(data, offsets[np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])])
 
 
-def frequent_words(docs: DataFrame, text: str = "text", limit: int = LEXICON_WORDS) -> DataFrame:
-    """The ``limit`` most frequent words of all texts, as the ``word`` in bytes and its count ``n``."""
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """All rows from a count ``n`` on that no more than ``limit`` rows reach.
+
+    The count is found from the number of rows per eighth of a doubling, so rows are neither sorted
+    nor brought together. ``counts`` is read twice and should be a written table.
+    """
+    power = F.floor(8 * F.log2("n"))
+    sizes = counts.groupBy(power.alias("power")).agg(F.count(F.lit(1)).alias("rows"))
+    reaching = sizes.select("power", F.sum("rows").over(Window.orderBy(F.desc("power"))).alias("reaching"))
+    least = reaching.where(F.col("reaching") <= limit).agg(F.min("power")).first()[0]
+    return counts.limit(0) if least is None else counts.where(power >= least)
+
+
+def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """How often each ``word`` of at most ``WORD_BYTES`` bytes stands in all texts, as ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,8 +207,7 @@ def frequent_words(docs: DataFrame, text: str = "text", limit: int = LEXICON_WOR
                 counted = pa.table({"word": units.dictionary.cast(pa.binary()), "n": times})
                 yield from counted.filter(pc.less_equal(pc.binary_length(counted["word"]), WORD_BYTES)).to_batches()
 
-    counts = docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "word").limit(limit)
+    return docs.select(text).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def write_lexicon(docs: DataFrame, tokenizer_file: str, folder: str, text: str = "text",
@@ -180,9 +216,10 @@ def write_lexicon(docs: DataFrame, tokenizer_file: str, folder: str, text: str =
 
     At most ``limit`` words of ``WORD_BYTES`` bytes reach the driver, whatever the corpus holds.
     """
-    words = frequent_words(docs, text, limit).select("word").toArrow()["word"].combine_chunks()
+    counts = stored(word_counts(docs, text), folder, f"words-{uuid.uuid4().hex[:12]}")
+    words = most_frequent(counts, limit).select("word").toArrow()["word"].combine_chunks()
     words = words.take(pc.sort_indices(words))
-    table = compile_lexicon(words.to_pylist(), merged(load_tokenizer(tokenizer_file), words))
+    table = compile_lexicon(words.to_pylist(), WordMerges(tokenizer_file).encode(words))
     files, at = open_folder(folder)
     name = new_name("lexicon", 0, "arrow")
     with files.open_output_stream(f"{at}/{name}") as out, pa.ipc.new_file(out, table.schema) as writer:
@@ -215,7 +252,8 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, lexicon_file: str, text
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return codec().encode(texts).cast(pa.list_(pa.int32()))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())),
+                                 *(codec().encode(part).cast(pa.list_(pa.int32())) for part in slices(texts))])
 
     return docs.withColumn(into, encode(text))
 
@@ -248,7 +286,6 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     lexicon = write_lexicon(docs, tokenizer_file, run_folder(spark, "lexicon"))
     codec = shared_codec(spark, tokenizer_file, lexicon)
 
-    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(texts: pa.Array) -> pa.Array:
         ids = codec().encode(texts)
         offsets = ids.offsets.to_numpy()
@@ -256,4 +293,8 @@ def round_trip_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             [pa.array(np.diff(offsets)), _hashes(ids.flatten().to_numpy().astype("<u4"), offsets * 4),
              _hashes(*byte_view(codec().decode(ids)))], names=["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select("doc_id", digests("text").alias("_found")).select("doc_id", "_found.*")
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def all_digests(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([digests(part) for part in slices(texts)] or [digests(texts)])
+
+    return docs.select("doc_id", all_digests("text").alias("_found")).select("doc_id", "_found.*")

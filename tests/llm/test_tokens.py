@@ -70,7 +70,7 @@ def test_lexicon_ids_are_those_of_the_library(spark, byte_file, mixed_texts, scr
 
 def test_other_tokenizers_are_refused(tokenizers):
     with pytest.raises(ValueError, match="byte-level"):
-        word_lexicon.load_tokenizer(os.path.join(tokenizers, "word_bpe_49k.json"))
+        word_lexicon.WordMerges(os.path.join(tokenizers, "word_bpe_49k.json"))
 
 
 def test_round_trip_digests(odd_texts, byte_file):
@@ -92,12 +92,11 @@ def test_pointers_reach_the_end_of_each_group():
     assert pairs == [[0, 0], [1, 0], [1, 1], [2, 1], [2, 2], [3, 2], [3, 3], [4, 4]]
 
 
-@pytest.mark.parametrize("frequent", [1 << 20, 8])
-def test_alignment(spark, odd_texts, byte_file, piece_file, mixed_texts, monkeypatch, frequent):
-    monkeypatch.setattr(token_alignment.frequent_pairs, "__defaults__", (frequent,))
+@pytest.mark.parametrize("frequent", [1 << 20, 100, 0])
+def test_alignment(spark, odd_texts, byte_file, piece_file, mixed_texts, frequent):
     texts = [*odd_texts[1].values(), *mixed_texts[:1000], "the same text", "the same text"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("row", F.lit("clash"))
-    rows = token_alignment.alignment_report(docs, byte_file, piece_file).collect()
+    rows = token_alignment.alignment_report(docs, byte_file, piece_file, frequent).collect()
     expected = reference.aligned_tokens(texts, Tokenizer.from_file(byte_file), SentencePieceProcessor(model_file=piece_file))
     assert {row.doc_id: tuple(row[c] for c in COUNTS) for row in rows} == dict(enumerate(expected))
 
