@@ -65,9 +65,14 @@ def shared_root(spark: SparkSession) -> str:
     return qualified(spark, root)
 
 
+def new_folder_name(start: str) -> str:
+    """A folder name that begins with ``start`` and that nothing else uses."""
+    return f"{start}-{uuid.uuid4().hex[:12]}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` below the shared root, as a full URI."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_root(spark)}/{new_folder_name(job)}")
     path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(path)
     return path.toString()
 

@@ -7,8 +7,13 @@ anything else becomes NULL (ingest) or sends the line to quarantine (validation)
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 from kestrel.functions import strict_int
@@ -64,16 +69,36 @@ def line_rejection(lines: DataFrame, schema: StructType, line_col: str = "line")
             .withColumn("reason", reason).drop("_fields"))
 
 
+def _without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the line that starts each file. Lines come in file order, and a large file in several blocks."""
+    before = None
+    for batch in batches:
+        blocks = list(zip(batch["_path"].to_pylist(), batch["_start"].to_pylist())) if batch.num_rows else []
+        first = [block[1] == 0 and block != earlier for block, earlier in zip(blocks, [before, *blocks])]
+        before = blocks[-1] if blocks else before
+        yield batch.select(["file_name", "line"]).filter(pc.invert(pa.array(first, pa.bool_())))
+
+
+def read_file_lines(reader: DataFrameReader | DataStreamReader, path: str, header: bool = True) -> DataFrame:
+    """``file_name`` and ``line`` of every line of the text files under ``path``, without the first line
+    of each file when they have a ``header``.
+
+    Works for a batch (``spark.read``) and for arriving files (``spark.readStream``). The first line is
+    known by its place, so no line is mistaken for a header, and large files still split over tasks.
+    """
+    lines = reader.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start"))
+    if header:
+        lines = lines.mapInArrow(_without_first_lines, "file_name string, line string")
+    return lines.select("file_name", "line")
+
+
 def read_delimited_files(spark: SparkSession, path: str, schema: StructType,
                          header: bool = True) -> DataFrame:
     """Delimited files under ``path``: ``file_name`` plus the typed columns of ``schema``.
 
-    Lines are read as text so the no-quote and strict-integer rules hold exactly; a header is
-    recognised as the line that lists the schema's column names.
+    Lines are read as text so the no-quote and strict-integer rules hold exactly. Empty lines are skipped.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"),
-                                         F.col("value").alias("line"))
-    lines = lines.where(F.col("line") != "")
-    if header:
-        lines = lines.where(F.col("line") != ",".join(schema.fieldNames()))
+    lines = read_file_lines(spark.read, path, header).where(F.col("line") != "")
     return parse_lines(lines, schema, keep=("file_name",))

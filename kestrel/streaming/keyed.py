@@ -1,9 +1,8 @@
 """Streams that keep the keyed table and the hash counters current.
 
 Cell snapshot: a streaming aggregation keeps, per (row_key, family, qualifier, op), the newest
-mutation; update mode merges every micro-batch's changed keys into the state table (one
-idempotent folder per epoch). The live cells are then read from that table exactly as from the
-batch log, so arrival order, batch split and restarts do not change the result.
+mutation; every micro-batch merges its changed keys into the current state table. The live cells
+are then read from that table exactly as from the batch log, so arrival order, batch split and restarts do not change the result.
 
 Hash counters: each micro-batch is logged by ``seq`` chunk and only the chunks and fields it
 touches are re-summarised and re-folded (see ``run_hash_counters``), so the result does not
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import hashes, keyed
 from kestrel.schemas import HASH_OPS_SCHEMA
-from kestrel.streaming.sinks import latest_per_key, run_until_caught_up
+from kestrel.streaming.sinks import CurrentTable, keep_current
 
 STATE_KEY = ["row_key", "family", "qualifier", "op"]
 HASH_COLUMN_NAMES = HASH_OPS_SCHEMA.fieldNames()
@@ -34,11 +33,8 @@ def newest_mutations(log: DataFrame) -> DataFrame:
 
 def run_cell_snapshot(log_stream: DataFrame, folder: str) -> DataFrame:
     sink, checkpoint = os.path.join(folder, "state"), os.path.join(folder, "checkpoint")
-    run_until_caught_up(newest_mutations(log_stream), sink, checkpoint, output_mode="update")
-    spark = log_stream.sparkSession
-    state = latest_per_key(spark, sink, STATE_KEY)
-    if state is None:
-        return spark.createDataFrame([], "row_key string, family string, qualifier string, value string, seq bigint")
+    state = keep_current(newest_mutations(log_stream), sink, checkpoint, STATE_KEY).read(
+        "row_key string, family string, qualifier string, op string, seq bigint, value string")
     return keyed.live_cells(state)
 
 
@@ -48,12 +44,12 @@ def run_hash_counters(ops_stream: DataFrame, folder: str, chunk: int = 1 << 20)
     Every micro-batch is appended to a command log partitioned by ``seq`` chunk (one idempotent
     folder per epoch). Only the (field, chunk) pairs the batch touched are re-summarised, from
     their log chunks alone (a join on the log's partition column finds them), and only
-    the touched fields are re-folded from their summaries; results are written per epoch in
-    update style and the current table is the newest row per field.
+    the touched fields are re-folded from their summaries and merged into the current table.
     """
     spark = ops_stream.sparkSession
-    log_dir, summary_dir = os.path.join(folder, "log"), os.path.join(folder, "summaries")
-    state_dir, checkpoint = os.path.join(folder, "state"), os.path.join(folder, "checkpoint")
+    log_dir, checkpoint = os.path.join(folder, "log"), os.path.join(folder, "checkpoint")
+    summaries = CurrentTable(spark, os.path.join(folder, "summaries"), hashes.SUMMARY_KEY)
+    state = CurrentTable(spark, os.path.join(folder, "state"), hashes.KEY)
     log_schema = f"{HASH_COLUMNS}, epoch bigint, _chunk bigint"
 
     def process(batch: DataFrame, epoch_id: int) -> None:
@@ -63,17 +59,13 @@ def run_hash_counters(ops_stream: DataFrame, folder: str, chunk: int = 1 << 20)
         touched = logged.where(F.col("epoch") == epoch_id).select(*hashes.SUMMARY_KEY).distinct()
         log = logged.drop("epoch")
         rows = log.join(touched, hashes.SUMMARY_KEY, "left_semi").dropDuplicates(["seq"])
-        hashes.chunk_summaries(rows).write.mode("overwrite").parquet(os.path.join(summary_dir, f"epoch={epoch_id}"))
+        summaries.merge(hashes.chunk_summaries(rows), epoch_id)
         fields = touched.select(*hashes.KEY).distinct()
-        current = latest_per_key(spark, summary_dir, hashes.SUMMARY_KEY).join(fields, hashes.KEY, "left_semi")
+        current = summaries.read().join(fields, hashes.KEY, "left_semi")
         every_command = log.drop("_chunk").dropDuplicates(["seq"])
-        folded = hashes.resolve_overflow(every_command, hashes.fold_summaries(current))
-        folded.write.mode("overwrite").parquet(os.path.join(state_dir, f"epoch={epoch_id}"))
+        state.merge(hashes.resolve_overflow(every_command, hashes.fold_summaries(current)), epoch_id)
 
     (ops_stream.select(*HASH_COLUMN_NAMES).writeStream.outputMode("update")
      .option("checkpointLocation", checkpoint).trigger(availableNow=True)
      .foreachBatch(process).start().awaitTermination())
-    current = latest_per_key(spark, state_dir, hashes.KEY)
-    if current is None:
-        return spark.createDataFrame([], hashes.OUTPUT_SCHEMA)
-    return current.select(*hashes.KEY, "value", "rejected")
+    return state.read(hashes.OUTPUT_SCHEMA)

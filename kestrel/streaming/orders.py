@@ -1,10 +1,11 @@
 """Consumers of the order topic, each with its own checkpoint (its own consumer position).
 
 * printer: renders every non-NULL message as a line into a text sink.
-* counter: running count of non-NULL messages (complete mode, one row of state).
+* counter: running count of non-NULL messages (one row of state).
 * exporter: appends valid orders to headerless CSV files; the file sink's commit log makes a
   restart append nothing twice.
-* item totals and hourly windows: update-mode aggregations over valid, de-duplicated orders.
+* item totals, hourly windows and order assembly: aggregations over valid, de-duplicated orders,
+  each kept as one current table.
 
 Every function processes what the topic holds now and returns; calling it again with the same
 folder resumes from the checkpoint. ``latest_consumer`` starts at the end of the topic the first
@@ -23,7 +24,7 @@ from kestrel.schemas import ORDER_NAMES, ORDER_SCHEMA
 from kestrel.session import path_exists
 from kestrel.sources.exports import CSV_OPTIONS, marker_escaped, read_csv
 from kestrel.sources.topic import Topic
-from kestrel.streaming.sinks import latest_epoch, latest_per_key, run_until_caught_up
+from kestrel.streaming.sinks import keep_current, run_until_caught_up
 
 
 def _paths(folder: str) -> tuple[str, str]:
@@ -44,11 +45,8 @@ def run_counter(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
     counts = msg.present(topic.read_stream(spark, "earliest")).groupBy().agg(
         F.count(F.lit(1)).alias("messages"))
     out, checkpoint = _paths(folder)
-    run_until_caught_up(counts, out, checkpoint, output_mode="complete")
-    current = latest_epoch(spark, out)
-    if current is None:
-        return spark.createDataFrame([(0,)], "messages bigint")
-    return current.select("messages")
+    current = keep_current(counts, out, checkpoint, []).read()
+    return spark.createDataFrame([(0,)], "messages bigint") if current is None else current
 
 
 def run_exporter(spark: SparkSession, topic: Topic, folder: str, starting: str = "earliest") -> DataFrame:
@@ -82,12 +80,9 @@ def item_totals(stream: DataFrame, lateness: str | None = None) -> DataFrame:
 
 def run_item_totals(spark: SparkSession, topic: Topic, folder: str, lateness: str | None = None) -> DataFrame:
     out, checkpoint = _paths(folder)
-    run_until_caught_up(item_totals(topic.read_stream(spark, "earliest"), lateness), out, checkpoint,
-                        output_mode="update")
-    current = latest_per_key(spark, out, ["ItemName"])
-    if current is None:
-        return spark.createDataFrame([], "ItemName string, lines bigint, quantity bigint, revenue double")
-    return current.select("ItemName", "lines", "quantity", "revenue")
+    totals = item_totals(topic.read_stream(spark, "earliest"), lateness)
+    return keep_current(totals, out, checkpoint, ["ItemName"]).read(
+        "ItemName string, lines bigint, quantity bigint, revenue double")
 
 
 def first_order_times(stream: DataFrame) -> DataFrame:
@@ -101,9 +96,7 @@ def first_order_times(stream: DataFrame) -> DataFrame:
 
 def run_hourly_windows(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
     out, checkpoint = _paths(folder)
-    run_until_caught_up(first_order_times(topic.read_stream(spark, "earliest")), out, checkpoint,
-                        output_mode="update")
-    state = latest_per_key(spark, out, ["message"])
+    state = keep_current(first_order_times(topic.read_stream(spark, "earliest")), out, checkpoint, ["message"]).read()
     if state is None:
         return spark.createDataFrame([], "window_start timestamp_ntz, window_end timestamp_ntz, "
                                          "orders bigint, lines bigint, revenue double")
@@ -114,6 +107,30 @@ def run_hourly_windows(spark: SparkSession, topic: Topic, folder: str) -> DataFr
                         "orders", "lines", "revenue")
 
 
+def assembled_orders(stream: DataFrame) -> DataFrame:
+    """Orders put together from their line messages: ``lines`` arrived, lines ``stated``, whether the
+    order is ``complete``, ``revenue`` and ``first_seen``, the earliest time of any message.
+
+    The state of an order holds a digest and an amount per line, so a redelivery counts once and its
+    time still does. An order has few lines; they stand in one row of state.
+    """
+    orders = msg.valid_orders(stream).groupBy("OrderNumber").agg(
+        F.collect_set(F.struct(msg.digest().alias("message"), line_amount().alias("amount"))).alias("_lines"),
+        F.max("Totalproducts").alias("stated"), F.min("timestamp").alias("first_seen"))
+    lines = F.size("_lines").cast("long")
+    revenue = F.aggregate("_lines", F.lit(0).cast(MONEY), lambda total, line: (total + line["amount"]).cast(MONEY))
+    return orders.select("OrderNumber", lines.alias("lines"), "stated", (lines >= F.col("stated")).alias("complete"),
+                         revenue.cast("double").alias("revenue"), "first_seen")
+
+
+def run_order_assembly(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
+    """Bring the table of assembled orders up to date and return it; one row per order."""
+    out, checkpoint = _paths(folder)
+    orders = assembled_orders(topic.read_stream(spark, "earliest"))
+    return keep_current(orders, out, checkpoint, ["OrderNumber"]).read(
+        "OrderNumber bigint, lines bigint, stated bigint, complete boolean, revenue double, first_seen timestamp_ntz")
+
+
 def start_offsets(spark: SparkSession, topic: Topic, folder: str) -> DataFrame:
     """End offsets of the topic when the consumer first started, saved beside its checkpoint.
 
