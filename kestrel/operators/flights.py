@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions import strip_edges
+from kestrel.functions import strict_int, strip_edges
 from kestrel.operators.keyed import rows_to_cells
 
 # Projected fields: (output name, position in the line, counting from 0).
@@ -41,3 +41,23 @@ def key_corrections(cells: DataFrame) -> DataFrame:
                  F.min_by("value", "line_no").alias("first_value"),
                  F.max_by("value", "line_no").alias("last_value"))
             .where(F.col("versions") >= 2))
+
+
+def carrier_ranking(lines: DataFrame) -> DataFrame:
+    """Carriers of each route by mean arrival delay, with corrected flights counted as last sent.
+
+    Of the lines with one row key only the latest counts; per task one line of a key goes on. Means are
+    whole sums over whole counts, so equal means are equal numbers and share a place.
+    """
+    f = F.col("fields")
+    flights = line_fields(lines).where((F.size(f) >= 23) & (F.get(f, 0) != "RowKey"))
+    route = [F.upper(strip_edges(F.get(f, i))).alias(name) for name, i in (("origin", 17), ("dest", 18), ("carrier", 9))]
+    latest = flights.groupBy(F.get(f, 0).alias("row_key")).agg(F.max_by(F.struct(
+        *route, (strip_edges(F.get(f, 22)) == "1").alias("is_cancelled"), strict_int(F.get(f, 15), "bigint").alias("delay")),
+        "line_no").alias("flight")).select("flight.*")
+    flown = F.when(~F.col("is_cancelled"), F.col("delay"))
+    carriers = latest.groupBy("origin", "dest", "carrier").agg(
+        F.count(F.lit(1)).alias("flights"), F.count_if("is_cancelled").alias("cancelled"),
+        (F.sum(flown) / F.count(flown)).alias("mean_delay"))
+    place = F.dense_rank().over(Window.partitionBy("origin", "dest").orderBy(F.asc_nulls_last("mean_delay")))
+    return carriers.withColumn("place", F.when(F.col("mean_delay").isNotNull(), place))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.operators.relational import adjacent_pairs
@@ -80,6 +80,30 @@ def as_of(log: DataFrame, s: int) -> DataFrame:
     return live_cells(log.where(F.col("seq") <= F.lit(s)))
 
 
+def changes_between(log: DataFrame, a: int, b: int) -> DataFrame:
+    """Cells whose live value after ``seq`` ``a`` differs from that after ``b`` (``a <= b``): ``change``
+    ('added', 'removed' or 'changed'), ``old_value`` and ``new_value``.
+
+    The log is read once. Each cell keeps its newest put at both positions; a row's deletes reach its
+    cells through a window over the row's distinct cells.
+    """
+    newest, earlier = F.struct("seq", "value"), F.col("seq") <= F.lit(a)
+    cells = log.where(F.col("seq") <= F.lit(b)).groupBy(*CELL_KEY, "op").agg(
+        F.max(F.when(earlier, newest)).alias("old"), F.max(newest).alias("new"))
+    row = Window.partitionBy("row_key")
+
+    def live(side: str) -> Column:
+        deleted = F.max(F.when(F.col("op") == "delete", F.col(side)["seq"])).over(row)
+        return F.col(side).isNotNull() & (F.col(side)["seq"] > F.coalesce(deleted, F.lit(-(1 << 63))))
+
+    states = cells.select(*CELL_KEY, "op", "old", "new", live("old").alias("_was"), live("new").alias("_is"))
+    was, now, old, new = F.col("_was"), F.col("_is"), F.col("old.value"), F.col("new.value")
+    change = (F.when(now & ~was, "added").when(was & ~now, "removed").when(was & now & ~old.eqNullSafe(new), "changed"))
+    return states.where(F.col("op") == "put").select(
+        *CELL_KEY, change.alias("change"), F.when(was, old).alias("old_value"), F.when(now, new).alias("new_value")
+    ).where(F.col("change").isNotNull())
+
+
 def scan_rows(cells: DataFrame, families: tuple[str, ...] = FAMILIES) -> DataFrame:
     """One row per key with a live cell in ``families``: a qualifier-to-value map per family
     (entries in qualifier order), rows in ascending key order. A row's maps hold its distinct cells only, so they stay small

@@ -9,7 +9,7 @@ both steps from that small result instead of scanning the tickets twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import (ends_with_year, hour24, minute, month_key, season, time_bin,
@@ -117,6 +117,24 @@ def codes_in_top_issuer_precincts(tickets: DataFrame, k: int = 3) -> DataFrame:
     return _counts_of_top_keys(counts, "IssuerPrecinct", "cnt", k)
 
 
+def exceptional_codes(tickets: DataFrame, k: int = 3, times: int = 2) -> DataFrame:
+    """In the k precincts that issued most tickets, the codes with at least ``times`` the share they
+    have among all tickets. Shares are compared as products of whole numbers, without rounding.
+
+    The tickets are counted once, per precinct and code; everything else comes from these counts.
+    """
+    counts = tickets.groupBy("IssuerPrecinct", "ViolationCode").agg(F.count(F.lit(1)).alias("cnt"))
+    per_code = counts.groupBy("ViolationCode").agg(F.sum("cnt").alias("_code"))
+    whole = counts.agg(F.sum("cnt").alias("_all"))
+    top = _counts_of_top_keys(counts, "IssuerPrecinct", "cnt", k)
+    per_precinct = top.withColumn("_precinct", F.sum("cnt").over(Window.partitionBy("IssuerPrecinct")))
+    found = per_precinct.join(per_code, "ViolationCode").crossJoin(F.broadcast(whole))
+    wide = {name: F.col(name).cast("decimal(19,0)") for name in ("cnt", "_all", "_code", "_precinct")}
+    return found.where(wide["cnt"] * wide["_all"] >= times * (wide["_code"] * wide["_precinct"])).select(
+        "IssuerPrecinct", "ViolationCode", "cnt", (F.col("cnt") / F.col("_precinct")).alias("share"),
+        (F.col("_code") / F.col("_all")).alias("year_share"))
+
+
 def peak_bins_for_top_codes(tickets: DataFrame, k: int = 3) -> DataFrame:
     """For the k commonest codes, their time bins ranked by count within each code."""
     counts = (with_time_bin(tickets).groupBy("ViolationCode", "violationbin")

@@ -138,11 +138,25 @@ def flight_rows_to_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.flight_cells(fl.kept_flights(_flight_lines(spark, data_dir)))
 
 
+def flight_carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers of every route ranked by mean arrival delay."""
+    return fl.carrier_ranking(_flight_lines(spark, data_dir))
+
+
 def flight_key_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the airline load that were written with two or more values."""
     return fl.key_corrections(fl.flight_cells(fl.kept_flights(_flight_lines(spark, data_dir))))
 
 
+def keyed_changes_between(spark: SparkSession, data_dir: str, a: int | None = None, b: int | None = None) -> DataFrame:
+    """Cells that differ between two log positions; by default from the middle of the log to its end."""
+    log = _log(spark, data_dir)
+    low, high = log.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return keyed.changes_between(log, 0, 0)
+    return keyed.changes_between(log, (low + high) // 2 if a is None else a, high if b is None else b)
+
+
 def flight_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a keyed table with families time and flight, put one row per kept line (six cells,
     in line order as ``seq``), and scan the table back: the newest value of every cell."""
@@ -252,3 +266,25 @@ SELECT row_key, family, qualifier, seq, value,
   lead(seq) OVER (PARTITION BY row_key, family, qualifier ORDER BY seq) AS replaced_by
 FROM (SELECT DISTINCT seq, row_key, family, qualifier, value FROM cell_mutations WHERE op = 'put')
 """
+KEYED_CHANGES_BETWEEN_SQL = f"""
+WITH a AS (SELECT *, true AS live FROM ({KEYED_SNAPSHOT_AS_OF_SQL})), b AS (SELECT *, true AS live FROM ({CELL_SNAPSHOT_SQL}))
+SELECT CASE WHEN a.live THEN a.row_key ELSE b.row_key END AS row_key, CASE WHEN a.live THEN a.family ELSE b.family END AS family,
+  CASE WHEN a.live THEN a.qualifier ELSE b.qualifier END AS qualifier,
+  CASE WHEN a.live IS NULL THEN 'added' WHEN b.live IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  a.value AS old_value, b.value AS new_value
+FROM a FULL JOIN b ON a.row_key = b.row_key AND a.family IS NOT DISTINCT FROM b.family AND a.qualifier IS NOT DISTINCT FROM b.qualifier
+WHERE a.live IS NULL OR b.live IS NULL OR a.value IS DISTINCT FROM b.value
+"""
+_LATEST_FLIGHTS_SQL = f"""
+SELECT upper(trim(fields[18])) AS origin, upper(trim(fields[19])) AS dest, upper(trim(fields[10])) AS carrier,
+  trim(fields[23]) = '1' AS is_cancelled,
+  CASE WHEN regexp_full_match(fields[16], '-?[0-9]+') AND trim(fields[23]) <> '1' THEN CAST(fields[16] AS BIGINT) END AS delay
+FROM ({_FIELDS_SQL}) WHERE len(fields) >= 23 AND fields[1] <> 'RowKey'
+QUALIFY row_number() OVER (PARTITION BY fields[1] ORDER BY line_no DESC) = 1
+"""
+FLIGHT_CARRIER_RANKING_SQL = f"""
+SELECT *, CASE WHEN mean_delay IS NOT NULL THEN CAST(dense_rank() OVER (PARTITION BY origin, dest
+    ORDER BY mean_delay NULLS LAST) AS INTEGER) END AS place
+FROM (SELECT origin, dest, carrier, count(*) AS flights, count(*) FILTER (WHERE is_cancelled) AS cancelled,
+        sum(delay) / count(delay) AS mean_delay FROM ({_LATEST_FLIGHTS_SQL}) GROUP BY 1, 2, 3)
+"""

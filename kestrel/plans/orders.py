@@ -11,10 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators import customers
 from kestrel.operators import messages as msg
 from kestrel.operators import orders as ops
-from kestrel.schemas import MESSAGE_SCHEMA, ORDER_NAMES
-from kestrel.session import run_folder
+from kestrel.operators.column_types import column_types, with_types
+from kestrel.schemas import MESSAGE_SCHEMA, ORDER_NAMES, ORDER_SCHEMA
+from kestrel.session import run_folder, stored
+from kestrel.sources import exports
 from kestrel.sources.tables import read_table, table_path
 from kestrel.sources.topic import FILE_TOPIC_SCHEMA, Topic
 from kestrel.streaming import orders as consumers
@@ -62,6 +65,26 @@ def order_item_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.item_hour_profile(_rows(spark, data_dir))
 
 
+def order_customer_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 60) -> DataFrame:
+    """Orders of each customer grouped into sessions at gaps of more than ``gap_minutes``."""
+    return customers.customer_sessions(_rows(spark, data_dir), read_table(spark, data_dir, "order_customers"), gap_minutes)
+
+
+def order_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with two or more orders: dates, spending and favourite item."""
+    return customers.repeat_customers(_rows(spark, data_dir), read_table(spark, data_dir, "order_customers"))
+
+
+def order_types_from_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed order file without declared types, store its rows in the types that all their values
+    allow, and report type and fill of each column. Columns are named by position."""
+    folder = run_folder(spark, "order-types")
+    texts = exports.read_csv_texts(spark, path, ORDER_NAMES)
+    report = stored(column_types(texts), folder, "types")
+    stored(with_types(texts, {row["name"]: row["type"] for row in report.collect()}), folder, "orders")
+    return report
+
+
 def publish_orders(rows: DataFrame, topic: Topic) -> DataFrame:
     """Publish every order row as a keyed JSON message, the row number carried in a header."""
     messages = msg.encode(rows, keep=("row_no",)).select(
@@ -160,6 +183,11 @@ def order_hourly_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumers.run_hourly_windows(spark, order_topic(data_dir), run_folder(spark, "order-hourly"))
 
 
+def order_assembly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole orders put together from their streamed line messages, incomplete ones marked."""
+    return consumers.run_order_assembly(spark, order_topic(data_dir), run_folder(spark, "order-assembly"))
+
+
 def order_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printer, counter and exporter each consume the whole topic with their own checkpoint."""
     topic, folder = order_topic(data_dir), run_folder(spark, "order-fan-out")
@@ -241,6 +269,38 @@ SELECT date_trunc('hour', "timestamp") AS window_start, date_trunc('hour', "time
   CAST(sum(CAST(Quantity * ProductPrice AS DECIMAL(38, 6))) AS DOUBLE) AS revenue
 FROM ({_DEDUPED_VALID_SQL}) GROUP BY 1, 2
 """
+ORDER_ASSEMBLY_SQL = f"""
+SELECT OrderNumber, count(*) AS lines, max(Totalproducts) AS stated, count(*) >= max(Totalproducts) AS complete,
+  CAST(sum(CAST(Quantity * ProductPrice AS DECIMAL(38, 6))) AS DOUBLE) AS revenue, min("timestamp") AS first_seen
+FROM ({_DEDUPED_VALID_SQL}) GROUP BY 1
+"""
+_ORDER_TIME_SQL = ("CASE WHEN regexp_full_match(OrderDate, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}') "
+                   "THEN try_strptime(OrderDate, '%d/%m/%Y %H:%M') END")
+_CUSTOMER_ORDERS_SQL = f"""
+SELECT CustomerNumber, o.* FROM order_customers JOIN (
+  SELECT OrderNumber, min({_ORDER_TIME_SQL}) AS t, count(*) AS lines,
+    sum(CAST(Quantity * ProductPrice AS DECIMAL(38, 6))) AS revenue
+  FROM order_csv_rows WHERE OrderNumber IS NOT NULL GROUP BY 1) o USING (OrderNumber)
+WHERE CustomerNumber IS NOT NULL
+"""
+ORDER_CUSTOMER_SESSIONS_SQL = f"""
+SELECT CustomerNumber, min(t) AS session_start, max(t) AS session_end, count(*) AS orders, sum(lines) AS lines FROM (
+  SELECT *, sum(opens) OVER (PARTITION BY CustomerNumber ORDER BY t, OrderNumber) AS session FROM (
+    SELECT *, CASE WHEN t <= lag(t) OVER (PARTITION BY CustomerNumber ORDER BY t, OrderNumber) + INTERVAL 60 MINUTE
+                   THEN 0 ELSE 1 END AS opens
+    FROM ({_CUSTOMER_ORDERS_SQL}) WHERE t IS NOT NULL))
+GROUP BY CustomerNumber, session
+"""
+ORDER_REPEAT_CUSTOMERS_SQL = f"""
+WITH o AS ({_CUSTOMER_ORDERS_SQL}),
+items AS (SELECT CustomerNumber, ItemName, count(DISTINCT OrderNumber) AS n FROM o JOIN order_csv_rows USING (OrderNumber)
+          WHERE ItemName IS NOT NULL GROUP BY 1, 2),
+best AS (SELECT CustomerNumber, ItemName AS favourite_item FROM items
+         QUALIFY row_number() OVER (PARTITION BY CustomerNumber ORDER BY n DESC, ItemName) = 1)
+SELECT CustomerNumber, count(*) AS orders, min(t) AS first_order, max(t) AS last_order,
+  CAST(sum(revenue) AS DOUBLE) AS revenue, any_value(favourite_item) AS favourite_item
+FROM o LEFT JOIN best USING (CustomerNumber) GROUP BY 1 HAVING count(*) >= 2
+"""
 ORDER_FAN_OUT_SQL = f"""
 SELECT 'printer' AS consumer, count(*) AS messages FROM order_messages WHERE value IS NOT NULL
 UNION ALL SELECT 'counter', count(*) FROM order_messages WHERE value IS NOT NULL
@@ -270,3 +330,8 @@ ORDER_ITEM_HOUR_PROFILE_SQL = """
 SELECT ItemName, CAST(substring(OrderDate, 12, 2) AS INTEGER) AS hour, count(*) AS lines, sum(Quantity) AS quantity
 FROM order_csv_rows WHERE regexp_full_match(substring(OrderDate, 12, 2), '([01][0-9]|2[0-3])') GROUP BY 1, 2
 """
+ORDER_FILE_TYPES_SQL = " UNION ALL ".join(f"""
+SELECT CAST({position} AS INTEGER) AS position, '{field.name}' AS name, CASE WHEN count({field.name}) = 0 THEN 'string'
+  ELSE '{field.dataType.simpleString()}' END AS type,
+  count(nullif(CAST({field.name} AS VARCHAR), '')) AS filled, count(DISTINCT nullif(CAST({field.name} AS VARCHAR), '')) AS distinct_values
+FROM order_csv_rows""" for position, field in enumerate(ORDER_SCHEMA.fields, 1))

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import tickets as ops
+from kestrel.operators.year_reports import year_reports
 from kestrel.schemas import LINES_SCHEMA, TICKET_NAMES, TICKET_SCHEMA
 from kestrel.session import run_folder
-from kestrel.sources import exports
-from kestrel.sources.delimited import line_rejection, parse_file_lines
+from kestrel.sources import exports, orc_store
+from kestrel.sources.delimited import line_rejection, parse_file_lines, read_delimited_files
 from kestrel.sources.orc_store import (create_partitioned_table, overwrite_partitions,
                                        partition_inventory, read_partitioned)
 from kestrel.sources.tables import read_table, read_table_stream
@@ -147,6 +148,11 @@ def codes_in_top_issuer_precincts(spark: SparkSession, data_dir: str) -> DataFra
     return ops.codes_in_top_issuer_precincts(_tickets(spark, data_dir))
 
 
+def exceptional_codes_by_precinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes at least twice as frequent in a busy precinct as in the whole year."""
+    return ops.exceptional_codes(_tickets(spark, data_dir))
+
+
 def peak_bins_for_top_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the three most frequent codes, their time bins ranked by frequency."""
     return ops.peak_bins_for_top_codes(_tickets(spark, data_dir))
@@ -204,6 +210,19 @@ def ticket_month_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_month_table(newer, folder, name)
 
 
+def catalog_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month table created, loaded, dropped and created again over its files, in a new database."""
+    folder = run_folder(spark, "ticket-lifecycle")
+    rows = ops.with_month(_tickets(spark, data_dir)).select(*TICKET_NAMES, "month")
+    return orc_store.catalog_lifecycle(rows, f"parking_{os.path.basename(folder)[-12:]}", "tickets", os.path.join(folder, "tickets_orc"))
+
+
+def year_reports_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Store the year's tickets of all CSV files below ``path`` in the month table and report from it."""
+    tickets = ops.tickets_of_year(read_delimited_files(spark, path, TICKET_SCHEMA), YEAR)
+    return year_reports(store_month_table(ops.with_month(tickets), run_folder(spark, "ticket-year")))
+
+
 def ticket_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year's tickets written as headed CSV and read back with the declared types."""
     folder = run_folder(spark, "ticket-csv")
@@ -362,6 +381,17 @@ SELECT IssuerPrecinct, ViolationCode, count(*) AS cnt FROM t
 WHERE IssuerPrecinct IN (SELECT IssuerPrecinct FROM top) GROUP BY 1, 2
 """
 
+EXCEPTIONAL_CODES_BY_PRECINCT_SQL = f"""
+WITH t AS ({YEAR_TICKETS_SQL}),
+top AS (SELECT IssuerPrecinct, count(*) AS n FROM t WHERE IssuerPrecinct IS NOT NULL GROUP BY 1
+        ORDER BY n DESC, IssuerPrecinct LIMIT 3),
+codes AS (SELECT ViolationCode, count(*) AS n FROM t WHERE ViolationCode IS NOT NULL GROUP BY 1),
+found AS (SELECT IssuerPrecinct, ViolationCode, count(*) AS cnt FROM t GROUP BY 1, 2)
+SELECT found.IssuerPrecinct, found.ViolationCode, cnt, cnt / top.n AS share, codes.n / (SELECT count(*) FROM t) AS year_share
+FROM found JOIN top USING (IssuerPrecinct) JOIN codes USING (ViolationCode)
+WHERE cnt * (SELECT count(*) FROM t) >= 2 * codes.n * top.n
+"""
+
 PEAK_BINS_FOR_TOP_CODES_SQL = f"""
 WITH t AS (SELECT ViolationCode, {TIME_BIN_SQL} AS violationbin FROM ({YEAR_TICKETS_SQL})),
 top AS (SELECT ViolationCode FROM t WHERE ViolationCode IS NOT NULL GROUP BY 1
@@ -389,6 +419,11 @@ GROUP BY 1 ORDER BY tickets DESC, PlateID LIMIT 20
 TICKET_ORC_LOAD_SQL = f"SELECT *, {MONTH_SQL} AS month FROM ({YEAR_TICKETS_SQL})"
 TICKET_PARTITION_INVENTORY_SQL = f"SELECT {MONTH_SQL} AS month, count(*) AS row_count FROM ({YEAR_TICKETS_SQL}) GROUP BY 1"
 TICKET_MONTH_COUNTS_SQL = f"SELECT {MONTH_SQL} AS month, count(*) AS tickets FROM ({YEAR_TICKETS_SQL}) GROUP BY 1"
+CATALOG_LIFECYCLE_SQL = f"""
+SELECT step, action, tables, CASE WHEN loaded THEN (SELECT count(*) FROM ({YEAR_TICKETS_SQL})) WHEN tables = 1 THEN 0 END AS row_count
+FROM (VALUES (1::INTEGER, 'create database', 0::BIGINT, false), (2, 'create table', 1, false), (3, 'load table', 1, true),
+             (4, 'drop table', 0, false), (5, 'create table', 1, true)) AS s(step, action, tables, loaded)
+"""
 TICKET_CSV_EXPORT_SQL = f"SELECT {', '.join(TICKET_NAMES)} FROM ({YEAR_TICKETS_SQL})"
 TICKET_FILE_INGEST_SQL = PARSED_LINES_SQL
 TICKET_MONTH_OVERWRITE_SQL = f"""
@@ -435,3 +470,28 @@ SELECT weekday, hour24, count(*) AS tickets FROM (
         FROM ({YEAR_TICKETS_SQL})))
 WHERE weekday IS NOT NULL AND hour24 IS NOT NULL GROUP BY 1, 2
 """
+
+
+def year_reports_sql(tickets: str) -> str:
+    """The fourteen reports over a statement that gives the year's tickets."""
+    def report(name: str, statement: str, value: str = "NULL", cnt: str = "NULL", section: str = "NULL") -> str:
+        rows = statement.replace(YEAR_TICKETS_SQL, tickets)
+        return (f"SELECT '{name}' AS report, CAST({section} AS VARCHAR) AS section, CAST({value} AS VARCHAR) AS value, "
+                f"CAST({cnt} AS BIGINT) AS cnt FROM ({rows})")
+
+    season_counts = TOP_CODES_PER_SEASON_SQL.replace("CAST(ranks AS INTEGER) AS ranks", "cnt")
+    return " UNION ALL ".join([
+        report("ticket_count", TICKET_COUNT_SQL, cnt="No_Of_Tickets"),
+        report("ticket_state_count", TICKET_STATE_COUNT_SQL, cnt="state_count"),
+        report("ticket_states", TICKET_STATES_SQL, "RegistrationState"),
+        report("tickets_missing_address", f"SELECT count(*) AS n FROM ({TICKETS_MISSING_ADDRESS_SQL})", cnt="n"),
+        report("top_violation_codes", TOP_VIOLATION_CODES_SQL, "ViolationCode", "cnt"),
+        report("top_body_types", TOP_BODY_TYPES_SQL, "VehicleBodyType", "cnt"),
+        report("top_vehicle_makes", TOP_VEHICLE_MAKES_SQL, "VehicleMake", "cnt"),
+        report("top_violation_precincts", TOP_VIOLATION_PRECINCTS_SQL, "ViolationPrecinct", "cnt"),
+        report("top_issuer_precincts", TOP_ISSUER_PRECINCTS_SQL, "IssuerPrecinct", "cnt"),
+        report("tickets_by_am_hour", TICKETS_BY_AM_HOUR_SQL, "hour", "violationsCountINAM"),
+        report("tickets_by_pm_hour", TICKETS_BY_PM_HOUR_SQL, "hour", "violationcountINPM"),
+        report("tickets_by_season", TICKETS_BY_SEASON_SQL, "season", "cnt"),
+        report("top_codes_per_time_bin", TOP_CODES_PER_TIME_BIN_SQL, "violationcode", "ViolationCount", "violationbin"),
+        report("top_codes_per_season", season_counts, "ViolationCode", "cnt", "season")])

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
+from kestrel.session import path_exists
+
 
 def _ddl_columns(schema: StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
@@ -20,13 +22,19 @@ def _ddl_columns(schema: StructType) -> str:
 def create_partitioned_table(spark: SparkSession, database: str, table: str, schema: StructType,
                              location: str, partition_col: str = "month",
                              compression: str = "snappy") -> str:
-    """Create the database and an external ORC table at ``location``; returns the qualified name."""
+    """Create the database and an external ORC table at ``location``; returns the qualified name.
+
+    A new table takes in the partitions that an earlier one left there."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{table}`"
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        return qualified
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified} ({_ddl_columns(schema)}, `{partition_col}` string) USING orc "
+        f"CREATE TABLE {qualified} ({_ddl_columns(schema)}, `{partition_col}` string) USING orc "
         f"PARTITIONED BY (`{partition_col}`) LOCATION '{location}' "
         f"OPTIONS ('compression' '{compression}', 'partitionOverwriteMode' 'dynamic')")
+    if path_exists(spark, location) and spark.conf.get("spark.sql.hive.manageFilesourcePartitions", "true") == "true":
+        spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     return qualified
 
 
@@ -61,18 +69,29 @@ def file_inventory(stored: DataFrame) -> DataFrame:
             .groupBy("file_name", "file_size").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def catalog_lifecycle(spark: SparkSession, database: str, table: str, df: DataFrame,
-                      location: str) -> DataFrame:
-    """Create ``database`` and an ORC table holding ``df`` at ``location``, list the database's
-    tables, then drop the table (the data files stay, as for any external table). Returns the
-    listing taken while the table existed and whether it exists after the drop."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+def catalog_lifecycle(rows: DataFrame, database: str, table: str, location: str,
+                      partition_col: str = "month") -> DataFrame:
+    """Create a database and an external table at ``location``, load ``rows``, drop the table and create it again.
+
+    Returns a row per step: ``step``, ``action``, the number of ``tables`` the database lists afterwards and the
+    ``row_count`` found under the table's name (NULL without the table). Dropping leaves the files, so the new
+    table holds the rows again. ``database`` must be new; it is dropped at the end, the files stay.
+    """
+    spark = rows.sparkSession
+    schema = StructType([f for f in rows.schema.fields if f.name != partition_col])
     qualified = f"`{database}`.`{table}`"
-    spark.sql(f"CREATE TABLE {qualified} ({_ddl_columns(df.schema)}) USING orc LOCATION '{location}'")
-    df.write.insertInto(qualified)
-    listed = [(t.name, t.database, bool(t.isTemporary)) for t in spark.catalog.listTables(database)]
-    spark.sql(f"DROP TABLE {qualified}")
-    exists_after = spark.catalog.tableExists(table, database)
-    return spark.createDataFrame(
-        [(name, db, temp, exists_after) for name, db, temp in listed],
-        "table string, database string, is_temporary boolean, exists_after_drop boolean")
+
+    def create() -> None:
+        create_partitioned_table(spark, database, table, schema, location, partition_col)
+
+    actions = [("create database", lambda: spark.sql(f"CREATE DATABASE `{database}`")), ("create table", create),
+               ("load table", lambda: overwrite_partitions(rows, qualified, partition_col)),
+               ("drop table", lambda: spark.sql(f"DROP TABLE {qualified}")), ("create table", create)]
+    steps = []
+    for number, (action, run) in enumerate(actions, 1):
+        run()
+        tables = spark.sql(f"SHOW TABLES IN `{database}`").where("not isTemporary").count()
+        exists = spark.catalog.tableExists(f"{database}.{table}")
+        steps.append((number, action, tables, spark.table(qualified).count() if exists else None))
+    spark.sql(f"DROP DATABASE `{database}` CASCADE")
+    return spark.createDataFrame(steps, "step int, action string, tables bigint, row_count bigint")

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from kestrel.plans import tickets as tickets_plans
 from kestrel.schemas import TICKET_COLUMNS, TICKET_NAMES
 from kestrel.sources.delimited import read_file_lines
 from kestrel.streaming import tickets
@@ -71,3 +72,20 @@ def test_a_stop_between_the_tables_loads_nothing_twice(spark, scratch, monkeypat
 def test_no_files_give_an_empty_account(spark, scratch):
     os.makedirs(os.path.join(scratch, "in"))
     assert tickets.run_intake(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out")).isEmpty()
+
+
+def test_reports_of_a_folder_of_files(spark, scratch):
+    write_file(scratch, "a.csv", [HEADER, ticket_line(1), ticket_line(2, "12/05/2017", "9"), ticket_line(3, "03/05/2016")])
+    write_file(scratch, "b.csv", [HEADER, ticket_line(4, "12/06/2017", "21"), HEADER])
+    found = {(r.report, r.section, r.value): r.cnt for r in tickets_plans.year_reports_from_files(spark, scratch).collect()}
+    assert found["ticket_count", None, None] == 3 and found["ticket_state_count", None, None] == 1
+    assert found["tickets_missing_address", None, None] == 3 and found["ticket_states", None, "NY"] is None
+    assert [key for key in found if key[0] == "top_violation_codes"] == [("top_violation_codes", None, "21"), ("top_violation_codes", None, "9")]
+    assert found["top_codes_per_season", "Winter", "9"] == found["top_codes_per_season", "Winter", "21"] == 1
+    assert found["tickets_by_season", None, "spring"] == 1
+
+
+def test_reports_without_tickets_keep_their_single_figures(spark, scratch):
+    write_file(scratch, "a.csv", [HEADER])
+    found = sorted(tuple(r) for r in tickets_plans.year_reports_from_files(spark, scratch).collect())
+    assert found == [(name, None, None, 0) for name in ("ticket_count", "ticket_state_count", "tickets_missing_address")]

@@ -22,6 +22,8 @@ CASES = [
     ("keyed_snapshot_as_of", plans.keyed_snapshot_as_of, plans.KEYED_SNAPSHOT_AS_OF_SQL),
     ("keyed_cell_versions", plans.keyed_cell_versions, plans.KEYED_CELL_VERSIONS_SQL),
     ("keyed_cell_history", plans.keyed_cell_history, plans.KEYED_CELL_HISTORY_SQL),
+    ("keyed_changes_between", plans.keyed_changes_between, plans.KEYED_CHANGES_BETWEEN_SQL),
+    ("flight_carrier_ranking", plans.flight_carrier_ranking, plans.FLIGHT_CARRIER_RANKING_SQL),
     ("family_profile", plans.family_profile, plans.FAMILY_PROFILE_SQL),
     ("key_range_profile", plans.key_range_profile, plans.KEY_RANGE_PROFILE_SQL),
     ("cell_snapshot_stream", plans.cell_snapshot_stream, plans.CELL_SNAPSHOT_STREAM_SQL),

@@ -18,6 +18,9 @@ CASES = [
     ("order_csv_export", plans.order_csv_export, plans.ORDER_CSV_EXPORT_SQL),
     ("order_item_totals_stream", plans.order_item_totals_stream, plans.ORDER_ITEM_TOTALS_SQL),
     ("order_hourly_windows", plans.order_hourly_windows, plans.ORDER_HOURLY_WINDOWS_SQL),
+    ("order_assembly_stream", plans.order_assembly_stream, plans.ORDER_ASSEMBLY_SQL),
+    ("order_customer_sessions", plans.order_customer_sessions, plans.ORDER_CUSTOMER_SESSIONS_SQL),
+    ("order_repeat_customers", plans.order_repeat_customers, plans.ORDER_REPEAT_CUSTOMERS_SQL),
     ("order_fan_out", plans.order_fan_out, plans.ORDER_FAN_OUT_SQL),
     ("order_end_to_end", plans.order_end_to_end, plans.ORDER_END_TO_END_SQL),
 ]

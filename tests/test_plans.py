@@ -61,9 +61,9 @@ def test_key_lookup_reaches_the_scan(spark, sf001):
     assert "EqualTo(row_key," in text
 
 
-def test_small_sides_are_broadcast_only_after_a_bound(spark, sf001):
+def test_top_precincts_and_their_codes_take_one_scan(spark, sf001):
     text = plan_text(tickets.codes_in_top_issuer_precincts(spark, sf001))
-    assert "BroadcastExchange" in text and "TakeOrderedAndProject" in text
+    assert "TakeOrderedAndProject" in text and text.count("Scan parquet  (") + text.count("Scan parquet (") == 1
 
 
 def test_month_partitions_are_pruned(spark, sf001):

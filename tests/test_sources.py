@@ -40,11 +40,14 @@ def test_csv_inferred_types_and_position_names(spark, sf001, scratch):
     assert back.count() == rows.count()
 
 
-def test_catalog_lifecycle_lists_then_drops(spark, sf001, scratch):
-    books = spark.read.parquet(os.path.join(sf001, "book_catalog.parquet"))
-    out = catalog_lifecycle(spark, "shelf", "books_lifecycle", books, os.path.join(scratch, "books_orc")).collect()
-    assert [(r["table"], r["database"]) for r in out if r["table"] == "books_lifecycle"] == [("books_lifecycle", "shelf")]
-    assert all(not r["exists_after_drop"] for r in out)
+def test_a_table_created_again_over_its_files_holds_its_rows(spark, scratch):
+    rows = spark.createDataFrame([(1, "201701"), (2, "201702"), (3, "201702")], "id int, month string")
+    first = [tuple(r) for r in catalog_lifecycle(rows, "shelf_one", "tickets", os.path.join(scratch, "one")).collect()]
+    assert first == [(1, "create database", 0, None), (2, "create table", 1, 0), (3, "load table", 1, 3),
+                     (4, "drop table", 0, None), (5, "create table", 1, 3)]
+    again = catalog_lifecycle(rows, "shelf_one", "tickets", os.path.join(scratch, "two")).collect()
+    assert [tuple(r) for r in again] == first
+    assert spark.read.orc(os.path.join(scratch, "one")).count() == 3
 
 
 def test_file_inventory_counts_every_stored_row(spark, sf001):

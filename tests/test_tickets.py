@@ -23,6 +23,8 @@ CASES = [
     ("top_codes_per_season", plans.top_codes_per_season, plans.TOP_CODES_PER_SEASON_SQL),
     ("codes_in_top_issuer_precincts", plans.codes_in_top_issuer_precincts, plans.CODES_IN_TOP_ISSUER_PRECINCTS_SQL),
     ("peak_bins_for_top_codes", plans.peak_bins_for_top_codes, plans.PEAK_BINS_FOR_TOP_CODES_SQL),
+    ("exceptional_codes_by_precinct", plans.exceptional_codes_by_precinct, plans.EXCEPTIONAL_CODES_BY_PRECINCT_SQL),
+    ("catalog_lifecycle", plans.catalog_lifecycle, plans.CATALOG_LIFECYCLE_SQL),
     ("ticket_monthly_summary", plans.ticket_monthly_summary, plans.TICKET_MONTHLY_SUMMARY_SQL),
     ("repeat_offender_plates", plans.repeat_offender_plates, plans.REPEAT_OFFENDER_PLATES_SQL),
     ("ticket_orc_load", plans.ticket_orc_load, plans.TICKET_ORC_LOAD_SQL),
