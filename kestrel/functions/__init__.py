@@ -123,8 +123,10 @@ def with_json(df: DataFrame, text: str, into: str) -> DataFrame:
     """Adds ``text`` (UTF-8 bytes or a string) as a VARIANT if all of it is one JSON value, else NULL.
 
     Spark's parser ignores what follows a complete value. The text is therefore parsed as the
-    first of two array elements; other text behind the value hides or displaces the second.
+    first of two array elements; other text behind the value hides or displaces the second. Of a
+    member that an object holds twice the last value counts, which is a setting of the session.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     valid = F.try_validate_utf8(F.col(text).cast("string"))
     parsed = df.withColumn("_parsed", F.try_parse_json(F.concat(F.lit("["), valid, F.lit(f',"{JSON_END}"]'))))
     whole = ((F.try_variant_get("_parsed", "$[1]", "string") == JSON_END)

@@ -107,10 +107,10 @@ def changes_between(log: DataFrame, a: int, b: int) -> DataFrame:
 def scan_rows(cells: DataFrame, families: tuple[str, ...] = FAMILIES) -> DataFrame:
     """One row per key with a live cell in ``families``: a qualifier-to-value map per family
     (entries in qualifier order), rows in ascending key order. A row's maps hold its distinct cells only, so they stay small
-    however many mutations the key received."""
-    kept = cells.where(F.col("family").isin(*families) & F.col("qualifier").isNotNull())
+    however many mutations the key received. A cell without a qualifier has no place in a map, but its row is listed."""
+    kept = cells.where(F.col("family").isin(*families))
     maps = [F.map_from_entries(F.array_sort(F.collect_list(
-        F.when(F.col("family") == fam, F.struct("qualifier", "value"))))).alias(fam) for fam in families]
+        F.when((F.col("family") == fam) & F.col("qualifier").isNotNull(), F.struct("qualifier", "value"))))).alias(fam) for fam in families]
     return kept.groupBy("row_key").agg(*maps).orderBy("row_key")
 
 

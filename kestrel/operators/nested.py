@@ -114,11 +114,12 @@ def summarize(maps: DataFrame, key: str, map_col: str) -> DataFrame:
 
 def json_keys_and_value(df: DataFrame, id_col: str, json_col: str, path: str) -> DataFrame:
     """Sorted top-level member names (NULL unless a JSON object) and the text at ``path``, which is
-    ``null`` for a JSON null and NULL where there is no such member or the text is not JSON."""
+    ``null`` for a JSON null and NULL where there is no such member or the text is not JSON. A repeated
+    member is listed once, with the text of its first value."""
     docs = with_json(df.select(id_col, json_col), json_col, "_json")
     is_null = F.schema_of_variant(F.try_variant_get("_json", path, "variant")) == "VOID"
     text = F.when(is_null, "null").otherwise(F.get_json_object(json_col, path))
-    return docs.select(id_col, F.when(F.col("_json").isNotNull(), F.array_sort(F.json_object_keys(json_col))).alias("keys"),
+    return docs.select(id_col, F.when(F.col("_json").isNotNull(), F.array_sort(F.array_distinct(F.json_object_keys(json_col)))).alias("keys"),
                        F.when(F.col("_json").isNotNull(), text).alias("value"))
 
 

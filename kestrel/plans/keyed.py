@@ -211,9 +211,9 @@ WHERE d.deleted_at IS NULL OR p.seq > d.deleted_at
 def _scan_sql(live: str) -> str:
     def fam(name: str) -> str:
         return (f"coalesce(map_from_entries(list(struct_pack(k := qualifier, v := value) ORDER BY qualifier) "
-                f"FILTER (WHERE family = '{name}')), MAP {{}}) AS \"{name}\"")
+                f"FILTER (WHERE family = '{name}' AND qualifier IS NOT NULL)), MAP {{}}) AS \"{name}\"")
     return (f"SELECT row_key, {fam('time')}, {fam('flight')} FROM ({live}) "
-            f"WHERE family IN ('time', 'flight') AND qualifier IS NOT NULL GROUP BY row_key")
+            f"WHERE family IN ('time', 'flight') GROUP BY row_key")
 
 
 _BUSIEST = "SELECT row_key FROM cell_mutations GROUP BY row_key ORDER BY count(*) DESC, row_key LIMIT {n}"

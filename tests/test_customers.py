@@ -44,6 +44,12 @@ def test_changes_bring_a_copy_up_to_date(spark):
     assert keyed.changes_between(log, 11, 11).isEmpty()
 
 
+def test_a_row_of_cells_without_qualifier_is_listed(spark):
+    log = spark.createDataFrame([(1, "r", "time", None, "v", "put"), (2, "s", "flight", "q", "v", "put")],
+                                "seq long, row_key string, family string, qualifier string, value string, op string")
+    assert [tuple(r) for r in keyed.scan_rows(keyed.live_cells(log)).collect()] == [("r", {}, {}), ("s", {}, {"q": "v"})]
+
+
 def test_a_correction_replaces_the_whole_flight(spark):
     def line(key, carrier, delay, cancelled="0"):
         fields = [key] + ["0"] * 22

@@ -6,6 +6,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from kestrel.operators import messages as msg
+from kestrel.operators import nested
 from kestrel.plans import orders as plans
 from kestrel.schemas import MESSAGE_SCHEMA
 from tests.oracle import normalise, spark_rows
@@ -89,3 +90,14 @@ def test_text_after_the_object_and_broken_bytes_are_rejected(spark):
     rows = [("t", 0, i, b"k", value, None) for i, value in enumerate(encoded)]
     status = {r["offset"]: r["status"] for r in msg.classify(spark.createDataFrame(rows, MESSAGE_SCHEMA)).collect()}
     assert status == {0: "valid", 1: "valid"} | {i: "rejected" for i in range(2, 7)}
+
+
+def test_the_last_of_repeated_members_counts(spark):
+    # A made-up message that states its quantity and another member twice.
+    value = GOOD[:-1] + ', "Quantity": 5, "Note": "a", "Note": "b"}'
+    rows = spark.createDataFrame([(value,)], "value string")
+    assert msg.with_decoded(rows).first()["Quantity"] == 5
+    props = rows.select(F.lit(1).alias("event_id"), F.col("value").alias("props"))
+    keys, note = nested.json_keys_and_value(props, "event_id", "props", "$.Note").select("keys", "value").first()
+    assert sorted(keys) == ["ItemName", "Note", "OrderDate", "OrderNumber", "ProductPrice", "Quantity", "Totalproducts"] and note == "a"
+    assert {r.prop: r.value for r in nested.integer_members(props, "event_id", "props").collect()}["Quantity"] == 5
