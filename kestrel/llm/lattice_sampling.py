@@ -18,7 +18,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.llm.files import record_batch
+from kestrel.llm.text_units import byte_view, slices
+
 SPACE = "▁"
 #: Bytes of characters outside the vocabulary, as stand-in characters that no text can hold.
 BYTE = 0xDC00
 FACTOR = 0x9E3779B97F4A7C15
-#: Texts that share one lattice.
-GROUP_ROWS = 1000
+#: Bytes of text that share one lattice, unless one text alone is longer.
+LATTICE_BYTES = 1 << 19
 
 
 @dataclass
@@ -63,6 +66,7 @@ class Lattice:
             self.shown.append(b"" if special else piece.replace(SPACE, " ").encode() if byte is None else bytes([byte]))
             if not special and SPACE not in piece[1:]:
                 pieces[piece if byte is None else chr(BYTE + byte)] = i, -math.log((i if byte is None else size) + 1)
+        self.shown_bytes = pa.array(self.shown, pa.large_binary())
         self.letters = {piece for piece in pieces if len(piece) == 1}
         self.longest = max(map(len, pieces))
         hashes = np.array([self._hash(piece) for piece in pieces], np.uint64)
@@ -149,7 +153,9 @@ class Lattice:
             live, at = live[on], at[on]
         if not found:
             return np.zeros(0, np.int64)
-        return np.concatenate(found)[np.argsort(np.concatenate(places), kind="stable")]
+        # small numbers are sorted digit by digit, which takes a fraction of the time
+        small = np.uint16 if len(words) <= 1 << 16 else np.int64
+        return np.concatenate(found)[np.argsort(np.concatenate(places).astype(small), kind="stable")]
 
     def edges_of(self, state: int) -> range:
         return range(int(self.first[state]), int(self.first[state + 1]))
@@ -224,6 +230,13 @@ class Lattice:
         states = self.place(list(numbers) or [SPACE])
         return [self.sample(states[words], k, seed) for words, seed in zip(split, seeds)]
 
+    def exact(self, samples: list[Sample], texts: list[str]) -> list[bool]:
+        """Whether each sample's pieces join to its text."""
+        pieces = self.shown_bytes.take(pa.array(np.concatenate([s.ids for s in samples])))
+        data, offsets = byte_view(pieces)
+        joined, cuts = data.tobytes(), offsets[np.cumsum([0, *(len(s.ids) for s in samples)])].tolist()
+        return [joined[start + 1:end] == text.encode() for start, end, text in zip(cuts, cuts[1:], texts)]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a segmentation; the space before its first word is not part of it."""
         return b"".join(map(self.shown.__getitem__, ids.tolist())).decode()[1:]
@@ -251,15 +264,16 @@ def sampled_segmentations(docs: DataFrame, model_file: str, k: int = 2, seed: in
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = worker_lattice(model_file)
         for batch in batches:
-            for start in range(0, batch.num_rows, GROUP_ROWS):
-                part = batch.slice(start, GROUP_ROWS)
-                keys, texts = part["doc_id"].to_pylist(), [text or "" for text in part["text"].to_pylist()]
-                seeds = [xxhash.xxh3_64_intdigest(f"{seed}/{key}") for key in keys]
-                rows = [(key, rank, s.ids.astype("<u2").tobytes(), len(s.ids), s.log_probability, s.inclusion,
-                         lattice.decode(s.ids) == text)
-                        for key, text, samples in zip(keys, texts, lattice.encode(texts, k, seeds)) for rank, s in enumerate(samples)]
-                columns = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+            keys = iter(batch["doc_id"].to_pylist())
+            for part in slices(batch["text"], LATTICE_BYTES):
+                texts = [text or "" for text in part.to_pylist()]
+                own = list(islice(keys, len(texts)))
+                drawn = lattice.encode(texts, k, [xxhash.xxh3_64_intdigest(f"{seed}/{key}") for key in own])
+                samples = [(key, rank, text, sample) for key, text, found in zip(own, texts, drawn) for rank, sample in enumerate(found)]
+                exact = lattice.exact([row[3] for row in samples], [row[2] for row in samples])
+                rows = [(key, rank, s.ids.astype("<u2").tobytes(), len(s.ids), s.log_probability, s.inclusion, same)
+                        for (key, rank, _, s), same in zip(samples, exact)]
+                yield record_batch(rows, schema)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encode, "doc_id long, rank int, ids binary, n_pieces long, log_probability double, inclusion double, exact boolean")

@@ -96,6 +96,13 @@ def encode_units(units: pa.Array, at_once: Callable[[str], np.ndarray], apart: C
     return pa.concat_arrays([joined, others]).take(pa.array(place))
 
 
+def joined_units(ids: pa.Array, units: pa.DictionaryArray, runs: np.ndarray) -> pa.LargeListArray:
+    """The ids of each text from the ``ids`` of its distinct units (see ``cut_units``)."""
+    tokens = ids.take(units.indices)
+    starts = tokens.offsets.to_numpy()[runs] if len(tokens) else np.zeros(len(runs), np.int64)
+    return pa.LargeListArray.from_arrays(pa.array(starts - starts[0]), tokens.flatten())
+
+
 def sums(values: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """The sum of ``values`` over each run; an empty run has 0."""
     total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])

@@ -194,7 +194,9 @@ def read_bundles(index: DataFrame, folder: str) -> DataFrame:
 
     frames = index.select("bundle", "frame").distinct()
     tasks = frames.groupBy("bundle", (F.col("frame") / 16).cast("int").alias("_part")).agg(F.collect_list("frame").alias("frames"))
-    return tasks.select("bundle", "frames").mapInArrow(
+    # the list of frames is small, so nothing but a fixed number keeps Spark from reading all in one task
+    spread = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks.select("bundle", "frames").repartition(spread).mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.files import new_name, open_folder, record_batch
-from kestrel.llm.unit_encoding import UnitEncoder, worker_encoder
+from kestrel.llm.text_units import slices
+from kestrel.llm.word_lexicon import WordMerges
 from kestrel.session import run_folder, stored
 
 MAGIC = b"WVLT0001"
@@ -143,18 +144,7 @@ def read_shard(data: bytes) -> tuple[WaveletMatrix, pa.Table]:
     return WaveletMatrix(size, planes, ranks), documents
 
 
-def _id_encoder(path: str) -> UnitEncoder:
-    from tokenizers import Tokenizer
-
-    wide = Tokenizer.from_file(path).get_vocab_size() > 1 << 16
-    pack = struct.Struct("<I" if wide else "<H").pack
-
-    def ids(piece: str, letters: str) -> bytes:
-        return b"".join([pack(token.id) for token in merge(letters)])
-
-    encoder = UnitEncoder(path, ids, lambda e: b"".join(map(pack, e.ids)), b"".join)
-    merge, encoder.kind = encoder.tokenizer.model.tokenize, np.uint32 if wide else np.uint16
-    return encoder
+_merges: dict[str, WordMerges] = {}
 
 
 def write_token_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0,
@@ -172,12 +162,13 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, at = open_folder(folder)
         partition = TaskContext.get().partitionId()
-        encoder = worker_encoder("ids", tokenizer_file, lambda: _id_encoder(tokenizer_file))
-        end = np.array([end_id], encoder.kind).tobytes()
+        merges = _merges.get(tokenizer_file) or _merges.setdefault(tokenizer_file, WordMerges(tokenizer_file))
+        kind = np.uint32 if len(merges.token_bytes) > 1 << 16 else np.uint16
+        end = np.array([end_id], kind).tobytes()
         ids, parts, size, number = [], [], 0, 0
 
         def close() -> pa.RecordBatch:
-            tokens = np.frombuffer(b"".join(parts), encoder.kind)
+            tokens = np.frombuffer(b"".join(parts), kind)
             lengths = [len(part) // tokens.itemsize for part in parts]
             name = new_name("tokens", partition, "wm")
             with files.open_output_stream(f"{at}/{name}", compression=None) as out:
@@ -185,13 +176,15 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, folder: str, end_id
             return record_batch([(partition, number, name, len(tokens))], shards)
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                piece = batch.slice(start, 256)
-                for doc_id, encoded in zip(piece["doc_id"].to_pylist(), encoder.encode(piece["text"].to_pylist())):
-                    ids.append(doc_id)
-                    parts.append(encoded + end)
+            keys = iter(batch["doc_id"].to_pylist())
+            for texts in slices(batch["text"]):
+                encoded = merges.encode_texts(texts)
+                tokens, cuts = encoded.flatten().to_numpy().astype(kind), encoded.offsets.to_pylist()
+                for first, last in zip(cuts, cuts[1:]):
+                    ids.append(next(keys))
+                    parts.append(tokens[first:last].tobytes() + end)
                     size += len(parts[-1])
-                    if size >= shard_tokens * encoder.kind().itemsize:
+                    if size >= shard_tokens * kind().itemsize:
                         yield close()
                         ids, parts, size, number = [], [], 0, number + 1
         if parts:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.files import new_name, open_folder
-from kestrel.llm.text_units import binary_array, byte_view, cut_units, encode_units, slices
+from kestrel.llm.text_units import binary_array, byte_view, cut_units, encode_units, joined_units, slices
 from kestrel.llm.unit_encoding import byte_letters
 from kestrel.session import run_folder, stored
 
@@ -87,6 +87,11 @@ class WordMerges:
     def encode(self, words: pa.Array) -> pa.LargeListArray:
         return encode_units(words, self._at_once, self._by_library, self._lengths, self._special)
 
+    def encode_texts(self, texts: pa.Array) -> pa.LargeListArray:
+        """Token ids of whole texts, each distinct word merged once; null texts have an empty list."""
+        units, runs = cut_units(texts)
+        return joined_units(self.encode(units.dictionary), units, runs)
+
 
 def compile_lexicon(words: list[bytes], ids: pa.Array) -> pa.Table:
     """The minimal transducer of ``words`` (ascending, distinct) with their token ``ids``.
@@ -172,9 +177,7 @@ class LexiconCodec:
         unseen = places < 0
         places[unseen] = len(self.lexicon.ids) + np.arange(unseen.sum())
         words = pa.concat_arrays([self.lexicon.ids, self.merges.encode(units.dictionary.filter(pa.array(unseen)))])
-        tokens = words.take(pa.array(places)).take(units.indices)
-        starts = tokens.offsets.to_numpy()[runs] if len(tokens) else np.zeros(len(runs), np.int64)
-        return pa.LargeListArray.from_arrays(pa.array(starts - starts[0]), tokens.flatten())
+        return joined_units(words.take(pa.array(places)), units, runs)
 
     def decode(self, ids: pa.Array) -> pa.LargeBinaryArray:
         """The UTF-8 bytes that each list of ids stands for."""

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.llm import lattice_sampling, page_blocks, warc_bundles
 from kestrel.llm.labelled_pages import labelled_pages
@@ -126,3 +127,10 @@ def test_segmentations_decode_to_the_text(odd_texts, tokenizers):
     again = lattice_sampling.sampled_segmentations(docs.repartition(3), path, k=3).collect()
     assert {(r.doc_id, r["rank"], bytes(r.ids)) for r in rows} == {(r.doc_id, r["rank"], bytes(r.ids)) for r in again}
     assert lattice_sampling.sampled_segmentations(docs.limit(0), path).isEmpty()
+
+
+def test_archives_are_read_back_by_several_tasks(spark, scratch):
+    pages = spark.createDataFrame([(i, f"u{i}", f"<p>{i}</p>" * 2000) for i in range(300)], "page_id long, url string, html string")
+    index = warc_bundles.write_bundles(pages, f"file://{scratch}")
+    rows = warc_bundles.read_bundles(index, f"file://{scratch}").withColumn("_task", F.spark_partition_id())
+    assert rows.select("_task").distinct().count() > 1 and rows.select("page_id").distinct().count() == 300
