@@ -17,13 +17,17 @@ MAIN = ("<p>{long}</p>", "<p>{long}<p>{long}</p>", "<p><b>{long}<br></b>{long}</
 #: Frames around the article; ``{main}`` takes the parts above.
 FRAMES = ("<article><h1>{title}</h1>{main}</article>", "<main><article><h1>{title}</h1>{main}</article></main>", "<article>{main}</article>",
           "<main><h1>{title}</h1>{main}</main>", "<div class='content'><h1>{title}</h1>{main}</div>", "<div id='post-body'>{main}</div>",
-          "<div class='article entry'><h1>{title}</h1>{main}</div>", "<div role='main'><h1>{title}</h1>{main}</div>")
+          "<div class='article entry'><h1>{title}</h1>{main}</div>", "<div role='main'><h1>{title}</h1>{main}</div>",
+          "<section>{main}</section>", "<section class='{word}'><h2>{title}</h2>{main}</section>", "<div>{main}</div>",
+          "<div class='{word} {word}'>{main}</div>", "<div id='{word}'><div class='{word}'><h1>{title}</h1>{main}</div></div>",
+          "<div class='story'>{main}</div>", "<table><tr><td class='{word}'>{main}</td></tr></table>", "<h1>{title}</h1>{main}", "{main}")
 #: Parts that are no main text, before, inside and behind the article.
 LINKS = "<ul><li><a href='/a'>{word}</a></li><li><a href='/b'>{word}</a></li><li><a href='/c'>{title}</a></li></ul>"
 BEFORE = (f"<nav>{LINKS}</nav>", f"<div class='menu'>{LINKS}</div>", "<header><h1>{title}</h1><p>{short}</p></header>", "<div class='ad'>{short}</div>",
           "<div class='ad'>{long}</div>", "<div id='cookie-notice'><p>{long}</p></div>", "<div class='banner notice'>{short}</div>",
           "<form><label>{word}</label><button>{word}</button></form>", "<div class='breadcrumb'><a href='/'>{word}</a> {word}</div>",
-          "<aside><h3>{title}</h3><p>{long}</p></aside>", "<div class='sidebar'><p>{long}</p></div>", "<div class='header'>{title}</div>")
+          "<aside><h3>{title}</h3><p>{long}</p></aside>", "<div class='sidebar'><p>{long}</p></div>", "<div class='header'>{title}</div>",
+          f"<div class='{{word}}'>{LINKS}</div>", f"<table><tr><td>{LINKS}</td></tr></table>", "<div id='{word}'><a href='/'>{word}</a> <a href='/n'>{word}</a></div>")
 INSIDE = ("<aside><p>{long}</p></aside>", "<div class='ad'>{short}</div>", "<div class='share social'><a href='/s'>{word}</a></div>",
           "<form><p>{short}</p></form>", "<nav><a href='/n'>{title}</a></nav>", "<div class='promo newsletter'><p>{short}</p></div>",
           "<section class='comments'><p>{long}</p></section>", "<div class='advert sponsored'><p>{long}</p></div>", "<footer>{short}</footer>")
@@ -32,7 +36,7 @@ BEHIND = ("<footer>&copy; {title}. {long}</footer>", "<footer><p>{short}</p></fo
           "<aside class='related'><h2>{title}</h2><p>{short}</p></aside>", "<div class='ad'>{short}</div>", f"<div class='related'>{LINKS}</div>")
 
 
-def labelled_pages(count: int = 120, seed: int = 5) -> list[tuple[str, list[int]]]:
+def labelled_pages(count: int = 300, seed: int = 5) -> list[tuple[str, list[int]]]:
     """Pages and, for each of their leaf blocks, 1 for main text or 0."""
     from kestrel.llm.page_blocks import leaf_blocks
 
@@ -48,7 +52,7 @@ def labelled_pages(count: int = 120, seed: int = 5) -> list[tuple[str, list[int]
 
     pages = []
     for _ in range(count):
-        parts = [(fill(part), 0) for part in rng.sample(BEFORE, rng.randint(1, 4))]
+        parts = [(fill(part), 0) for part in rng.sample(BEFORE, rng.randint(0, 4))]
         head, tail = rng.choice(FRAMES).split("{main}")
         parts.append((fill(head), 1))
         for part in rng.choices(MAIN, k=rng.randint(1, 7)):
@@ -56,7 +60,7 @@ def labelled_pages(count: int = 120, seed: int = 5) -> list[tuple[str, list[int]
             if rng.random() < 0.15:
                 parts.append((fill(rng.choice(INSIDE)), 0))
         parts.append((tail, 1))
-        parts += [(fill(part), 0) for part in rng.sample(BEHIND, rng.randint(1, 3))]
+        parts += [(fill(part), 0) for part in rng.sample(BEHIND, rng.randint(0, 3))]
         labels = [main for part, main in parts for _ in leaf_blocks(part)]
         pages.append((f"<html><body>{''.join(part for part, _ in parts)}</body></html>", labels))
     return pages

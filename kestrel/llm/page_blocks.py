@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +33,13 @@ RAW = ("script", "style", "textarea", "title", "iframe", "noscript")
 #: Elements that end an open one of the same row when they start.
 CLOSES = {name: frozenset(ends.split()) for name, ends in {
     "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}.items()}
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+INLINE_OR_P = INLINE | {"p"}
+#: A tag; quotes hide a ``>`` only right behind an equals sign. Nothing is read twice.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""")
+#: A tag whose quotes do not matter, for pages with one that never ends.
+PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
+#: Elements nested deeper than this stand beside each other, as in browsers.
+DEEPEST = 512
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -48,8 +55,10 @@ def leaf_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     path: list[tuple[str, tuple[str, ...]]] = []
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked = at = hidden = 0
+    tag, last = TAG, page.rfind(">")
 
     def flush() -> None:
         nonlocal linked
@@ -59,11 +68,16 @@ def leaf_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    def end_head() -> None:
+    def pop() -> str:
         nonlocal hidden
+        name, _ = path.pop()
+        opened[name] -= 1
+        hidden -= name in HIDDEN
+        return name
+
+    def end_head() -> None:
         if path and path[-1][0] == "head":
-            path.pop()
-            hidden -= 1
+            pop()
 
     def add(text: str) -> None:
         nonlocal linked
@@ -71,27 +85,39 @@ def leaf_blocks(page: str) -> list[Block]:
             end_head()
         if not hidden:
             parts.append(text)
-            if any(name == "a" for name, _ in path):
+            if opened["a"]:
                 linked += len(text)
 
     while at < len(page):
-        found = MARKUP.search(page, at)
-        add(page[at:found.start()] if found else page[at:])
-        if not found:
+        start = page.find("<", at, last)
+        if start < 0:
+            add(page[at:])
             break
-        at = found.end()
-        if not found[2]:
+        if start > at:
+            add(page[at:start])
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 2)
+            at = end + 3 if end >= 0 else len(page)
             continue
+        if page.startswith(("<!", "<?"), start):
+            at = page.find(">", start) + 1
+            continue
+        found = tag.match(page, start)
+        if not found and page[start + 1:start + 3].lstrip("/")[:1].isalpha():
+            tag = PLAIN_TAG
+            found = tag.match(page, start)
+        if not found:
+            add("<")
+            at = start + 1
+            continue
+        at = found.end()
         name = found[2].lower()
         if found[1]:
             if name not in INLINE:
                 flush()
-            if any(own == name for own, _ in path):
-                while path:
-                    own, _ = path.pop()
-                    hidden -= own in HIDDEN
-                    if own == name:
-                        break
+            if opened[name]:
+                while pop() != name:
+                    pass
             continue
         if name not in IN_HEAD:
             end_head()
@@ -99,18 +125,21 @@ def leaf_blocks(page: str) -> list[Block]:
             add(" ")
         elif name not in INLINE:
             flush()
-            while path and path[-1][0] in INLINE | {"p"}:
-                path.pop()
+            while path and path[-1][0] in INLINE_OR_P:
+                pop()
             if path and path[-1][0] in CLOSES.get(name, ()):
-                path.pop()
+                pop()
         if name in VOID or found[3].endswith("/") and name not in INLINE:
             continue
         if name in RAW:
             end = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
+        if len(path) >= DEEPEST:
+            pop()
         marks = tuple(word for m in NAMES.finditer(found[3]) for word in re.findall(r"[a-z]+", (m[1] or m[2] or m[3] or "").lower()))
         path.append((name, marks))
+        opened[name] += 1
         hidden += name in HIDDEN
     flush()
     return blocks
