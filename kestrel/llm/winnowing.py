@@ -2,16 +2,17 @@
 
 Every run of ``GRAM`` words has a hash, and of the hashes in each window of ``WINDOW`` neighbours
 the smallest is kept. A span of ``SPAN`` words shared by a document and an item fills such a window
-on both sides, so both keep the same hash. Where kept hashes meet, the texts are compared word by
-word along that alignment, which gives exactly the shared spans. All work is in DataFrame
-expressions.
+on both sides, so both keep the same hash. Hits are extended only in texts where kept hashes meet:
+every span of such a text is looked up among the spans of the items by two 64-bit hashes, and
+overlapping spans are counted once. The work grows with the words of a text, however often it repeats
+them. All of it is in DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.session import run_folder, stored
@@ -57,82 +58,58 @@ def kept_hashes(text: Column, short: list[int]) -> Column:
         *(gram_hashes(words, n) for n in short)))
 
 
-def alignments(words: Column, met: Column, sizes: list[int]) -> Column:
-    """Distinct ``(item, shift)`` under which a met hash of an item falls on the text's words."""
-    def of_size(n: int) -> Column:
-        placed = F.transform(gram_hashes(words, n), lambda h, i: F.struct(h.alias("hash"), i.cast("int").alias("place")))
-        known = let(F.transform(met, lambda m: m["hash"]), lambda hashes: F.filter(
-            placed, lambda g: F.array_contains(hashes, g["hash"])))
-        return F.flatten(F.transform(known, lambda g: F.transform(
-            F.filter(met, lambda m: m["hash"] == g["hash"]),
-            lambda m: F.struct(m["item"].alias("item"), (g["place"] - m["at"]).alias("shift")))))
-    return F.array_distinct(F.concat(*map(of_size, sizes)))
+def spans(words: Column, n: Column) -> Column:
+    """Every run of ``n`` words: ``n``, its first word ``at`` and two hashes."""
+    starts = F.sequence(F.lit(1), F.size(words) - (n - 1))
+    runs = F.transform(starts, lambda i: let(F.slice(words, i, n), lambda run: F.struct(
+        n.alias("n"), i.alias("at"), F.xxhash64(run).alias("hash"), F.xxhash64(F.lit("again"), run).alias("check"))))
+    return F.when(F.size(words) >= n, runs).otherwise(F.array().cast("array<struct<n:int,at:int,hash:bigint,check:bigint>>"))
 
 
 def text_key(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
-def numbered_items(items: DataFrame, folder: str) -> DataFrame:
-    """Items that hold a word, each under a number of its own, with its words."""
-    listed = items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
-    return stored(listed.withColumn("item", F.monotonically_increasing_id()), folder, "items")
+def item_fingerprints(items: DataFrame) -> DataFrame:
+    """The hashes that a text with a span of some item must keep too. Items too short for a full span
+    are found by their first words instead."""
+    words, grams = F.col("words"), gram_hashes(F.col("words"), GRAM)
+    kept = (F.when(F.size(words) < GRAM, F.array(F.xxhash64(words))).when(F.size(words) < SPAN, F.slice(grams, 1, 1))
+            .otherwise(least_of_windows(grams, WINDOW)))
+    return items.select(F.explode(kept).alias("hash")).distinct()
 
 
-def item_fingerprints(items: DataFrame, folder: str) -> tuple[DataFrame, list[int]]:
-    """``hash``, ``item`` and ``at``: the item's places that a shared span must meet.
-
-    Items too short for a full span are found by their first words instead. The run lengths that
-    this needs, at most ``GRAM`` numbers, are returned too.
-    """
-    grams = F.when(F.size("words") < GRAM, F.array(F.xxhash64("words"))).otherwise(gram_hashes(F.col("words"), GRAM))
-    hashed = items.select("item", F.size("words").alias("n"), grams.alias("grams"))
-    kept = F.when(F.col("n") >= SPAN, least_of_windows(F.col("grams"), WINDOW)).otherwise(F.slice("grams", 1, 1))
-    placed = hashed.withColumn("kept", kept).select("item", "n", "kept", F.posexplode("grams").alias("at", "hash"))
-    placed = placed.where(F.array_contains("kept", F.col("hash")) & ((F.col("n") >= SPAN) | (F.col("at") == 0)))
-    short = items.where(F.size("words") < SPAN).select(F.least(F.size("words"), F.lit(GRAM)).alias("n")).distinct()
-    return stored(placed.select("hash", "item", "at"), folder, "fingerprints"), sorted(row.n for row in short.collect())
-
-
-def shared_runs(words: Column, item_words: Column, shift: Column) -> Column:
-    """Positions of ``words`` in runs that equal ``item_words`` moved by ``shift``, for runs of a
-    full span or of the whole item."""
-    places = F.sequence(F.lit(0), F.size(item_words) - 1)
-    same = F.transform(places, lambda i: F.when(
-        (i + shift >= 0) & F.get(words, i + shift).eqNullSafe(F.get(item_words, i)), F.lit(1)).otherwise(F.lit(0)))
-    need = F.least(F.size(item_words), F.lit(SPAN))
-    begin = F.struct(F.lit(0).alias("run"), F.lit(0).alias("i"), F.array().cast("array<int>").alias("hits"))
-
-    def step(state: Column, one: Column) -> Column:
-        run = F.when(one == 1, state["run"] + 1).otherwise(F.lit(0))
-        first = F.when(run == need, state["i"] - need + 1).otherwise(state["i"])
-        hits = F.when(run >= need, F.concat(state["hits"], F.sequence(first + shift, state["i"] + shift))).otherwise(state["hits"])
-        return F.struct(run.alias("run"), (state["i"] + 1).alias("i"), hits.alias("hits"))
-
-    return F.aggregate(same, begin, step)["hits"]
+def item_spans(items: DataFrame) -> DataFrame:
+    """Each distinct span of the items with the ids of all items that hold it. An item shorter than a
+    full span is one span."""
+    found = spans(F.col("words"), F.least(F.size("words"), F.lit(SPAN)))
+    return (items.select(F.col("item_id").cast("string").alias("item_id"), F.explode(found).alias("span"))
+            .groupBy("span.n", "span.hash", "span.check").agg(F.collect_set("item_id").alias("items")))
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, folder: str) -> DataFrame:
     """Per distinct text with a shared span: ``_key``, ``n_hit`` words in such spans, ``item_ids``.
 
-    Copies of a text are compared once.
+    Copies of a text are looked through once.
     """
-    items = numbered_items(items, folder)
-    prints, short = item_fingerprints(items, folder)
+    items = stored(items.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0), folder, "items")
+    # at most SPAN numbers
+    sizes = sorted(row.n for row in items.select(F.least(F.size("words"), F.lit(SPAN)).alias("n")).distinct().collect())
+    short = sorted({min(n, GRAM) for n in sizes if n < SPAN})
     keyed = docs.select(text_key(F.col("text")).alias("_key"), F.xxhash64("doc_id").alias("_copy"), "text")
     hashed = keyed.select("_key", "_copy", F.explode(kept_hashes(F.col("text"), short)).alias("hash"))
-    met = hashed.join(prints, "hash").groupBy("_key").agg(
-        F.min("_copy").alias("_copy"), F.collect_set(F.struct("hash", "item", "at")).alias("met"))
+    met = hashed.join(stored(item_fingerprints(items), folder, "fingerprints"), "hash").groupBy("_key").agg(F.min("_copy").alias("_copy"))
     # a merge join at every size: the met texts grow with the documents
     texts = keyed.join(stored(met, folder, "met").hint("merge"), ["_key", "_copy"]).dropDuplicates(["_key"])
-    texts = texts.select("_key", let(words_of(F.col("text")), lambda words: F.struct(
-        words.alias("words"), alignments(words, F.col("met"), sorted({GRAM, *short})).alias("pairs"))).alias("t"))
-    placed = texts.select("_key", "t.words", F.explode("t.pairs").alias("pair"))
-    aligned = placed.select("_key", "words", "pair.*").join(items.withColumnRenamed("words", "item_words"), "item")
-    hits = aligned.select("_key", "item_id", shared_runs(F.col("words"), F.col("item_words"), F.col("shift")).alias("hits"))
-    hits = hits.where(F.size("hits") > 0).groupBy("_key").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("hits")))).cast("long").alias("n_hit"),
-        F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+    found = F.concat(*[spans(F.col("words"), F.lit(n)) for n in sizes or [SPAN]])
+    placed = texts.select("_key", words_of(F.col("text")).alias("words")).select("_key", F.inline(found))
+    hits = placed.join(stored(item_spans(items), folder, "spans"), ["n", "hash", "check"])
+    earlier = Window.partitionBy("_key").orderBy("at", "n").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.col("at") + F.col("n")
+    covered = F.greatest(F.lit(0), end - F.greatest(F.col("at"), F.coalesce(F.max(end).over(earlier), F.lit(0))))
+    hits = hits.select("_key", "items", covered.alias("_covered")).groupBy("_key").agg(
+        F.sum("_covered").cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"))
     return stored(hits, folder, "hits")
 
 
