@@ -7,7 +7,10 @@ each stage's result before the next one reads it, so a failed run loses one stag
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.llm import combination_join, lattice_sampling, rule_forest, secret_ledger, winnowing
 from kestrel.llm.jobs import tokenizer_path
@@ -15,25 +18,36 @@ from kestrel.session import run_folder, stored
 from kestrel.sources.tables import read_table
 
 
+def kept_by(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``choose`` keeps, with the columns of ``docs``.
+
+    While it runs, all columns but ``doc_id`` and ``text`` have names of their own, so that no column that
+    ``choose`` adds takes the place of one of theirs.
+    """
+    own = [name if name in ("doc_id", "text") else f"_column_{i}" for i, name in enumerate(docs.columns)]
+    return choose(docs.toDF(*own)).select(*[F.col(inner).alias(name) for inner, name in zip(own, docs.columns)])
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the fixed limits or look unlike good documents."""
-    return rule_forest.judge(docs, read_table(spark, data_dir, "labels")).where("kept").select(docs.columns)
+    labels = read_table(spark, data_dir, "labels")
+    return kept_by(docs, lambda own: rule_forest.judge(own, labels).where("kept"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group with at least 80 % of their five-word shingles in common."""
-    return combination_join.one_of_each_group(docs).select(docs.columns)
+    return kept_by(docs, combination_join.one_of_each_group)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in a benchmark."""
-    judged = winnowing.with_contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return judged.where("not contaminated").select(docs.columns)
+    items = read_table(spark, data_dir, "benchmark")
+    return kept_by(docs, lambda own: winnowing.with_contamination(own, items).where("not contaminated"))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask credentials; all documents stay."""
-    return secret_ledger.without_secrets(docs)
+    return kept_by(docs, secret_ledger.without_secrets)
 
 
 def segmentations(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
