@@ -7,8 +7,9 @@ into more slices than two linked documents can have differences, so at least one
 whole. Candidates are then compared shingle by shingle.
 
 Copies of a shingle set are one node from the start. A bucket of candidates is first compared with
-a few leaders only; afterwards just the pairs that still lie in different groups are compared, so
-large groups of near copies cost a few comparisons per document and no link is lost.
+a few leaders only; afterwards members that still lie in different groups are compared by short
+outlines within blocks of bounded size. Only pairs whose outlines allow a link leave a block, so no
+link is lost and versions that are just too different to link take no room.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ FREQUENT, MAX_FREQUENT = 4, 1 << 21
 LEADERS = 4
 #: Bits of the parity map that rules out most unrelated pairs.
 PARITY_BITS = 2048
+#: Bits of its shorter form, the outline.
+OUTLINE_BITS = 512
+#: Members of a bucket that are compared with each other, or with as many others, at a time.
+BLOCK = 4096
 
 _factors = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -62,11 +67,18 @@ def set_key(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
-def parity_map(shingles: np.ndarray) -> bytes:
+def parity_map(shingles: np.ndarray, bits: int = PARITY_BITS) -> bytes:
     """Whether an odd number of shingles falls on each bit. Two maps differ in no more bits than
     the sets have differences."""
-    counts = np.bincount(shingles & (PARITY_BITS - 1), minlength=PARITY_BITS)
-    return np.packbits(counts & 1).tobytes()
+    return np.packbits(np.bincount(shingles & (bits - 1), minlength=bits) & 1).tobytes()
+
+
+def may_link(apart: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with ``sizes`` shingles in all and at least ``apart`` differences can be linked.
+
+    Sets that differ in d of s shingles have the similarity (s - d) / (s + d).
+    """
+    return 100 * (sizes - apart) >= percent * (sizes + apart)
 
 
 def first_needed(n: int, percent: int) -> int:
@@ -75,9 +87,9 @@ def first_needed(n: int, percent: int) -> int:
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``key``, ``n``, ``parity`` and the ``low`` shingles, twice as many as needed."""
+    """``doc_id``, ``key``, ``n``, ``parity``, ``outline`` and the ``low`` shingles, twice as many as needed."""
     out = pa.schema([("doc_id", pa.int64()), ("key", pa.binary()), ("n", pa.int64()), ("parity", pa.binary()),
-                     ("low", pa.list_(pa.int64()))])
+                     ("outline", pa.binary()), ("low", pa.list_(pa.int64()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,10 +101,11 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array([set_key(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([parity_map(s) for s in sets], pa.binary()),
+                    pa.array([parity_map(s, OUTLINE_BITS) for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(low), pa.int64()))], schema=out)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, key binary, n long, parity binary, low array<long>")
+        describe, "doc_id long, key binary, n long, parity binary, outline binary, low array<long>")
 
 
 def is_in(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
@@ -218,9 +231,8 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str, name
         if not len(a):
             return pd.Series(dtype=bool)
         left, right = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (a, b))
-        apart, sizes = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64), (n_a + n_b).to_numpy()
-        # sets that differ in d of s = n_a + n_b have the similarity (s - d) / (s + d)
-        return pd.Series(100 * (sizes - apart) >= percent * (sizes + apart))
+        apart = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+        return pd.Series(may_link(apart, (n_a + n_b).to_numpy(), percent))
 
     @F.pandas_udf("boolean")
     def similar(a: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -248,6 +260,66 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str, name
     return stored(compared.where(similar("a_text", "b_text")).select("a", "b").distinct(), folder, f"{name}_linked")
 
 
+def pairs_between_groups(members: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """Pairs ``a``, ``b`` of one block and different groups that their sizes and outlines allow to link.
+
+    Members of a block follow each other; each is compared with the next one, then with the one after
+    that, and so on, for all blocks at once.
+    """
+    sig, first, second, part, n, pairs = (members[c].to_numpy(zero_copy_only=False) for c in (
+        "sig", "first", "second", "part", "n", "pairs"))
+    group, outline = (np.frombuffer(b"".join(members[c].to_pylist()), np.uint64).reshape(len(n), -1) for c in ("group", "outline"))
+    starts = np.flatnonzero(np.concatenate([[True], (sig[1:] != sig[:-1]) | (first[1:] != first[:-1]) | (second[1:] != second[:-1])]))
+    ends = np.repeat(np.append(starts[1:], len(n)), np.diff(np.append(starts, len(n))))
+    x, found = np.arange(len(n)), []
+    for shift in range(1, len(n)):
+        x = x[x + shift < ends[x]]
+        if not len(x):
+            break
+        y = x + shift
+        wanted = (group[x] != group[y]).any(axis=1) & (pairs[x] | pairs[y]) & ((first[x] == second[x]) | (part[x] != part[y]))
+        wanted &= 100 * np.minimum(n[x], n[y]) >= percent * np.maximum(n[x], n[y])
+        a, b = x[wanted], y[wanted]
+        apart = np.bitwise_count(outline[a] ^ outline[b]).sum(axis=1, dtype=np.int64)
+        close = may_link(apart, n[a] + n[b], percent)
+        found.append((a[close], b[close]))
+    a, b = (np.concatenate([np.zeros(0, np.int64), *(pair[i] for pair in found)]) for i in (0, 1))
+    return pa.RecordBatch.from_arrays([members["key"].take(pa.array(a)), members["key"].take(pa.array(b))], ["a", "b"])
+
+
+def between_groups(placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of set keys that share a bucket, lie in different groups and may be linked.
+
+    Buckets are dealt into parts of about BLOCK members, and every two parts meet in a block of their own.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            batch = batch if held is None else pa.concat_batches([held, batch])
+            if not batch.num_rows:
+                continue
+            same = np.ones(batch.num_rows, bool)
+            for name in ("sig", "first", "second"):
+                values = batch[name].to_numpy()
+                same &= values == values[-1]
+            last = int(np.argmax(same))
+            if last:
+                yield pairs_between_groups(batch.slice(0, last), percent)
+            held = batch.slice(last)
+        if held is not None and held.num_rows:
+            yield pairs_between_groups(held, percent)
+
+    mixed = placed.groupBy("sig").agg(F.count("*").alias("size"), F.min("group").alias("least"), F.max("group").alias("most"))
+    mixed = mixed.where("least <> most").select("sig", F.ceil(F.col("size") / BLOCK).alias("parts"))
+    members = placed.join(mixed, "sig").withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    members = members.select("sig", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"),
+                             "part", "key", "n", "pairs", "group", "outline")
+    block = ["sig", "first", "second"]
+    found = members.repartition(*block).sortWithinPartitions(*block).mapInArrow(compare, "a binary, b binary")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable by links.
 
@@ -268,18 +340,10 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Data
     groups = connected(links, folder, "early")
     release_shuffles(docs.sparkSession)
 
-    placed = shared.join(groups, "key", "left").select(
-        "sig", "key", "n", "pairs", F.coalesce("group", "key").alias("group"))
-    placed = stored(placed, folder, "placed")
-    heads = placed.groupBy("sig", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("pairs").alias("pairs"))
-    x, y = heads.alias("x"), heads.alias("y")
-    near = F.expr(f"100 * x.high >= {percent} * y.low and 100 * y.high >= {percent} * x.low and (x.pairs or y.pairs)")
-    apart = x.join(y, (F.col("x.sig") == F.col("y.sig")) & (F.col("x.group") < F.col("y.group")) & near).select(
-        F.col("x.sig").alias("sig"), F.col("x.group").alias("group"), F.col("y.group").alias("other"))
-    left = apart.join(placed, ["sig", "group"]).select("sig", "other", F.col("key").alias("a"), F.col("n").alias("a_n"))
-    right = placed.select("sig", F.col("group").alias("other"), F.col("key").alias("b"), F.col("n").alias("b_n"))
-    rest = left.join(right, ["sig", "other"]).where(f"100 * a_n >= {percent} * b_n and 100 * b_n >= {percent} * a_n")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    outlines = sets.where("n > 0 and doc_id is not null").groupBy("key").agg(F.min("outline").alias("outline"))
+    placed = shared.join(groups, "key", "left").join(outlines, "key").select(
+        "sig", "key", "n", "pairs", F.coalesce("group", "key").alias("group"), "outline")
+    rest = between_groups(stored(placed, folder, "placed"), percent)
     rest = stored(rest.join(first.distinct(), ["a", "b"], "left_anti"), folder, "rest")
     release_shuffles(docs.sparkSession)
     late = linked(rest, sets, docs, folder, "late", width, percent)
