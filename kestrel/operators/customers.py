@@ -64,3 +64,29 @@ def repeat_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
             .agg(F.sum("orders").alias("orders"), F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order"),
                  F.sum("revenue").cast("double").alias("revenue"), best["ItemName"].alias("favourite_item"))
             .where(F.col("orders") >= 2))
+
+
+def item_suggestions(rows: DataFrame, customers: DataFrame, places: int = 3) -> DataFrame:
+    """The ``places`` items that go best with what a customer orders, among those never ordered.
+
+    Two items are alike by the customers who have both over those who have either, in whole millionths;
+    an item scores the sum over the customer's items. Customers with the same items get the same answer, so
+    pairs and scores are computed once per different set of items. A set is no longer than the menu.
+    """
+    name = F.lower(F.trim("ItemName"))
+    bought = (rows.where("OrderNumber is not null").select("OrderNumber", name.alias("item")).where("item <> ''").distinct()
+              .join(_known_customers(customers), "OrderNumber").select("CustomerNumber", "item"))
+    sets = bought.groupBy("CustomerNumber").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    shared = sets.groupBy("items").agg(F.min("CustomerNumber").alias("_set"), F.count(F.lit(1)).alias("_customers"))
+    pairs = (shared.select("items", "_customers", F.explode("items").alias("a")).select("a", F.explode("items").alias("b"), "_customers")
+             .groupBy("a", "b").agg(F.sum("_customers").alias("_both")))
+    single = pairs.where("a = b")
+    alike = (pairs.where("a <> b").join(single.select("a", F.col("_both").alias("_a")), "a")
+             .join(single.select("b", F.col("_both").alias("_b")), "b")
+             .select("a", F.col("b").alias("item"), F.expr("1000000 * _both div (_a + _b - _both)").alias("_likeness")))
+    scores = (shared.select("_set", "items", F.explode("items").alias("a")).join(alike, "a")
+              .where(~F.array_contains("items", F.col("item"))).groupBy("_set", "item").agg(F.sum("_likeness").alias("score")))
+    best_first = Window.partitionBy("_set").orderBy(F.desc("score"), "item")
+    best = scores.where("score > 0").withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+    return (sets.join(shared.select("items", "_set"), "items").select("CustomerNumber", "_set").join(best, "_set")
+            .select("CustomerNumber", "place", "item", "score"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import strict_int, strip_edges
@@ -61,3 +61,50 @@ def carrier_ranking(lines: DataFrame) -> DataFrame:
         (F.sum(flown) / F.count(flown)).alias("mean_delay"))
     place = F.dense_rank().over(Window.partitionBy("origin", "dest").orderBy(F.asc_nulls_last("mean_delay")))
     return carriers.withColumn("place", F.when(F.col("mean_delay").isNotNull(), place))
+
+
+def clock_minutes(text: Column) -> Column:
+    """Minutes since midnight of ``HHMM`` digits, leading zeros optional; NULL for anything else."""
+    value = F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("int"))
+    return F.when((value < 2400) & (value % 100 < 60), F.floor(value / 100) * 60 + value % 100)
+
+
+def timed_flights(lines: DataFrame) -> DataFrame:
+    """Flown flights as last sent: ``origin``, ``dest`` and the minutes ``leaves`` and ``lands`` since 1970.
+
+    An arrival earlier in the day than the departure is on the next day.
+    """
+    f = F.col("fields")
+    airports = [F.upper(strip_edges(F.get(f, i))).alias(name) for name, i in (("origin", 17), ("dest", 18))]
+    date = [F.when(F.get(f, i).rlike(r"^[0-9]+\z"), F.get(f, i).try_cast("int")) for i in (1, 2, 3)]
+    midnight = F.try_make_timestamp_ntz(*date, F.lit(0), F.lit(0), F.lit(0).cast("decimal(16,6)"))
+    day = F.unix_date(midnight.cast("date")).cast("long") * 1440
+    latest = line_fields(lines).where((F.size(f) >= 23) & (F.get(f, 0) != "RowKey")).groupBy(F.get(f, 0).alias("row_key")).agg(
+        F.max_by(F.struct(*airports, (strip_edges(F.get(f, 22)) == "1").alias("is_cancelled"), day.alias("day"),
+                          clock_minutes(F.get(f, 6)).alias("out"), clock_minutes(F.get(f, 8)).alias("in")), "line_no").alias("flight"))
+    flown = latest.select("flight.*").where("not is_cancelled and origin <> '' and dest <> ''")
+    lands = F.col("day") + F.col("in") + F.when(F.col("in") < F.col("out"), 1440).otherwise(0)
+    return flown.select("origin", "dest", (F.col("day") + F.col("out")).alias("leaves"), lands.alias("lands")).dropna()
+
+
+def connections(flights: DataFrame, min_wait: int = 45, max_wait: int = 360) -> DataFrame:
+    """Journeys over three airports with one change of ``min_wait`` to ``max_wait`` minutes: how many there
+    are and the fewest minutes one takes.
+
+    Flights of one route that land, or leave, in the same minute are one row with their number. Both sides
+    meet by airport and stretch of time, so a busy airport is spread over many tasks.
+    """
+    stretch = max_wait - min_wait + 1
+    first = flights.groupBy("origin", F.col("dest").alias("via"), "lands").agg(
+        F.count(F.lit(1)).alias("_firsts"), F.max("leaves").alias("_start"))
+    second = flights.groupBy(F.col("origin").alias("via"), "dest", "leaves").agg(
+        F.count(F.lit(1)).alias("_seconds"), F.min("lands").alias("_end"))
+    first = first.withColumn("_stretch", F.explode(F.sequence(
+        F.floor((F.col("lands") + min_wait) / stretch), F.floor((F.col("lands") + max_wait) / stretch))))
+    second = second.withColumn("_stretch", F.floor(F.col("leaves") / stretch))
+    wait = F.col("leaves") - F.col("lands")
+    changed = first.join(second, ["via", "_stretch"]).where(
+        wait.between(min_wait, max_wait) & (F.col("origin") != F.col("via")) & (F.col("dest") != F.col("via"))
+        & (F.col("origin") != F.col("dest")))
+    return changed.groupBy("origin", "via", "dest").agg(
+        F.sum(F.col("_firsts") * F.col("_seconds")).alias("connections"), F.min(F.col("_end") - F.col("_start")).alias("fastest"))

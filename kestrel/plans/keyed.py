@@ -143,6 +143,11 @@ def flight_carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return fl.carrier_ranking(_flight_lines(spark, data_dir))
 
 
+def flight_connections(spark: SparkSession, data_dir: str, min_wait: int = 45, max_wait: int = 360) -> DataFrame:
+    """Journeys with one change that the flights allow: their number and shortest travel time."""
+    return fl.connections(fl.timed_flights(_flight_lines(spark, data_dir)), min_wait, max_wait)
+
+
 def flight_key_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of the airline load that were written with two or more values."""
     return fl.key_corrections(fl.flight_cells(fl.kept_flights(_flight_lines(spark, data_dir))))
@@ -288,3 +293,23 @@ SELECT *, CASE WHEN mean_delay IS NOT NULL THEN CAST(dense_rank() OVER (PARTITIO
 FROM (SELECT origin, dest, carrier, count(*) AS flights, count(*) FILTER (WHERE is_cancelled) AS cancelled,
         sum(delay) / count(delay) AS mean_delay FROM ({_LATEST_FLIGHTS_SQL}) GROUP BY 1, 2, 3)
 """
+
+_TIMED_FLIGHTS_SQL = f"""
+SELECT origin, dest, day + dep AS leaves, day + arr + CASE WHEN arr < dep THEN 1440 ELSE 0 END AS lands FROM (
+  SELECT origin, dest, date_diff('day', DATE '1970-01-01', try_cast(y || '-' || m || '-' || d AS DATE)) * 1440 AS day,
+    CASE WHEN dep < 2400 AND dep % 100 < 60 THEN dep // 100 * 60 + dep % 100 END AS dep,
+    CASE WHEN arr < 2400 AND arr % 100 < 60 THEN arr // 100 * 60 + arr % 100 END AS arr
+  FROM (SELECT upper(trim(fields[18])) AS origin, upper(trim(fields[19])) AS dest, trim(fields[23]) = '1' AS is_cancelled,
+          {', '.join(f"CASE WHEN regexp_full_match(fields[{i}], '[0-9]+') THEN try_cast(fields[{i}] AS INTEGER) END AS {c}"
+                     for i, c in ((2, 'y'), (3, 'm'), (4, 'd'), (7, 'dep'), (9, 'arr')))}
+        FROM ({_FIELDS_SQL}) WHERE len(fields) >= 23 AND fields[1] <> 'RowKey'
+        QUALIFY row_number() OVER (PARTITION BY fields[1] ORDER BY line_no DESC) = 1)
+  WHERE NOT is_cancelled AND origin <> '' AND dest <> '')
+WHERE day + dep + arr IS NOT NULL
+"""
+FLIGHT_CONNECTIONS_SQL = f"""
+WITH f AS ({_TIMED_FLIGHTS_SQL})
+SELECT a.origin, a.dest AS via, b.dest, count(*) AS connections, min(b.lands - a.leaves) AS fastest
+FROM f a JOIN f b ON a.dest = b.origin AND b.leaves BETWEEN a.lands + 45 AND a.lands + 360
+WHERE a.origin <> a.dest AND b.origin <> b.dest AND a.origin <> b.dest GROUP BY 1, 2, 3
+"""

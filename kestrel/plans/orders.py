@@ -75,6 +75,11 @@ def order_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repeat_customers(_rows(spark, data_dir), read_table(spark, data_dir, "order_customers"))
 
 
+def order_item_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three menu items for each customer that go with what they order and that they never had."""
+    return customers.item_suggestions(_rows(spark, data_dir), read_table(spark, data_dir, "order_customers"))
+
+
 def order_types_from_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed order file without declared types, store its rows in the types that all their values
     allow, and report type and fill of each column. Columns are named by position."""
@@ -335,3 +340,15 @@ SELECT CAST({position} AS INTEGER) AS position, '{field.name}' AS name, CASE WHE
   ELSE '{field.dataType.simpleString()}' END AS type,
   count(nullif(CAST({field.name} AS VARCHAR), '')) AS filled, count(DISTINCT nullif(CAST({field.name} AS VARCHAR), '')) AS distinct_values
 FROM order_csv_rows""" for position, field in enumerate(ORDER_SCHEMA.fields, 1))
+
+ORDER_ITEM_SUGGESTIONS_SQL = """
+WITH has AS (SELECT DISTINCT CustomerNumber, lower(trim(ItemName)) AS item FROM order_csv_rows JOIN order_customers USING (OrderNumber)
+             WHERE CustomerNumber IS NOT NULL AND trim(ItemName) <> ''),
+n AS (SELECT item, count(*) AS n FROM has GROUP BY 1),
+alike AS (SELECT a, b, 1000000 * both_have // (x.n + y.n - both_have) AS likeness
+          FROM (SELECT p.item AS a, q.item AS b, count(*) AS both_have FROM has p JOIN has q USING (CustomerNumber) WHERE p.item <> q.item GROUP BY 1, 2)
+          JOIN n x ON x.item = a JOIN n y ON y.item = b),
+scores AS (SELECT CustomerNumber, b AS item, CAST(sum(likeness) AS BIGINT) AS score FROM has JOIN alike ON a = has.item GROUP BY 1, 2)
+SELECT CustomerNumber, CAST(row_number() OVER (PARTITION BY CustomerNumber ORDER BY score DESC, item) AS INTEGER) AS place, item, score
+FROM scores ANTI JOIN has USING (CustomerNumber, item) WHERE score > 0 QUALIFY place <= 3
+"""

@@ -6,8 +6,11 @@ import pytest
 
 from kestrel.operators import keyed
 from kestrel.operators.column_types import column_types, with_types
-from kestrel.operators.customers import customer_sessions
-from kestrel.operators.flights import carrier_ranking
+from kestrel.operators.customers import customer_sessions, item_suggestions
+from kestrel.operators.flights import carrier_ranking, connections, timed_flights
+from kestrel.plans import keyed as keyed_jobs
+from kestrel.plans import orders
+from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("gap,starts", [(60, ["09:00", "12:01"]), (59, ["09:00", "10:00", "11:00", "12:01"]), (61, ["09:00"]),
@@ -61,3 +64,30 @@ def test_a_correction_replaces_the_whole_flight(spark):
     rows = carrier_ranking(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")).collect()
     assert {tuple(r) for r in rows} == {("ABC", "DEF", "BB", 1, 0, 4.0, 1), ("ABC", "DEF", "AA", 1, 0, None, None),
                                        ("ABC", "DEF", "CC", 2, 1, 4.0, 1), ("ABC", "DEF", "DD", 1, 0, 5.0, 2)}
+
+
+@pytest.mark.parametrize("job,sql", [(orders.order_item_suggestions, orders.ORDER_ITEM_SUGGESTIONS_SQL),
+                                     (keyed_jobs.flight_connections, keyed_jobs.FLIGHT_CONNECTIONS_SQL)])
+def test_suggestions_and_connections_match_duckdb(spark, sf001, odd, job, sql):
+    for data_dir in (sf001, odd):
+        assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_suggestions_leave_out_what_a_customer_has(spark):
+    bought = {1: ["Rice", "naan "], 2: ["rice", "NAAN", "tea"], 3: ["tea"], 4: ["soup"], 5: [" ", None]}
+    rows = spark.createDataFrame([(c, i) for c, items in bought.items() for i in items + items], "OrderNumber long, ItemName string")
+    customers = spark.createDataFrame([(c, c * 10) for c in bought], "OrderNumber long, CustomerNumber long")
+    found = {tuple(r) for r in item_suggestions(rows, customers).collect()}
+    assert found == {(10, 1, "tea", 666666), (30, 1, "naan", 333333), (30, 2, "rice", 333333)}
+
+
+def test_connections_keep_to_the_waiting_times(spark):
+    def line(key, origin, dest, out, back, day="1", cancelled="0"):
+        fields = [key, "2008", "1", day] + [""] * 19
+        fields[6], fields[8], fields[17], fields[18], fields[22] = out, back, origin, dest, cancelled
+        return ",".join(fields)
+    lines = [line("a", "AAA", "BBB", "2300", "5"), line("b", "BBB", "CCC", "50", "200", "2"), line("c", "BBB", "CCC", "49", "100", "2"),
+             line("d", "BBB", "CCC", "605", "700", "2"), line("e", "BBB", "CCC", "606", "610", "2"), line("f", "BBB", "AAA", "100", "200", "2"),
+             line("g", "BBB", "CCC", "100", "1075", "2"), line("h", "BBB", "CCC", "100", "200", "2"), line("h", "BBB", "CCC", "100", "200", "2", "1")]
+    flights = timed_flights(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string"))
+    assert [tuple(r) for r in connections(flights).collect()] == [("AAA", "BBB", "CCC", 2, 180)]
