@@ -73,15 +73,16 @@ def column_fill(rows: DataFrame, names: list[str], share: str) -> DataFrame:
     return rows.agg(F.array(*filled).alias("columns")).select(F.inline("columns"))
 
 
-def unseen_values(new_values: DataFrame, stored: DataFrame, names: list[str]) -> DataFrame:
-    """Per ``position``, the values of ``new_values`` (``position``, ``value``, ``cnt``) that ``stored`` never has.
+def unseen_values(new: DataFrame, stored: DataFrame, names: list[str]) -> DataFrame:
+    """Per ``position``, how many values of ``new`` rows ``stored`` never has, and how many new rows hold them.
 
-    Stored cells are first reduced to those that new rows have as well, so few of them are shuffled
-    when the new rows are few.
+    New and stored cells are counted together by value. Each task first merges the equal values of its
+    own rows, so a column with few values sends few rows to the shuffle however long the tables are.
     """
-    wanted = new_values.select("position", "value")
-    seen = column_values(stored, names).join(wanted, ["position", "value"], "left_semi").distinct()
-    return new_values.join(seen, ["position", "value"], "left_anti").groupBy("position").agg(
+    cells = column_values(new, names).withColumn("_new", F.lit(True)).unionByName(
+        column_values(stored, names).withColumn("_new", F.lit(False)))
+    values = cells.groupBy("position", "value").agg(F.count_if("_new").alias("cnt"), F.bool_and("_new").alias("unseen"))
+    return values.where("unseen").groupBy("position").agg(
         F.count(F.lit(1)).alias("unseen_values"), F.sum("cnt").alias("unseen_rows"))
 
 

@@ -33,13 +33,12 @@ def ticket_standard_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticket_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column, how well new ticket files are filled and which of their values no stored ticket has."""
-    folder, names = run_folder(spark, "ticket-batch"), list(TICKET_NAMES)
+    names = list(TICKET_NAMES)
     new = parse_file_lines(read_table(spark, data_dir, "ticket_csv_lines", LINES_SCHEMA), TICKET_SCHEMA)
     old = read_table(spark, data_dir, "parking_tickets")
-    values = ops.column_values(new, names).groupBy("position", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    unseen = ops.unseen_values(stored(values, folder, "values"), old, names)
     report = ops.column_fill(new, names, "new_filled").join(
-        ops.column_fill(old, names, "stored_filled").drop("name"), "position").join(unseen, "position", "left")
+        ops.column_fill(old, names, "stored_filled").drop("name"), "position").join(
+        ops.unseen_values(new, old, names), "position", "left")
     return report.select("position", "name", "new_filled", "stored_filled", *[
         F.coalesce(c, F.lit(0)).alias(c) for c in ("unseen_values", "unseen_rows")])
 

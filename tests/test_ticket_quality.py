@@ -60,3 +60,23 @@ def test_stored_tickets_take_the_standard_spelling(spark):
     fixed = ops.with_standard_values(rows, standards)
     assert [r.RegistrationState for r in fixed.orderBy("SummonsNumber").collect()] == ["NY"] * 4 + [None, "", ""]
     assert fixed.columns == rows.columns
+
+
+def test_unseen_values_are_counted_per_column(spark):
+    stored = tickets(spark, [(1, "a", None, "P", "NY", 7), (1, "a", None, "P", "NY", 7), (2, "b", None, None, "NY", 8)])
+    new = tickets(spark, [(2, "a", None, "p", "NY", 9), (3, "a", None, "p", None, 9), (3, "c", None, "q", "NY", 7)])
+    names = ["SummonsNumber", "IssueDate", "ViolationTime", "PlateID", "RegistrationState", "ViolationCode"]
+    found = {tuple(r) for r in ops.unseen_values(new, stored, names).collect()}
+    assert found == {(1, 1, 2), (2, 1, 1), (4, 2, 3), (6, 1, 2)}
+
+
+def test_equal_values_are_merged_before_they_are_shuffled(spark, sf001):
+    """Stored tickets have 43 cells each; most columns hold few different values."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plans.ticket_batch_check(spark, sf001)._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    sent_to = [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(position#" in line and ", value#" in line]
+    assert sent_to and all("HashAggregate" in below for below in sent_to)
