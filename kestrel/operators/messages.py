@@ -37,12 +37,14 @@ def with_decoded(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds the six typed order fields decoded from ``value`` (UTF-8 JSON bytes or text).
 
     The value is parsed once, straight into a struct of six VARIANT fields (NULL unless the
-    value is a JSON object); the next projection checks each field's JSON type. Keeping the two
-    steps apart stops the parse from being repeated once per field.
+    value is a JSON object); the next step checks each field's JSON type. Keeping the two
+    steps apart stops the parse from being repeated once per field. The fields come out of a
+    generator because Spark leaves filters on them behind it; before it, each condition would parse
+    the value again.
     """
     parsed = with_json(df, value, "_json").withColumn("_fields", F.try_variant_get("_json", "$", _FIELDS_AS_VARIANTS))
-    return parsed.select(*df.columns, *[_typed(F.col("_fields")[f.name], f.dataType.simpleString()).alias(f.name)
-                                        for f in ORDER_SCHEMA.fields])
+    order = F.struct(*[_typed(F.col("_fields")[f.name], f.dataType.simpleString()).alias(f.name) for f in ORDER_SCHEMA.fields])
+    return parsed.select(*df.columns, F.inline(F.array(order)))
 
 
 def present(messages: DataFrame) -> DataFrame:

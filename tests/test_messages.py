@@ -101,3 +101,10 @@ def test_the_last_of_repeated_members_counts(spark):
     keys, note = nested.json_keys_and_value(props, "event_id", "props", "$.Note").select("keys", "value").first()
     assert sorted(keys) == ["ItemName", "Note", "OrderDate", "OrderNumber", "ProductPrice", "Quantity", "Totalproducts"] and note == "a"
     assert {r.prop: r.value for r in nested.integer_members(props, "event_id", "props").collect()}["Quantity"] == 5
+
+
+def test_choosing_valid_orders_parses_each_message_once(spark, sf001):
+    messages = plans.order_topic(sf001).read(spark)
+    parses = [df._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "").count("parsejson")
+              for df in (msg.decode(messages), msg.valid_orders(messages))]
+    assert parses[0] > 0 and parses[1] == parses[0]
