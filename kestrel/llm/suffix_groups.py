@@ -4,7 +4,8 @@ A document loses every byte covered by a string of ``width`` bytes that also sta
 with a smaller ``doc_id``. Such strings are found in the order of suffixes, where equal ones are
 neighbours. Each window of ``width`` bytes is dealt by an anchor, the smallest hash of a few bytes
 within it. Equal windows have equal anchors, so they meet in the same task, whatever surrounds them.
-Consecutive windows with one anchor travel as one segment. A task reads its anchors in ``doc_id``
+Consecutive windows with one anchor travel as one segment. Segments overlap and are several times as
+large as the texts, so they travel in PASSES turns, each with the anchors of its own. A task reads its anchors in ``doc_id``
 order and keeps only the distinct segments of the current anchor.
 
 Copies of one segment need no order. What several different segments share does, and is ordered by
@@ -17,17 +18,22 @@ from __future__ import annotations
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.session import release_shuffles, run_folder, stored
+
 WIDTH = 50
 #: Bytes hashed for an anchor.
 ANCHOR = 12
-#: Bytes handled at once by a task.
-BLOCK = 1 << 20
+#: Bytes handled at once by a task, few enough for its arrays to stay in the processor's cache.
+BLOCK = 1 << 16
+#: Turns in which the anchors are handled; only the segments of one turn are on disk at a time.
+PASSES = 3
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -125,7 +131,8 @@ def _cut(octets: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arra
         None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(octets[places])])
 
 
-def _segments(width: int):
+def _segments(width: int, turn: int = 0, turns: int = 1):
+    """Cuts texts into segments and yields those whose anchors belong to the given one of ``turns``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             octets, bounds = _layout(batch["octets"])
@@ -139,7 +146,7 @@ def _segments(width: int):
                 starts = np.unique(np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, texts]))
                 owners = np.searchsorted(bounds, starts + low, side="right") - 1
                 ends = np.minimum(np.append(starts[1:], high - low), bounds[owners + 1] - width + 1 - low)
-                whole = ends > starts
+                whole = (ends > starts) & ((anchors[starts] >> np.uint64(32)) % np.uint64(turns) == turn)
                 starts, ends, owners = starts[whole], ends[whole], owners[whole]
                 yield pa.RecordBatch.from_arrays([
                     pa.array((anchors[starts] >> np.uint64(32)).astype(np.int64)), pa.array(doc_ids[owners]),
@@ -210,7 +217,8 @@ def _repeats(width: int):
         for batch in batches:
             waiting.append(batch)
             size += batch["segment"].nbytes
-            if size >= 4 * BLOCK:
+            # What is known is read again each time, so the more it is, the more has to wait.
+            if size >= max(4 * BLOCK, min(known["segment"].nbytes if known else 0, 64 * BLOCK)):
                 result, known = judged(known, waiting)
                 waiting, size = [], 0
                 yield result
@@ -242,13 +250,21 @@ def _repeats(width: int):
     return find
 
 
+def _spans_of_turn(octets: DataFrame, width: int, turn: int, folder: str) -> DataFrame:
+    segments = octets.mapInArrow(_segments(width, turn, PASSES), "anchor long, doc_id long, place long, segment binary")
+    spans = (segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+             .mapInArrow(_repeats(width), "doc_id long, begin long, end long"))
+    return stored(spans, folder, f"spans-{turn}")
+
+
 def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Byte spans (``doc_id, begin, end``) that an earlier document has; they may overlap."""
     octets = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("octets"))
-    segments = (octets.where(F.length("octets") >= width)
-                .mapInArrow(_segments(width), "anchor long, doc_id long, place long, segment binary"))
-    return (segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-            .mapInArrow(_repeats(width), "doc_id long, begin long, end long"))
+    octets, folder, found = octets.where(F.length("octets") >= width), run_folder(docs.sparkSession, "passages"), []
+    for turn in range(PASSES):
+        found.append(_spans_of_turn(octets, width, turn, folder))
+        release_shuffles(docs.sparkSession)
+    return reduce(DataFrame.unionByName, found)
 
 
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -97,3 +98,10 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """
     df.write.parquet(f"{folder}/{name}")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now; it does so once the driver has
+    collected the plans that used them."""
+    gc.collect()
+    spark._jvm.System.gc()

@@ -55,6 +55,21 @@ def test_small_blocks_give_the_same_spans(odd_texts, monkeypatch):
     assert spans(1 << 20) == spans(60) != set()
 
 
+def test_each_turn_cuts_its_own_part_of_the_segments(odd_texts):
+    _, texts = odd_texts
+    octets = pa.array([(text or "").encode() for text in texts.values()], pa.binary())
+    batch = pa.RecordBatch.from_arrays([pa.array(list(texts)), octets], names=["doc_id", "octets"])
+
+    def cut(*turn):
+        return [tuple(row.values()) for part in suffix_groups._segments(50, *turn)([batch]) for row in part.to_pylist()]
+
+    parts = [cut(turn, suffix_groups.PASSES) for turn in range(suffix_groups.PASSES)]
+    assert sorted(sum(parts, [])) == sorted(cut())
+    anchors = [{anchor for anchor, *_ in part} for part in parts]
+    assert sum(map(len, anchors)) == len(set.union(*anchors))
+    assert max(map(len, anchors)) < 0.6 * len(set.union(*anchors))
+
+
 def test_repeats_in_all_small_documents(spark):
     docs = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet")
     assert removed(docs) == reference.without_repeats((row.doc_id, row.text) for row in docs.collect())
