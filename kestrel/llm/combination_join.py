@@ -14,7 +14,6 @@ link is lost and versions that are just too different to link take no room.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 import math
 from collections.abc import Iterator
@@ -23,10 +22,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.session import run_folder, stored
+from kestrel.session import release_shuffles, run_folder, stored
 
 #: A shingle is frequent when this many documents have it among their first ones by hash; at most
 #: MAX_FREQUENT of them, the most frequent, are sent to the tasks. Neither changes the result.
@@ -39,6 +38,8 @@ PARITY_BITS = 2048
 OUTLINE_BITS = 512
 #: Members of a bucket that are compared with each other, or with as many others, at a time.
 BLOCK = 4096
+#: Up to so many documents are looked up by sending their ids to the tasks, so that the other texts stay where they are.
+SENT_IDS = 1 << 20
 
 _factors = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -138,14 +139,20 @@ def combinations(shingles: np.ndarray, percent: int) -> list[int]:
     return found
 
 
+def frequent_shingles(sets: DataFrame) -> np.ndarray:
+    """The shingles that at least FREQUENT sets have among their ``low`` ones, in order."""
+    counted = sets.select(F.explode("low").alias("shingle")).groupBy("shingle").count().where(F.col("count") >= FREQUENT)
+    common = counted.orderBy(F.desc("count"), "shingle").limit(MAX_FREQUENT).select("shingle").toPandas()["shingle"]
+    return np.sort(common.to_numpy(np.int64))
+
+
 def signatures(sets: DataFrame, docs: DataFrame, folder: str, width: int, percent: int) -> DataFrame:
     """``sig``, ``key``, ``n`` and ``pairs``: linked sets have a ``sig`` in common for which at least one of
     them has ``pairs``. Single shingles of mostly frequent sets lack it: two such sets meet by their
     combinations."""
     spark = sets.sparkSession
-    counted = sets.select(F.explode("low").alias("shingle")).groupBy("shingle").count().where(F.col("count") >= FREQUENT)
-    common = counted.orderBy(F.desc("count"), "shingle").limit(MAX_FREQUENT).select("shingle").toPandas()["shingle"]
-    frequent = spark.sparkContext.broadcast(np.sort(common.to_numpy(np.int64)))
+    frequent = spark.sparkContext.broadcast(frequent_shingles(sets))
+    release_shuffles(spark)
     schema = pa.schema([("sig", pa.int64()), ("key", pa.binary()), ("n", pa.int64()), ("doc_id", pa.int64()),
                         ("pairs", pa.bool_())])
 
@@ -189,19 +196,13 @@ def signatures(sets: DataFrame, docs: DataFrame, folder: str, width: int, percen
     one_each = sets.where("n > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
     firsts = sets.join(stored(one_each, folder, "firsts"), ["key", "doc_id"]).select("key", "n", "low", "doc_id")
     singles = stored(firsts.mapInArrow(single, names), folder, "singles")
+    release_shuffles(spark)
     heavy = singles.where("key is null").select("doc_id").distinct()
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(stored(heavy, folder, "heavy"), "doc_id")
     texts = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select("text")
     return singles.where("key is not null").drop("doc_id").unionByName(texts.mapInArrow(combined, names).drop("doc_id"))
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps now; it does so once the driver has
-    collected the plans that used them."""
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def connected(links: DataFrame, folder: str, name: str) -> DataFrame:
     """``key`` and ``group``, the smallest key reachable over the links ``a``, ``b``."""
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
@@ -255,7 +256,11 @@ def linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, folder: str, name
     wanted = mapped.select(F.col("a").alias("key"), F.col("a_doc_id").alias("doc_id")).unionByName(
         mapped.select(F.col("b").alias("key"), F.col("b_doc_id").alias("doc_id"))).distinct()
     rows = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    texts = stored(rows.join(stored(wanted, folder, f"{name}_wanted"), "doc_id").select("key", "text"), folder, f"{name}_texts")
+    wanted = stored(wanted, folder, f"{name}_wanted")
+    if wanted.count() <= SENT_IDS:
+        wanted = F.broadcast(wanted)
+    texts = stored(rows.join(wanted, "doc_id").select("key", "text"), folder, f"{name}_texts")
+    release_shuffles(docs.sparkSession)
     compared = mapped.select("a", "b").join(side(texts, "a"), "a").join(side(texts, "b"), "b")
     return stored(compared.where(similar("a_text", "b_text")).select("a", "b").distinct(), folder, f"{name}_linked")
 
@@ -332,8 +337,9 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Data
     bucket = Window.partitionBy("sig")
     turn = F.xxhash64("key", F.pmod("sig", F.lit(LEADERS)))
     shared = (sigs.withColumn("_least", F.min("key").over(bucket)).withColumn("_most", F.max("key").over(bucket))
-              .withColumn("_pairs", F.max("pairs").over(bucket)).where("_least <> _most and _pairs").withColumn("leader", F.first("key").over(bucket.orderBy(turn))))
-    shared = stored(shared.select("sig", "key", "n", "leader", "pairs"), folder, "shared")
+              .withColumn("_pairs", F.max("pairs").over(bucket)).withColumn("size", F.count("*").over(bucket))
+              .where("_least <> _most and _pairs").withColumn("leader", F.first("key").over(bucket.orderBy(turn))))
+    shared = stored(shared.select("sig", "key", "n", "leader", "pairs", "size"), folder, "shared")
     release_shuffles(docs.sparkSession)
     first = shared.where("key <> leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b"))
     links = linked(first.distinct(), sets, docs, folder, "first", width, percent)
@@ -341,7 +347,8 @@ def near_copy_groups(docs: DataFrame, width: int = 3, percent: int = 90) -> Data
     release_shuffles(docs.sparkSession)
 
     outlines = sets.where("n > 0 and doc_id is not null").groupBy("key").agg(F.min("outline").alias("outline"))
-    placed = shared.join(groups, "key", "left").join(outlines, "key").select(
+    # The only pair of a bucket of two is that with its leader.
+    placed = shared.where("size > 2").join(groups, "key", "left").join(outlines, "key").select(
         "sig", "key", "n", "pairs", F.coalesce("group", "key").alias("group"), "outline")
     rest = between_groups(stored(placed, folder, "placed"), percent)
     rest = stored(rest.join(first.distinct(), ["a", "b"], "left_anti"), folder, "rest")
