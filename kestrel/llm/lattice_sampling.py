@@ -15,10 +15,9 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.files import record_batch
-from kestrel.llm.text_units import byte_view, slices
+from kestrel.llm.text_units import binary_array, byte_view, slices
 
 SPACE = "▁"
 #: Bytes of characters outside the vocabulary, as stand-in characters that no text can hold.
@@ -67,7 +66,8 @@ class Lattice:
             if not special and SPACE not in piece[1:]:
                 pieces[piece if byte is None else chr(BYTE + byte)] = i, -math.log((i if byte is None else size) + 1)
         self.shown_bytes = pa.array(self.shown, pa.large_binary())
-        self.letters = {piece for piece in pieces if len(piece) == 1}
+        self.letters = {piece for piece in pieces if len(piece) == 1} - {SPACE}
+        self.plain = "".join(c for c in map(chr, range(128)) if c in self.letters or c in " \n").encode()
         self.longest = max(map(len, pieces))
         hashes = np.array([self._hash(piece) for piece in pieces], np.uint64)
         order = np.argsort(hashes)
@@ -126,7 +126,7 @@ class Lattice:
         unlikely = np.minimum(-1000 * log_q, 65535).astype(np.int64).clip(0)
         order = np.argsort(((start << 16) + unlikely) * (self.longest + 1) + size)
         start = start[order]
-        self.log_q, self.ids = log_q[order], self.piece_ids[piece[order]]
+        self.log_q, self.ids = log_q[order], self.piece_ids[piece[order]].astype(np.uint32)
         self.next = np.where(closing[order], 0, start + size[order] + 1).astype(np.int32)
         heads = np.flatnonzero(np.diff(start, prepend=-1))
         self.first = np.zeros(len(chars) + 2, np.int32)
@@ -137,98 +137,92 @@ class Lattice:
         self.start = start
         return ends - lengths + 1
 
-    def walk(self, words: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """One random edge after the other for every word, in text order."""
-        at, live, found, places = words, np.arange(len(words)), [], []
+    def walk(self, words: np.ndarray, runs: np.ndarray, rngs: list[np.random.Generator]) -> tuple[np.ndarray, np.ndarray]:
+        """One random edge after the other for every word, in text order, and where each text's edges begin.
+
+        Text ``i`` owns the words ``runs[i]`` to ``runs[i + 1]`` and draws from ``rngs[i]`` only.
+        """
+        at, live, found = words, np.arange(len(words)), []
+        taken, heads = np.zeros(len(words) + 1, np.int64), runs[:-1]
         while len(live):
-            edge, drawn = self.first[at], rng.random(len(at))
+            edge, drawn = self.first[at], np.empty(len(at))
+            # texts whose words have all ended are left out, so one long word does not hold up the others
+            cuts = np.append(np.searchsorted(live, heads), len(live))
+            going = cuts[:-1] < cuts[1:]
+            if not going.all():
+                heads, rngs, cuts = heads[going], list(compress(rngs, going)), np.append(cuts[:-1][going], len(live))
+            cuts = cuts.tolist()
+            for rng, start, end in zip(rngs, cuts, cuts[1:]):
+                rng.random(out=drawn[start:end])
             later = np.flatnonzero(drawn >= self.up_to[edge])
+            drawn, on = drawn[later], edge[later]
             while len(later):
-                edge[later] += 1
-                later = later[drawn[later] >= self.up_to[edge[later]]]
-            found.append(edge)
-            places.append(live)
+                on += 1
+                edge[later] = on
+                more = drawn >= self.up_to[on]
+                later, drawn, on = later[more], drawn[more], on[more]
+            found.append((live, edge))
+            taken[live + 1] = len(found)
             at = self.next[edge]
-            on = at > 0
+            on = np.flatnonzero(at)
             live, at = live[on], at[on]
-        if not found:
-            return np.zeros(0, np.int64)
-        # small numbers are sorted digit by digit, which takes a fraction of the time
-        small = np.uint16 if len(words) <= 1 << 16 else np.int64
-        return np.concatenate(found)[np.argsort(np.concatenate(places).astype(small), kind="stable")]
+        begins = np.cumsum(taken)
+        path = np.empty(begins[-1], np.int64)
+        for step, (live, edge) in enumerate(found):
+            path[begins[live] + step] = edge
+        return path, begins[runs]
 
     def edges_of(self, state: int) -> range:
         return range(int(self.first[state]), int(self.first[state + 1]))
 
-    def sample(self, words: np.ndarray, k: int, seed: int) -> list[Sample]:
-        """The ``k`` segmentations with the largest perturbed log-probabilities, best first; fewer if
-        the lattice has fewer. ``inclusion`` is the chance to be among them, given the next value."""
-        rng = np.random.default_rng(seed)
-        found: list[Sample] = []
-        # a node: bound, edges before the branch, their log-probability, state, edges ruled out, words behind
-        nodes: list[tuple] = [(-float(rng.gumbel()), 0, np.zeros(0, np.int64), 0.0, 0, (), words)]
-        serial = 1
-        while nodes and len(found) <= k:
-            bound, _, before, given, state, ruled_out, behind = heapq.heappop(nodes)
-            bound = -bound
-            if len(found) == k:
-                for sample in found:
-                    sample.inclusion = -math.expm1(-math.exp(min(700.0, sample.log_probability - bound)))
-                break
-            start = len(before)
-            if ruled_out:
-                other = [edge for edge in self.edges_of(state) if edge not in ruled_out]
-                chances = np.exp(self.log_q[other])
-                edge = other[int(np.searchsorted(np.cumsum(chances), rng.random() * chances.sum()).clip(0, len(other) - 1))]
-                inside = int(self.next[edge])
-                onward = self.walk(np.append(inside, behind) if inside else behind, rng)
-                path = np.concatenate([before, [edge], onward])
-            else:
-                path = self.walk(behind, rng)
-            steps = self.log_q[path]
-            found.append(Sample(self.ids[path].astype(np.uint32), float(steps.sum()), bound))
-            # all that is left below this node: at each step from the branch on, the other edges
-            rest = -np.expm1(np.minimum(steps[start:], 0.0))
-            if ruled_out:
-                rest[0] -= float(np.exp(self.log_q[list(ruled_out)]).sum())
-            reach = given + np.concatenate([[0.0], np.cumsum(steps[start:])[:-1]]) if len(rest) else rest
-            with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
-                place = reach + np.log(np.where(rest > 1e-12, rest, 0.0))
-                bounds = place - np.logaddexp(place - bound, np.log(rng.exponential(size=len(place))))
-            want = k + 1 - len(found)
-            if len(path) > start:
-                ends = np.cumsum(self.next[path] == 0)
-                highest = np.argpartition(-np.fmax(bounds, -np.inf), min(want, len(bounds)) - 1)[:want]
-                for i in highest.tolist():
-                    if not np.isfinite(bounds[i]):
-                        continue
-                    at = start + i
-                    held = self._state_of(int(path[at]))
-                    gone = (*ruled_out, int(path[at])) if i == 0 and ruled_out else (int(path[at]),)
-                    word = int(ends[at - 1]) if at else 0
-                    heapq.heappush(nodes, (-float(bounds[i]), serial, path[:at], float(reach[i]), held, gone, words[word + 1:]))
-                    serial += 1
-        return found
-
-    def _state_of(self, edge: int) -> int:
-        return int(self.start[edge]) + 1
-
-    def _units(self, text: str) -> list[str]:
-        """Space-led words. No piece holds a line end with other text, so words end there too.
-        Characters outside the vocabulary are written in bytes, and so is the mark for a space."""
-        strange = set(text) - self.letters - {" ", "\n"} | {SPACE} & set(text)
+    def sample(self, texts: list[np.ndarray], k: int, seeds: list[int]) -> list[list[Sample]]:
+        """The ``k`` segmentations of each text with the largest perturbed log-probabilities, best first;
+        fewer if its lattice has fewer. ``inclusion`` is the chance to be among them, given the next value.
+
+        The searches are independent of each other. They take their steps together, since one pass over
+        the words of many texts costs far less than a pass for each text.
+        """
+        searches = [Search(words, np.random.default_rng(seed)) for words, seed in zip(texts, seeds)]
+        while opened := [search for search in searches if search.open(self, k)]:
+            runs = np.cumsum([0, *(len(search.ahead) for search in opened)])
+            rngs = [search.rng for search in opened]
+            path, cuts = self.walk(np.concatenate([search.ahead for search in opened]), runs, rngs)
+            # the edge that a search branched off with stands before those it walked
+            branched = np.array([search.edge is not None for search in opened])
+            path = np.insert(path, cuts[:-1][branched], [search.edge for search in opened if search.edge is not None])
+            cuts += np.concatenate([[0], np.cumsum(branched)])
+            steps, ids, waits = self.log_q[path], self.ids[path], np.empty(len(path))
+            rest = -np.expm1(np.minimum(steps, 0.0))
+            cuts = cuts.tolist()
+            for search, start, end in zip(opened, cuts, cuts[1:]):
+                search.rng.standard_exponential(out=waits[start:end])
+                if search.ruled_out:
+                    rest[start] -= float(np.exp(self.log_q[list(search.ruled_out)]).sum())
+            with np.errstate(divide="ignore", invalid="ignore"):
+                hurdles = np.log(waits / np.where(rest > 1e-12, rest, 0.0))
+            for search, start, end in zip(opened, cuts, cuts[1:]):
+                own = slice(start, end)
+                search.close(self, k, path[own], ids[own], steps[own], rest[own], waits[own], hurdles[own])
+        return [search.found for search in searches]
+
+    def _marked(self, text: str) -> str:
+        """The text's units with spaces between them: space-led words. No piece holds a line end with
+        other text, so words end there too. Characters outside the vocabulary are written in bytes, and
+        so is the mark for a space."""
+        strange = set(text.encode().translate(None, self.plain).decode()) - self.letters
         if strange:
             text = text.translate({ord(c): "".join(chr(BYTE + byte) for byte in c.encode()) for c in strange})
-        end = chr(BYTE + 10)
-        text = text.replace("\n", " " + end)
-        return [unit if unit[:1] == end else SPACE + unit for unit in text.split(" ")] if text else []
+        return SPACE + text.replace(" ", " " + SPACE).replace("\n", " " + chr(BYTE + 10))
 
     def encode(self, texts: list[str], k: int, seeds: list[int]) -> list[list[Sample]]:
         """``k`` distinct samples of each text; the texts share one lattice."""
-        numbers: dict[str, int] = defaultdict(count().__next__)
-        split = [np.fromiter(map(numbers.__getitem__, units), np.int64, len(units)) for units in map(self._units, texts)]
-        states = self.place(list(numbers) or [SPACE])
-        return [self.sample(states[words], k, seed) for words, seed in zip(split, seeds)]
+        marked = [self._marked(text) + " " if text else "" for text in texts]
+        data = np.frombuffer("".join(marked).encode("utf-8", "surrogatepass"), np.uint8)
+        units = binary_array(data, np.append(0, np.flatnonzero(data == ord(" ")) + 1)).dictionary_encode()
+        distinct = byte_view(units.dictionary)[0].tobytes().decode("utf-8", "surrogatepass").split(" ")[:-1]
+        words = self.place(distinct or [SPACE])[units.indices.to_numpy()]
+        ends = np.cumsum([text.count(" ") for text in marked])
+        return self.sample(np.split(words, ends[:-1]), k, seeds)
 
     def exact(self, samples: list[Sample], texts: list[str]) -> list[bool]:
         """Whether each sample's pieces join to its text."""
@@ -242,6 +236,70 @@ class Lattice:
         return b"".join(map(self.shown.__getitem__, ids.tolist())).decode()[1:]
 
 
+class Search:
+    """The best-first search for the samples of one text.
+
+    A node holds its bound, the edges before its branch, their log-probability, the state it branches
+    at, the edges ruled out there and the words behind it.
+    """
+
+    def __init__(self, words: np.ndarray, rng: np.random.Generator):
+        self.words, self.rng, self.found = words, rng, []
+        self.nodes: list[tuple] = [(-float(rng.gumbel()), 0, np.zeros(0, np.int64), 0.0, 0, (), words)]
+        self.serial = 1
+
+    def open(self, lattice: Lattice, k: int) -> bool:
+        """Take the node with the highest bound; False once the samples are complete."""
+        if not self.nodes:
+            return False
+        bound, _, self.before, self.given, state, self.ruled_out, self.ahead = heapq.heappop(self.nodes)
+        self.bound, self.edge = -bound, None
+        if len(self.found) == k:
+            for sample in self.found:
+                sample.inclusion = -math.expm1(-math.exp(min(700.0, sample.log_probability - self.bound)))
+            self.nodes = []
+            return False
+        if self.ruled_out:
+            other = [edge for edge in lattice.edges_of(state) if edge not in self.ruled_out]
+            chances = np.exp(lattice.log_q[other])
+            drawn = self.rng.random() * chances.sum()
+            self.edge = other[int(np.searchsorted(np.cumsum(chances), drawn).clip(0, len(other) - 1))]
+            inside = int(lattice.next[self.edge])
+            if inside:
+                self.ahead = np.append(inside, self.ahead)
+        return True
+
+    def close(self, lattice: Lattice, k: int, path: np.ndarray, ids: np.ndarray, steps: np.ndarray,
+              rest: np.ndarray, waits: np.ndarray, hurdles: np.ndarray) -> None:
+        """Note the segmentation that takes ``path`` from the branch on, and the nodes left beside it.
+
+        At each step the other edges, of probability ``rest``, make a node. The lower its hurdle less
+        the log-probability of reaching it, the higher its bound.
+        """
+        reach = self.given + np.concatenate([[0.0], np.cumsum(steps)[:-1]]) if len(steps) else steps
+        start = len(self.before)
+        if start:
+            path = np.concatenate([self.before, path])
+            ids, steps = lattice.ids[path], lattice.log_q[path]
+        self.found.append(Sample(ids, float(steps.sum()), self.bound))
+        want = k + 1 - len(self.found)
+        if not len(reach):
+            return
+        behind = hurdles - reach
+        nearest = np.argpartition(behind, min(want, len(behind)) - 1)[:want]
+        for i in nearest.tolist():
+            if not np.isfinite(behind[i]):
+                continue
+            at, place = start + i, float(reach[i]) + math.log(rest[i])
+            bound = place - float(np.logaddexp(place - self.bound, math.log(waits[i])))
+            edge = int(path[at])
+            gone = (*self.ruled_out, edge) if i == 0 else (edge,)
+            word = int(np.count_nonzero(lattice.next[path[:at]] == 0))
+            heapq.heappush(self.nodes, (-bound, self.serial, path[:at], float(reach[i]), int(lattice.start[edge]) + 1, gone,
+                                        self.words[word + 1:]))
+            self.serial += 1
+
+
 _loaded: dict[str, Lattice] = {}
 
 

@@ -118,6 +118,17 @@ def test_samples_follow_the_lattice(tokenizers):
         assert abs(n / 3000 - exact[first] * exact[second] / (1 - exact[first])) < 0.03
 
 
+def test_texts_are_searched_together_but_drawn_apart(tokenizers, monkeypatch):
+    lattice = lattice_sampling.Lattice(f"{tokenizers}/piece_bpe_32k.model")
+    texts = ["then it rained on the old bridge", "", "a", "\nthe river\n", "x" * 300] * 12
+    passes, walk = [], lattice.walk
+    monkeypatch.setattr(lattice, "walk", lambda *given: passes.append(1) or walk(*given))
+    together = lattice.encode(texts, 2, list(range(60)))
+    assert len(passes) <= 2
+    apart = [lattice.encode([text], 2, [seed])[0] for seed, text in enumerate(texts)]
+    assert [[s.ids.tolist() for s in found] for found in together] == [[s.ids.tolist() for s in found] for found in apart]
+
+
 def test_segmentations_decode_to_the_text(odd_texts, tokenizers):
     docs, texts = odd_texts
     path = f"{tokenizers}/piece_bpe_32k.model"
