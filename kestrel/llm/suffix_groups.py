@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import release_shuffles, run_folder, stored
+from kestrel.session import run_folder, stored
 
 WIDTH = 50
 #: Bytes hashed for an anchor.
@@ -260,11 +260,8 @@ def _spans_of_turn(octets: DataFrame, width: int, turn: int, folder: str) -> Dat
 def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """Byte spans (``doc_id, begin, end``) that an earlier document has; they may overlap."""
     octets = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("octets"))
-    octets, folder, found = octets.where(F.length("octets") >= width), run_folder(docs.sparkSession, "passages"), []
-    for turn in range(PASSES):
-        found.append(_spans_of_turn(octets, width, turn, folder))
-        release_shuffles(docs.sparkSession)
-    return reduce(DataFrame.unionByName, found)
+    octets, folder = octets.where(F.length("octets") >= width), run_folder(docs.sparkSession, "passages")
+    return reduce(DataFrame.unionByName, [_spans_of_turn(octets, width, turn, folder) for turn in range(PASSES)])
 
 
 def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

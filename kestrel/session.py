@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Whether Spark deletes the shuffle files of a query as soon as it ends.
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(app_name: str = "kestrel", master: str | None = None,
@@ -94,9 +96,19 @@ def stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as parquet below a run folder and return the written table.
 
     Later steps read the files instead of recomputing the plan, a lost executor costs only its
-    own unfinished tasks, and Spark knows the size of what it reads back.
+    own unfinished tasks, and Spark knows the size of what it reads back. The shuffle files of the
+    plan are deleted when it is written, so they do not lie beside those of the next step.
     """
-    df.write.parquet(f"{folder}/{name}")
+    conf = df.sparkSession.conf
+    before = conf.get(CLEANUP_CONF, None)
+    conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(f"{folder}/{name}")
+    finally:
+        if before is None:
+            conf.unset(CLEANUP_CONF)
+        else:
+            conf.set(CLEANUP_CONF, before)
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 

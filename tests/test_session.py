@@ -1,10 +1,12 @@
 """Working folders come from the session's checkpoint setting; lineage cuts go there too."""
 
 import os
+import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from kestrel.session import cut_lineage, path_exists, qualified, run_folder, shared_root
+from kestrel.session import CLEANUP_CONF, cut_lineage, path_exists, qualified, run_folder, shared_root, stored
 
 
 def test_run_folders_are_new_and_below_the_shared_root(spark):
@@ -22,6 +24,22 @@ def test_cut_lineage_keeps_rows_and_drops_the_plan(spark):
     assert "Range" not in cut._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    before, setting = shuffle_files(), spark.conf.get(CLEANUP_CONF, None)
+    rows = stored(spark.range(1000).repartition(4, "id"), run_folder(spark, "job"), "rows")
+    end = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert rows.count() == 1000
+    assert spark.conf.get(CLEANUP_CONF, None) == setting
+
+
 def test_path_exists_for_local_paths(spark, scratch):
     assert path_exists(spark, scratch)
     assert not path_exists(spark, os.path.join(scratch, "missing"))
